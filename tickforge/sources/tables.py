@@ -37,6 +37,9 @@ def read_tick_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if os.path.isfile(path):
+        # A table landed as one file: watch its folder for that file name.
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
 
 
