@@ -19,7 +19,7 @@ from tickforge.operators import quality as Q
 from tickforge.operators.ticks import clean_ticks_frame, rejected_records, valid_ticks
 from tickforge.plans.archive import candles_frame
 from tickforge.sources import tables as TB
-from tickforge.sources.sinks import write_partitioned
+from tickforge.sources.sinks import publish_ticks, write_partitioned
 from tickforge.sources.workdir import fresh_dir
 
 
@@ -156,6 +156,16 @@ def implied_cross_rates(spark, data_dir):
     return A.implied_cross_rates(candles_frame(spark, data_dir))
 
 
+def price_regime_segments(spark, data_dir):
+    from tickforge.operators.models import price_regime_segments as fit_segments
+    return fit_segments(candles_frame(spark, data_dir))
+
+
+def symbol_clusters(spark, data_dir):
+    from tickforge.operators.models import symbol_clusters as fit_clusters
+    return fit_clusters(candles_frame(spark, data_dir))
+
+
 # ------------------------------------------------------------------ data quality
 
 def reject_reasons_report(spark, data_dir):
@@ -235,6 +245,19 @@ def ingest_latency(spark, data_dir):
     return FR.ingest_latency(_frames(spark, data_dir))
 
 
+def ticker_ingest(spark, data_dir, topic_path: str | None = None):
+    """Publish subscribed ticker frames to a topic folder keyed by code; return what was published."""
+    path = topic_path or fresh_dir(spark, "topic")
+    published = FR.published_frames(_frames(spark, data_dir), _sessions(spark, data_dir))
+    publish_ticks(published, path)
+    return spark.read.parquet(path).select("session_id", "frame_no", F.col("key").cast("string").alias("code"),
+                                           "value")
+
+
+def ingest_drop_counts(spark, data_dir):
+    return FR.dropped_frame_counts(_frames(spark, data_dir), _sessions(spark, data_dir))
+
+
 # ------------------------------------------------------------------ stream progress
 
 def _progress(spark, data_dir):
