@@ -36,8 +36,23 @@ def _wrapped(text: Column) -> Column:
     return F.concat(F.lit("["), text, F.lit("]"))
 
 
+_BLANKS = "\t\r\n"
+
+
+def first_char(text: Column) -> Column:
+    """First non-blank character, looking at the first 64 characters only."""
+    head = F.translate(F.substring(text, 1, 64), _BLANKS, "   ")
+    return F.substring(F.ltrim(head), 1, 1)
+
+
+def last_char(text: Column) -> Column:
+    """Last non-blank character, looking at the last 64 characters only."""
+    tail = F.translate(F.substring(text, -64, 64), _BLANKS, "   ")
+    return F.substring(F.rtrim(tail), -1, 1)
+
+
 def _ends_like_object(text: Column) -> Column:
-    return text.rlike(r"\}[ \t\r\n]*$")
+    return last_char(text) == "}"
 
 
 def object_array(text: Column, schema: T.StructType) -> Column:
@@ -55,7 +70,7 @@ def object_from_array(arr: Column, text: Column) -> Column:
 def is_single_json_value(text: Column) -> Column:
     """True when the text is exactly one JSON value of any kind."""
     arr = F.from_json(_wrapped(text), T.ArrayType(T.StringType()))
-    return F.coalesce((F.size(arr) == 1) & text.rlike(r"[\]}\"0-9a-zA-Z][ \t\r\n]*$"), F.lit(False))
+    return F.coalesce(F.size(arr) == 1, F.lit(False))
 
 
 def _quoted_key_value(text: Column, key: str) -> Column:

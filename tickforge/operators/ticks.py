@@ -45,12 +45,8 @@ def dedupe_records(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(RECORD_KEY)
 
 
-def _first_char(text: Column) -> Column:
-    return F.regexp_extract(text, r"^[ \t\r\n]*([\s\S])", 1)
-
-
-def _last_char(text: Column) -> Column:
-    return F.regexp_extract(text, r"([\s\S])[ \t\r\n]*$", 1)
+_first_char = J.first_char
+_last_char = J.last_char
 
 
 def _one_json_value(text: Column) -> Column:
@@ -72,6 +68,11 @@ def parse_records(log: DataFrame, fields: list[str] = FULL_FIELDS, *, dedupe: bo
     With `with_reason`, adds `reason`: the first validation failure in the order
     null_value, empty_value, not_json, not_object, missing_code, missing_price,
     missing_time, or null for a valid tick.
+
+    The parsed columns leave through a generator (`inline` of a one-element
+    array). Predicates are never pushed below a generator, so a later filter on
+    a parsed field cannot inline `from_json` into the filter and parse the
+    payload once per referenced field.
     """
     schema = struct_of(fields)
     keep = list(envelope) + (["value"] if keep_value or with_reason else [])
@@ -80,17 +81,14 @@ def parse_records(log: DataFrame, fields: list[str] = FULL_FIELDS, *, dedupe: bo
     # The message's own `timestamp` would collide with the log time of the envelope.
     parsed = [c.alias(MSG_TS) if f == "timestamp" else c
               for c, f in zip(J.parse_fields(F.col("_text"), schema, F.col("_arr")), fields)]
-    cols = [F.col(c) for c in envelope] + parsed
-    if keep_value:
-        cols.append(F.col("value"))
+    extra = []
     if with_reason:
         obj_ok = J.object_from_array(F.col("_arr"), F.col("_text")).isNotNull()
-        cols.append(F.col("_text"))
-        cols.append(F.col("value").isNull().alias("_null"))
-        cols.append((F.length(F.col("value")) == 0).alias("_empty"))
-        cols.append(J.is_utf8(F.col("_text")).alias("_utf8"))
-        cols.append(obj_ok.alias("_obj"))
-    out = step.select(*cols)
+        extra = [F.col("value").isNull().alias("_null"), (F.length(F.col("value")) == 0).alias("_empty"),
+                 J.is_utf8(F.col("_text")).alias("_utf8"), obj_ok.alias("_obj")]
+    kept = [c for c in keep if c not in envelope]
+    out = step.select(*envelope, *kept, *(["_text"] if with_reason else []),
+                      F.inline(F.array(F.struct(*parsed, *extra))))
     if with_reason:
         t = F.col("_text")
         reason = (
@@ -106,6 +104,8 @@ def parse_records(log: DataFrame, fields: list[str] = FULL_FIELDS, *, dedupe: bo
         if "trade_timestamp" in fields:
             reason = reason.when(F.col("trade_timestamp").isNull(), "missing_time")
         out = out.withColumn("reason", reason).drop("_text", "_null", "_empty", "_utf8", "_obj")
+        if not keep_value:
+            out = out.drop("value")
     if dedupe:
         out = dedupe_records(out)
     return out

@@ -222,7 +222,7 @@ def market_list_changes(spark, data_dir):
 # ------------------------------------------------------------------ producer frames
 
 def _frames(spark, data_dir):
-    return TB.read_table(spark, data_dir, TB.WS_FRAMES)
+    return TB.read_ws_frames(spark, data_dir)
 
 
 def _sessions(spark, data_dir):

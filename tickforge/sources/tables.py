@@ -26,9 +26,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_ws_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, WS_FRAMES), ["session_id", "frame_no"])
+
+
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-distribute a scan that planned fewer splits than the cluster has cores.
+
+    Large inputs already split into many tasks and are returned unchanged. A
+    small or unsplittable input (one big row group) would otherwise parse on a
+    single core; hashing on the record key also pre-partitions it for the
+    landing-dedup aggregate, which then needs no shuffle of its own.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def read_tick_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bounded read of everything the landed topic holds."""
-    return read_table(spark, data_dir, TICK_LOG)
+    return spread(read_table(spark, data_dir, TICK_LOG), ["topic", "partition", "offset"])
 
 
 def read_tick_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
