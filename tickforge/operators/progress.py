@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickforge.functions import timecols as tc
+
 PROGRESS_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("runId", T.StringType()),
     T.StructField("timestamp", T.StringType()), T.StructField("batchId", T.LongType()),
@@ -51,7 +53,8 @@ def _iso_ts(col):
 
 
 def progress_rollup(metrics: DataFrame) -> DataFrame:
-    m = metrics.withColumn("hour_start", F.date_trunc("hour", _iso_ts(F.col("report_time"))))
+    hour_ms = tc.floor_to(tc.ts_to_ms(_iso_ts(F.col("report_time"))), tc.HOUR_MS)
+    m = metrics.withColumn("hour_start", tc.ms_to_ts(hour_ms))
     return m.groupBy("query_id", "hour_start").agg(
         F.count(F.lit(1)).alias("batches"), F.sum("num_input_rows").alias("input_rows"),
         F.avg(F.col("batch_latency_ms").cast("double")).alias("avg_latency_ms"),
