@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 import math
+import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -30,3 +32,14 @@ def same(a, b) -> bool:
             return True
         return a == b or abs(a - b) <= 1e-9 * max(abs(a), abs(b))
     return a == b
+
+
+class RecordingStore:
+    """In-memory stand-in for a key-value store, shared through a folder of chunk files."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def write(self, rows):
+        with open(os.path.join(self.folder, uuid.uuid4().hex), "w") as f:
+            json.dump(rows, f)
