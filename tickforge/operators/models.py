@@ -16,6 +16,8 @@ from tickforge.functions import timecols as tc
 from tickforge.operators.analytics import minute_returns
 
 _EPS = 1e-12
+SEGMENT_DDL = ("code string, regime string, segment_start timestamp, segment_end timestamp, minutes bigint, "
+               "mean_abs_return double")
 
 
 def regime_features(candles: DataFrame) -> DataFrame:
@@ -34,6 +36,9 @@ def price_regime_segments(candles: DataFrame, seed: int = 7) -> DataFrame:
     A two-component Gaussian mixture on standardized log absolute returns
     labels each minute; the component with the larger mean is 'volatile'."""
     feats = regime_features(candles)
+    spark = candles.sparkSession
+    if feats.limit(2).count() < 2:
+        return spark.createDataFrame([], SEGMENT_DDL)
     data = VectorAssembler(inputCols=["x"], outputCol="features").transform(feats)
     model = GaussianMixture(k=2, seed=seed, maxIter=50).fit(data)
     means = [float(g.mean[0]) for g in model.gaussians]
@@ -62,10 +67,13 @@ def symbol_clusters(candles: DataFrame, k: int = 4, seed: int = 7, min_returns:
     counts = r.groupBy("code").agg(F.count(F.lit(1)).alias("returns"))
     wide = wide.join(counts, "code").where(F.col("returns") >= min_returns)
     cols = [f"{h}_{s}" for h in hours for s in ("m", "a")]
+    for c in cols:
+        if c not in wide.columns:
+            wide = wide.withColumn(c, F.lit(0.0))
+    n = wide.count()
+    if n < 2:
+        return wide.select("code", F.lit(0).alias("cluster"), "returns")
     vec = VectorAssembler(inputCols=cols, outputCol="raw").transform(wide)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
-    n = scaled.count()
-    if n < 2:
-        return scaled.select("code", F.lit(0).alias("cluster"), "returns")
     model = KMeans(k=min(k, n), seed=seed).fit(scaled)
     return model.transform(scaled).select("code", F.col("prediction").cast("int").alias("cluster"), "returns")
