@@ -161,6 +161,19 @@ def approx_distinct_messages(log: DataFrame, rsd: float = 0.01) -> DataFrame:
             "distinct_estimate"))
 
 
+# Reference SQL (DuckDB, table `tick_log`) for the runs of missing offsets per partition.
+OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT "partition", "offset" FROM tick_log),
+l AS (SELECT "partition", "offset",
+             lag("offset") OVER (PARTITION BY "partition" ORDER BY "offset") AS prev
+      FROM o)
+SELECT "partition", prev + 1 AS first_missing, "offset" - 1 AS last_missing,
+       "offset" - prev - 1 AS missing
+FROM l
+WHERE "offset" - prev > 1
+"""
+
+
 def offset_gaps(log: DataFrame) -> DataFrame:
     """Runs of offsets missing between each partition's smallest and largest offset.
 
