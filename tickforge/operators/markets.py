@@ -24,9 +24,14 @@ def successful_responses(lists: DataFrame) -> DataFrame:
 
 
 def krw_markets(lists: DataFrame, prefix: str = "KRW-") -> DataFrame:
-    """Markets with the prefix in the latest successful response."""
+    """Markets with the prefix in the latest successful response.
+
+    Distinct responses fetched at the same instant count as one response (the
+    union of their items), here and in `market_list_changes`."""
     resp = successful_responses(lists)
-    latest = resp.agg(F.max_by(F.struct("fetched_at", "items"), "fetched_at").alias("_r")).select("_r.*")
+    # One row per fetch: the response list is small, so a global window is fine.
+    latest = resp.withColumn("_top", F.max("fetched_at").over(Window.partitionBy())).where(
+        F.col("fetched_at") == F.col("_top"))
     items = latest.select("fetched_at", F.explode("items").alias("i")).select("fetched_at", "i.*")
     items = items.where(F.col("market").startswith(prefix))
     return (items.groupBy("market").agg(F.first("english_name").alias("english_name"),
