@@ -78,8 +78,9 @@ def test_odd_payloads_match_reference(spark):
     _compare(spark, tick_log(spark, ODD_PAYLOADS))
 
 
-def test_whole_topic_matches_reference(spark, sf001):
-    _compare(spark, read_tick_log(spark, sf001))
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_whole_topic_matches_reference(spark, data_root, sf):
+    _compare(spark, read_tick_log(spark, os.path.join(data_root, sf)))
 
 
 def test_landing_copies_count_once(spark):
