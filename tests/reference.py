@@ -52,6 +52,8 @@ def records(path):
              "log_ms": int(pd.Timestamp(r.timestamp).value // 10**6)}
         for f in FIELDS:
             d[f] = strict_value(obj.get(f), FIELD_TYPES[f].typeName()) if isinstance(obj, dict) else None
+            # pandas stores None as NaN in float columns; keep nulls apart from NaN.
+            d[f + "__null"] = d[f] is None
         reason = kind
         if reason is None:
             for f, why in [("code", "missing_code"), ("trade_price", "missing_price"),

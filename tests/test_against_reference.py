@@ -43,15 +43,13 @@ def test_latest_snapshot_and_event_snapshot(spark, ddir, valid):
     got = live.latest_snapshot(spark, ddir).toPandas().set_index("code")
     last = valid.groupby("code").tail(1).set_index("code")
     assert set(got.index) == set(last.index)
-    for code, r in last.iterrows():
-        g = got.loc[code]
+    for r in last.itertuples():
+        g = got.loc[r.Index]
         assert g.trade_price == r.trade_price and g.timestamp == r.trade_timestamp
-        exp_vol = 0.0 if r.acc_trade_volume_24h is None or pd.isna(r.acc_trade_volume_24h) and not isinstance(
-            r.acc_trade_volume_24h, float) else r.acc_trade_volume_24h
-        if exp_vol is not None and isinstance(exp_vol, float) and math.isnan(exp_vol):
-            assert math.isnan(g.acc_trade_volume_24h) or g.acc_trade_volume_24h == 0.0
-        else:
-            assert g.acc_trade_volume_24h == (exp_vol or 0.0)
+        for out, f in [("acc_trade_volume_24h", "acc_trade_volume_24h"), ("change_rate", "signed_change_rate"),
+                       ("high_price", "high_price"), ("low_price", "low_price"), ("trade_volume", "trade_volume")]:
+            exp = 0.0 if getattr(r, f + "__null") else getattr(r, f)
+            assert (math.isnan(g[out]) and math.isnan(exp)) or g[out] == exp, (r.Index, out)
     ev = live.snapshot_by_event_time(spark, ddir).toPandas().set_index("code")
     order = valid.sort_values(["trade_timestamp", "log_ms", "partition", "offset"]).groupby("code").tail(1)
     for r in order.itertuples():
