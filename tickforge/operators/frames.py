@@ -19,27 +19,32 @@ def dedupe_frames(frames: DataFrame) -> DataFrame:
     return frames.dropDuplicates(["session_id", "frame_no"])
 
 
-def classify_frames(frames: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Frames with `kind` and the strictly parsed type, code and trade_timestamp."""
-    f = dedupe_frames(frames) if dedupe else frames
+def classify_frames(frames: DataFrame, dedupe: bool = True, keep_payload: bool = False) -> DataFrame:
+    """Frames with `kind` and the strictly parsed type, code and trade_timestamp.
+
+    Frames are classified first and deduplicated afterwards, so the dedup
+    shuffle carries narrow rows; the payload is kept only on request. The
+    parsed columns leave through a generator so later filters on them are not
+    pushed into the JSON parse.
+    """
     schema = struct_of(FRAME_FIELDS)
-    t = J.as_text(F.col("payload")).alias("_t")
-    f = f.select("session_id", "frame_no", "received_at", "payload", t)
+    keep = ["session_id", "frame_no", "received_at"] + (["payload"] if keep_payload else [])
+    f = frames.select(*keep, *([] if keep_payload else ["payload"]), J.as_text(F.col("payload")).alias("_t"))
     f = f.select("*", J.object_array(F.col("_t"), schema).alias("_arr"))
     obj = J.object_from_array(F.col("_arr"), F.col("_t"))
     fields = [J.strict_field(obj, F.col("_t"), n, FIELD_TYPES[n]).alias(n) for n in FRAME_FIELDS]
-    f = f.select("*", obj.isNotNull().alias("_obj"), *fields)
-    keys = F.json_object_keys(F.col("_t"))
     tx = F.col("_t")
+    keys = F.json_object_keys(tx)
     kind = (F.when(F.length("payload") == 0, "empty")
             .when(~J.is_utf8(tx), "not_utf8")
-            .when(~F.col("_obj"), F.when(~_one_json_value(tx), "not_json")
+            .when(obj.isNull(), F.when(~_one_json_value(tx), "not_json")
                   .when(_first_char(tx) == "[", "array").otherwise("not_object"))
             .when(F.array_contains(keys, "error"), "error")
             .when(F.array_contains(keys, "status") & ~F.array_contains(keys, "type"), "status")
-            .when(F.col("type") == "ticker", "ticker")
+            .when(fields[0] == "ticker", "ticker")
             .otherwise("other_object"))
-    return f.select("session_id", "frame_no", "received_at", "payload", *FRAME_FIELDS, kind.alias("kind"))
+    out = f.select(*keep, F.inline(F.array(F.struct(*fields, kind.alias("kind")))))
+    return dedupe_frames(out) if dedupe else out
 
 
 def frame_quality(frames: DataFrame) -> DataFrame:
@@ -70,6 +75,10 @@ def ticker_frames(frames: DataFrame) -> DataFrame:
     return classify_frames(frames).where((F.col("kind") == "ticker") & F.col("code").isNotNull())
 
 
+def _is_ticker_with_code():
+    return (F.col("kind") == "ticker") & F.col("code").isNotNull()
+
+
 def subscription_mismatch(frames: DataFrame, sessions: DataFrame) -> DataFrame:
     """Ticker frames per (session, code) outside the session's subscription.
 
@@ -92,8 +101,8 @@ def ingest_latency(frames: DataFrame) -> DataFrame:
 
 def published_frames(frames: DataFrame, sessions: DataFrame) -> DataFrame:
     """Ticker frames whose code the frame's session subscribed to, payload unchanged."""
-    t = ticker_frames(frames)
-    pub = t.join(subscriptions(sessions), ["session_id", "code"], "left_semi")
+    t = classify_frames(frames, dedupe=False, keep_payload=True).where(_is_ticker_with_code())
+    pub = dedupe_frames(t.join(subscriptions(sessions), ["session_id", "code"], "left_semi"))
     return pub.select("session_id", "frame_no", "code", F.col("payload").alias("value"))
 
 

@@ -42,8 +42,7 @@ def malformed_flags(log: DataFrame) -> DataFrame:
     """Every record with the array of damage flags that apply to it."""
     schema = struct_of(FULL_FIELDS)
     text = J.as_text(F.col("value"))
-    step = dedupe_records(log.select("topic", "partition", "offset", "timestamp", "value")).select(
-        "partition", "offset", "timestamp", "value", text.alias("_t"))
+    step = log.select("topic", "partition", "offset", "timestamp", "value", text.alias("_t"))
     step = step.select("*", J.object_array(F.col("_t"), schema).alias("_arr"))
     obj = J.object_from_array(F.col("_arr"), F.col("_t"))
     step = step.select("*", obj.alias("_obj"), F.json_object_keys(F.col("_t")).alias("_keys"),
@@ -72,7 +71,9 @@ def malformed_flags(log: DataFrame) -> DataFrame:
     padded = is_obj & code.isNotNull() & (code != F.upper(F.trim(code)))
     flags = F.array_compact(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(n)) for n, c in zip(
         MALFORMED_FLAGS, [null_v, empty_v, not_json, not_object, no_ticker, mism, nan, case_var, padded])]))
-    return step.select("partition", "offset", "timestamp", flags.alias("flags"))
+    # Landing copies are dropped after classification, so only narrow rows are shuffled.
+    return dedupe_records(step.select("topic", "partition", "offset", "timestamp", flags.alias("flags"))).drop(
+        "topic")
 
 
 def malformed_payload_audit(log: DataFrame) -> DataFrame:
@@ -90,8 +91,9 @@ def duplicate_messages(log: DataFrame) -> DataFrame:
     Grouping on the 64-character digest keeps kilobyte payloads out of the
     aggregation keys and the shuffle."""
     r = parse_records(log.where(F.col("value").isNotNull() & (F.length("value") > 0)),
-                      ["code", "trade_timestamp"], keep_value=True)
-    r = r.select("partition", "offset", "timestamp", "code", "trade_timestamp", F.sha2("value", 256).alias("h"))
+                      ["code", "trade_timestamp"], keep_value=True, dedupe=False)
+    r = dedupe_records(r.select("topic", "partition", "offset", "timestamp", "code", "trade_timestamp",
+                                F.sha2("value", 256).alias("h")))
     agg = r.groupBy("h").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min_by(F.struct("partition", "offset", "code", "trade_timestamp"), arrival_key()).alias("_f"),
@@ -153,12 +155,12 @@ def approx_broker_lag_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFr
 
 
 def approx_distinct_messages(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    r = dedupe_records(log.select("topic", "partition", "offset", "timestamp", "value"))
     v = F.col("value")
+    # A 64-bit digest stands in for the payload: only it crosses the dedup shuffle.
+    digest = F.when(v.isNotNull() & (F.length(v) > 0), F.xxhash64(v))
+    r = dedupe_records(log.select("topic", "partition", "offset", "timestamp", digest.alias("_h")))
     return r.groupBy(tc.local_date(log_ms()).alias("log_date")).agg(
-        F.count(F.lit(1)).alias("records"),
-        F.approx_count_distinct(F.when(v.isNotNull() & (F.length(v) > 0), F.sha2(v, 256)), rsd).alias(
-            "distinct_estimate"))
+        F.count(F.lit(1)).alias("records"), F.approx_count_distinct("_h", rsd).alias("distinct_estimate"))
 
 
 # Reference SQL (DuckDB, table `tick_log`) for the runs of missing offsets per partition.
@@ -193,7 +195,9 @@ def replay_offset_range(log: DataFrame, stop_ms: int) -> DataFrame:
     committed = (log.where(F.col("timestamp") < stop).groupBy("partition")
                  .agg(F.max("offset").alias("committed_offset")))
     r = parse_records(log, ["code", "trade_price", "trade_timestamp"])
-    j = r.join(committed, "partition", "left").where(
+    # One row per topic partition: a proven bound, and a broadcast keeps a hot
+    # partition from landing in one join task.
+    j = r.join(F.broadcast(committed), "partition", "left").where(
         F.col("committed_offset").isNull() | (F.col("offset") > F.col("committed_offset")))
     return j.groupBy("partition").agg(
         F.first("committed_offset").alias("committed_offset"), F.min("offset").alias("first_offset"),
