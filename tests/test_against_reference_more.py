@@ -70,12 +70,18 @@ def test_leaderboard_history(spark, ddir, recs, valid):
 
 def test_activity_sessions(spark, ddir, valid):
     got = streams.stream_activity_sessions(spark, ddir).toPandas()
-    n = 0
-    for _, g in valid.groupby("code"):
+    exp = set()
+    for code, g in valid.groupby("code"):
         ts = np.sort(g.trade_timestamp.to_numpy())
-        n += 1 + int(np.sum(np.diff(ts) >= 300000))
-    assert len(got) == n
-    assert int(got.ticks.sum()) == len(valid)
+        start, n = ts[0], 1
+        for a, b in zip(ts[:-1], ts[1:]):
+            if b - a >= 300000:
+                exp.add((code, int(start), int(a) + 300000, n))
+                start, n = b, 0
+            n += 1
+        exp.add((code, int(start), int(ts[-1]) + 300000, n))
+    ms = lambda t: int(pd.Timestamp(t).value // 10**6)
+    assert {(r.code, ms(r.session_start), ms(r.session_end), r.ticks) for r in got.itertuples()} == exp
 
 
 def test_replay_and_unlisted(spark, ddir, recs, valid):

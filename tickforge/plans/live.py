@@ -72,9 +72,11 @@ def series_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_series(series: DataFrame, path: str) -> None:
-    """Series table partitioned by metric, sorted by code and time within files so
-    range reads skip row groups; overwrite makes reruns and replays idempotent."""
-    (series.repartition("metric", "code").sortWithinPartitions("code", "ts_ms")
+    """Series table partitioned by metric, range-partitioned on (metric, code, time)
+    and sorted within files: a hot symbol's series splits across tasks by time,
+    and range reads skip row groups by their code and ts_ms statistics.
+    Overwrite makes reruns and replays idempotent."""
+    (series.repartitionByRange("metric", "code", "ts_ms").sortWithinPartitions("metric", "code", "ts_ms")
      .write.mode("overwrite").partitionBy("metric").parquet(path))
 
 

@@ -37,9 +37,9 @@ def clean_ticks(spark: SparkSession, data_dir: str, out_path: str | None = None)
     """Write the typed tick table (by trade_date) and the quarantine; return the ticks."""
     root = out_path or fresh_dir(spark, "clean_ticks")
     log = _log(spark, data_dir)
-    write_partitioned(clean_ticks_frame(log), f"{root}/ticks", ["trade_date"])
+    write_partitioned(clean_ticks_frame(log), f"{root}/ticks", ["trade_date"], spread_by=["partition", "offset"])
     write_partitioned(rejected_records(log).withColumn("log_date", tc.local_date(tc.ts_to_ms(F.col("log_time")))),
-                      f"{root}/quarantine", ["log_date"])
+                      f"{root}/quarantine", ["log_date"], spread_by=["partition", "offset"])
     cols = ["partition", "offset", "log_time", *FULL_FIELDS, "trade_date"]
     return spark.read.parquet(f"{root}/ticks").select(*cols)
 

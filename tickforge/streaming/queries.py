@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.functions import timecols as tc
 from tickforge.operators.markets import krw_markets
+from tickforge.operators.sequence import segmented_lag, segmented_running_max
 from tickforge.sources import tables as TB
 from tickforge.sources.workdir import fresh_dir
 from tickforge.streaming import live, runner
@@ -69,22 +70,35 @@ def stream_sliding_volume(spark: SparkSession, data_dir: str) -> DataFrame:
                        "stream-sliding").select("code", "window_start", "window_end", "volume", "ticks")
 
 
+def activity_sessions(per_ms: DataFrame, gap_minutes: int = 5) -> DataFrame:
+    """Cut sessions from per-(code, trade ms) activity: a gap of `gap_minutes` or
+    more starts a new session.
+
+    The previous tick time and the running session start are computed per
+    (code, hour) with stitched hour boundaries, so a hot symbol's history is
+    spread over many tasks."""
+    gap = gap_minutes * tc.MINUTE_MS
+    seg = tc.floor_to(F.col("trade_timestamp"), tc.HOUR_MS)
+    lagged = segmented_lag(per_ms, ["code"], ["trade_timestamp"], seg, ["trade_timestamp"])
+    prev = F.col("prev_trade_timestamp")
+    starts = lagged.withColumn("_brk", F.when(prev.isNull() | (F.col("trade_timestamp") - prev >= gap),
+                                              F.col("trade_timestamp")))
+    s = segmented_running_max(starts, ["code"], ["trade_timestamp"], seg, "_brk", "_start")
+    g = s.groupBy("code", "_start").agg(F.max("trade_timestamp").alias("_hi"), F.sum("ticks").alias("ticks"),
+                                        F.sum("volume").alias("volume"))
+    return g.select("code", tc.ms_to_ts(F.col("_start")).alias("session_start"),
+                    tc.ms_to_ts(F.col("_hi") + gap).alias("session_end"), "ticks", "volume")
+
+
 def stream_activity_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 5) -> DataFrame:
     """Session windows cut on read from the streamed per-millisecond activity.
 
     The stream keeps (code, trade ms) counts and volumes; a late tick merges
     into its millisecond, and sessions are recut from the whole state, so late
     ticks that bridge two sessions merge them."""
-    per = _run_update(spark, ST.per_ms_activity(_source(spark, data_dir)), ["code", "trade_timestamp"], "stream-sessions")
-    gap = gap_minutes * tc.MINUTE_MS
-    w = Window.partitionBy("code").orderBy("trade_timestamp")
-    s = per.withColumn("_new", F.coalesce(F.col("trade_timestamp") - F.lag("trade_timestamp").over(w) >= gap,
-                                          F.lit(True)).cast("int"))
-    s = s.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    g = s.groupBy("code", "_sid").agg(F.min("trade_timestamp").alias("_lo"), F.max("trade_timestamp").alias("_hi"),
-                                      F.sum("ticks").alias("ticks"), F.sum("volume").alias("volume"))
-    return g.select("code", tc.ms_to_ts(F.col("_lo")).alias("session_start"),
-                    tc.ms_to_ts(F.col("_hi") + gap).alias("session_end"), "ticks", "volume")
+    per = _run_update(spark, ST.per_ms_activity(_source(spark, data_dir)), ["code", "trade_timestamp"],
+                      "stream-sessions")
+    return activity_sessions(per, gap_minutes)
 
 
 def stream_subscribed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
