@@ -123,21 +123,39 @@ def broker_lags(log: DataFrame) -> DataFrame:
     return r.select("partition", (log_ms() - F.col("trade_timestamp")).alias("lag_ms"))
 
 
-def exact_percentiles(values: DataFrame, group: str, value: str, ps: dict[str, float]) -> DataFrame:
+def exact_percentiles(values: DataFrame, group: str, value: str, ps: dict[str, float],
+                      block: int = 1 << 16) -> DataFrame:
     """Exact p-th percentiles (smallest v with at least p% of values <= v) per group.
 
-    Values are first counted per (group, value), so the ordered pass runs over
-    distinct values only and never holds a group's rows in one buffer.
+    Two levels keep every ordered pass small: values are counted per (group,
+    value), the counts are summed per block of `block` consecutive values, a
+    running sum over blocks finds the block holding each target rank, and only
+    the values of those blocks are ordered. No group's rows, nor all its
+    distinct values, are ever ordered in one task.
+    Returns group, _total, _min, _max and one column per entry of `ps`.
     """
     hist = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    h = hist.select("*", F.sum("_c").over(w).alias("_cum"), F.sum("_c").over(Window.partitionBy(group)).alias("_n"))
-    aggs = [F.count(F.lit(1)).alias("_distinct"), F.first("_n").alias("_total"),
-            F.min(value).alias("_min"), F.max(value).alias("_max")]
+    hist = hist.withColumn("_blk", F.floor(F.col(value) / F.lit(block)))
+    blocks = hist.groupBy(group, "_blk").agg(F.sum("_c").alias("_bc"), F.min(value).alias("_bmin"),
+                                             F.max(value).alias("_bmax"))
+    wb = Window.partitionBy(group).orderBy("_blk")
+    blocks = (blocks.withColumn("_before", F.coalesce(F.sum("_bc").over(wb.rowsBetween(Window.unboundedPreceding, -1)),
+                                                      F.lit(0)))
+              .withColumn("_n", F.sum("_bc").over(Window.partitionBy(group))))
+    targets = None
     for name, p in ps.items():
-        need = F.ceil(F.col("_n") * F.lit(p) / F.lit(100.0))
-        aggs.append(F.min(F.when(F.col("_cum") >= need, F.col(value))).alias(name))
-    return h.groupBy(group).agg(*aggs)
+        t = blocks.withColumn("_t", F.ceil(F.col("_n") * F.lit(p) / F.lit(100.0)).cast("long")).where(
+            (F.col("_before") < F.col("_t")) & (F.col("_t") <= F.col("_before") + F.col("_bc")))
+        t = t.select(group, "_blk", "_before", "_t", F.lit(name).alias("_p"))
+        targets = t if targets is None else targets.unionByName(t)
+    within = hist.join(targets, [group, "_blk"])
+    w = Window.partitionBy(group, "_p").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    within = within.withColumn("_cum", F.col("_before") + F.sum("_c").over(w))
+    picked = within.groupBy(group, "_p").agg(F.min(F.when(F.col("_cum") >= F.col("_t"), F.col(value))).alias("_v"))
+    wide = picked.groupBy(group).pivot("_p", list(ps)).agg(F.first("_v"))
+    totals = blocks.groupBy(group).agg(F.first("_n").alias("_total"), F.min("_bmin").alias("_min"),
+                                       F.max("_bmax").alias("_max"))
+    return totals.join(wide, group, "left")
 
 
 def broker_lag_percentiles(log: DataFrame) -> DataFrame:
