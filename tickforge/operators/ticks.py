@@ -76,19 +76,22 @@ def parse_records(log: DataFrame, fields: list[str] = FULL_FIELDS, *, dedupe: bo
     """
     schema = struct_of(fields)
     keep = list(envelope) + (["value"] if keep_value or with_reason else [])
+    kept = [c for c in keep if c not in envelope]
     step = log.select(*keep, J.as_text(F.col("value")).alias("_text"))
     step = step.select("*", J.object_array(F.col("_text"), schema).alias("_arr"))
+    # The single parsed object (null unless the payload is exactly one object), computed once per row.
+    step = step.select(*keep, "_text", J.object_from_array(F.col("_arr"), F.col("_text")).alias("_o"))
     # The message's own `timestamp` would collide with the log time of the envelope.
-    parsed = [c.alias(MSG_TS) if f == "timestamp" else c
-              for c, f in zip(J.parse_fields(F.col("_text"), schema, F.col("_arr")), fields)]
+    parsed = [J.strict_field(F.col("_o"), F.col("_text"), f.name, f.dataType).alias(
+        MSG_TS if f.name == "timestamp" else f.name) for f in schema.fields]
     extra = []
     if with_reason:
-        obj_ok = J.object_from_array(F.col("_arr"), F.col("_text")).isNotNull()
         extra = [F.col("value").isNull().alias("_null"), (F.length(F.col("value")) == 0).alias("_empty"),
-                 J.is_utf8(F.col("_text")).alias("_utf8"), obj_ok.alias("_obj")]
-    kept = [c for c in keep if c not in envelope]
-    out = step.select(*envelope, *kept, *(["_text"] if with_reason else []),
-                      F.inline(F.array(F.struct(*parsed, *extra))))
+                 J.is_utf8(F.col("_text")).alias("_utf8"), F.col("_o").isNotNull().alias("_obj")]
+    # Build the output struct in a projection (code-generated, shared subexpressions),
+    # then only unpack it in the generator.
+    step = step.select(*envelope, *kept, *(["_text"] if with_reason else []), F.struct(*parsed, *extra).alias("_p"))
+    out = step.select(*envelope, *kept, *(["_text"] if with_reason else []), F.inline(F.array(F.col("_p"))))
     if with_reason:
         t = F.col("_text")
         reason = (
