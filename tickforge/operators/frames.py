@@ -31,7 +31,9 @@ def classify_frames(frames: DataFrame, dedupe: bool = True, keep_payload: bool =
     keep = ["session_id", "frame_no", "received_at"] + (["payload"] if keep_payload else [])
     f = frames.select(*keep, *([] if keep_payload else ["payload"]), J.as_text(F.col("payload")).alias("_t"))
     f = f.select("*", J.object_array(F.col("_t"), schema).alias("_arr"))
-    obj = J.object_from_array(F.col("_arr"), F.col("_t"))
+    f = f.select(*keep, *([] if keep_payload else ["payload"]), "_t",
+                 J.object_from_array(F.col("_arr"), F.col("_t")).alias("_o"))
+    obj = F.col("_o")
     fields = [J.strict_field(obj, F.col("_t"), n, FIELD_TYPES[n]).alias(n) for n in FRAME_FIELDS]
     tx = F.col("_t")
     keys = F.json_object_keys(tx)
@@ -43,7 +45,8 @@ def classify_frames(frames: DataFrame, dedupe: bool = True, keep_payload: bool =
             .when(F.array_contains(keys, "status") & ~F.array_contains(keys, "type"), "status")
             .when(fields[0] == "ticker", "ticker")
             .otherwise("other_object"))
-    out = f.select(*keep, F.inline(F.array(F.struct(*fields, kind.alias("kind")))))
+    f = f.select(*keep, F.struct(*fields, kind.alias("kind")).alias("_p"))
+    out = f.select(*keep, F.inline(F.array(F.col("_p"))))
     return dedupe_frames(out) if dedupe else out
 
 
