@@ -101,3 +101,11 @@ def test_rejects(log):
     reasons = {row.offset: row.reason for row in r.collect()}
     assert reasons[9] == "missing_price" and reasons[10] == "missing_time"
     assert sum(1 for v in reasons.values() if v is None) == 11
+
+
+def test_event_time_and_utc_dates(log):
+    recs = C.filter_trading_day(parse_records(log, TRADE_FIELDS), "2024-01-15")
+    et = C.with_event_time(recs).where(F.col("offset") == 4).first().event_time
+    assert (et.second, et.microsecond) == (59, 0)
+    utc = {r.code: str(r.date) for r in C.with_partition_date(C.ohlcv_candles(recs), offset_ms=0).collect()}
+    assert utc == {"KRW-BTC": "2024-01-14", "KRW-ETH": "2024-01-14", "KRW-XRP": "2024-01-15", "KRW-SOL": "2024-01-15"}

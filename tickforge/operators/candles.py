@@ -64,6 +64,18 @@ def ohlcv_candles(ticks: DataFrame, width: str | int = "1 minute", order: str =
         "open", "high", "low", "close", "volume")
 
 
-def with_partition_date(candles: DataFrame) -> DataFrame:
-    """Add `date`, the KST calendar date of the window start."""
-    return candles.withColumn("date", tc.local_date(tc.ts_to_ms(F.col("window_start"))))
+def with_event_time(ticks: DataFrame, precision: str = "second") -> DataFrame:
+    """Add `event_time`: the trade time as a timestamp truncated to `precision`.
+
+    For display and coarse bucketing only; ordering uses the exact
+    `trade_timestamp`, since truncation loses the milliseconds."""
+    return ticks.withColumn("event_time", F.date_trunc(precision, tc.ms_to_ts(F.col("trade_timestamp"))))
+
+
+def with_partition_date(candles: DataFrame, offset_ms: int = tc.KST_OFFSET_MS) -> DataFrame:
+    """Add `date`, the calendar date of the window start in a fixed-offset zone.
+
+    The default is KST, the zone of the trading-day filter; archive days and
+    partition dates then coincide, so overwriting a day never touches its
+    neighbours. `offset_ms=0` dates windows in UTC."""
+    return candles.withColumn("date", tc.local_date(tc.ts_to_ms(F.col("window_start")), offset_ms))
