@@ -16,3 +16,16 @@ def test_offset_gaps_matches_sql(spark, data_root):
         con.execute(f"CREATE VIEW tick_log AS SELECT * FROM read_parquet('{os.path.join(d, 'tick_log.parquet')}')")
         exp = sorted(tuple(r) for r in con.execute(quality.OFFSET_GAPS_SQL).fetchall())
         assert got == exp, sf
+
+
+def test_progress_metrics_match_sql(spark, data_root):
+    from tickforge.operators import progress
+    from tickforge.plans import reports
+    for sf in ("sf0.01", "odd"):
+        d = os.path.join(data_root, sf)
+        got = sorted(tuple(r) for r in reports.stream_progress_metrics(spark, d).collect())
+        con = duckdb.connect()
+        con.execute("CREATE VIEW progress_events AS SELECT * FROM "
+                    f"read_parquet('{os.path.join(d, 'progress_events.parquet')}')")
+        exp = sorted(tuple(r) for r in con.execute(progress.PROGRESS_METRICS_SQL).fetchall())
+        assert got == exp, sf

@@ -40,6 +40,30 @@ def progress_metrics(events: DataFrame) -> DataFrame:
         F.col("_r.timestamp").alias("report_time"))
 
 
+# Reference SQL (DuckDB, table `progress_events`) for the per-batch progress figures.
+PROGRESS_METRICS_SQL = """
+WITH e AS (
+  SELECT logged_at,
+         json_extract_string(event, '$.runId') AS run_id,
+         CAST(json_extract(event, '$.batchId') AS BIGINT) AS batch_id,
+         json_extract_string(event, '$.id') AS query_id,
+         CAST(json_extract(event, '$.inputRowsPerSecond') AS DOUBLE) AS input_rate,
+         CAST(json_extract(event, '$.processedRowsPerSecond') AS DOUBLE) AS processed_rate,
+         CAST(json_extract(event, '$.durationMs.triggerExecution') AS BIGINT) AS latency
+  FROM progress_events),
+latest AS (
+  SELECT run_id, batch_id,
+         arg_max(struct_pack(q := query_id, i := input_rate, p := processed_rate, l := latency), logged_at) AS r
+  FROM e
+  WHERE run_id IS NOT NULL AND batch_id IS NOT NULL
+  GROUP BY run_id, batch_id)
+SELECT run_id, batch_id, r.q AS query_id,
+       coalesce(r.i, 0.0) AS input_rows_per_s,
+       coalesce(r.p, 0.0) AS processed_rows_per_s,
+       coalesce(r.l, 0) AS batch_latency_ms
+FROM latest
+"""
+
 METRIC_COLUMNS = ["run_id", "batch_id", "query_id", "input_rows_per_s", "processed_rows_per_s", "batch_latency_ms"]
 
 
