@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from tickforge.plans import live, reports
-from tests import reference as R
+from tests import independent as R
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

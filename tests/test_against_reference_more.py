@@ -12,7 +12,7 @@ import pytest
 
 from tickforge.plans import live, reports
 from tickforge.streaming import queries as streams
-from tests import reference as R
+from tests import independent as R
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

@@ -7,7 +7,7 @@ import pytest
 
 from tickforge.functions.schemas import FULL_FIELDS, FIELD_TYPES
 from tickforge.plans import reports
-from tests import reference as R
+from tests import independent as R
 
 
 def _has_nan(x):

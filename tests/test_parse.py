@@ -12,7 +12,7 @@ from tickforge.sources.tables import read_tick_log
 from tests.helpers import same, tick_log
 
 
-def reference_parse(value):
+def plain_parse(value):
     """Reason and fields as the definition states them, with the json module."""
     if value is None:
         return "null_value", {}
@@ -44,7 +44,7 @@ def _compare(spark, log):
     got = parse_records(log, FULL_FIELDS, with_reason=True, keep_value=True).collect()
     assert got
     for r in got:
-        reason, fields = reference_parse(r["value"])
+        reason, fields = plain_parse(r["value"])
         assert r["reason"] == reason, (r["value"], r["reason"], reason)
         if reason in ("null_value", "empty_value", "not_json", "not_object"):
             continue
@@ -74,12 +74,12 @@ ODD_PAYLOADS = [
 ]
 
 
-def test_odd_payloads_match_reference(spark):
+def test_odd_payloads_match_plain_json(spark):
     _compare(spark, tick_log(spark, ODD_PAYLOADS))
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-def test_whole_topic_matches_reference(spark, data_root, sf):
+def test_whole_topic_matches_plain_json(spark, data_root, sf):
     _compare(spark, read_tick_log(spark, os.path.join(data_root, sf)))
 
 

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tickforge.plans import reports
-from tests import reference as R
+from tests import independent as R
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
