@@ -55,12 +55,23 @@ def read_tick_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
+    if _is_file(spark, path):
         # A table landed as one file: watch its folder for that file name.
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether `path` names a single file, on any Hadoop file system."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.getFileStatus(hpath).isFile())
+    except Exception:
+        return os.path.isfile(path)
+
+
 def read_kafka_stream(spark: SparkSession, servers: str, topic: str, start: str = "latest",
                       max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Unbounded read of a Kafka topic (needs the Kafka connector on the classpath)."""
