@@ -5,7 +5,6 @@ queries under test share no code with it.
 """
 
 import json
-import math
 
 import pandas as pd
 import pyarrow.parquet as pq

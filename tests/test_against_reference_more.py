@@ -2,7 +2,6 @@
 of the approximate ones."""
 
 import bisect
-import hashlib
 import math
 import os
 

@@ -4,7 +4,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tickforge.functions.schemas import FIELD_TYPES, FULL_FIELDS
 from tickforge.operators.ticks import MSG_TS, parse_records

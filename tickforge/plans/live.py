@@ -8,7 +8,6 @@ from the parsed scan (partial aggregation first, then one shuffle by key).
 
 from __future__ import annotations
 
-import datetime as dt
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,7 +18,7 @@ from tickforge.operators import series as S
 from tickforge.operators import snapshot as N
 from tickforge.operators.candles import ohlcv_candles, filter_trading_day
 from tickforge.functions.schemas import TRADE_FIELDS
-from tickforge.operators.ticks import arrival_key, is_valid, normalize, parse_records, valid_ticks
+from tickforge.operators.ticks import arrival_key, normalize, parse_records, valid_ticks
 from tickforge.sources.tables import read_tick_log
 from tickforge.sources.workdir import fresh_dir
 

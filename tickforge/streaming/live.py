@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from tickforge.functions.schemas import FULL_FIELDS
 from tickforge.operators import series as S
 from tickforge.operators import snapshot as N
-from tickforge.operators.ticks import MSG_TS, arrival_key, is_valid, normalize, parse_records
+from tickforge.operators.ticks import arrival_key, is_valid, normalize, parse_records
 from tickforge.streaming import runner
 
 
