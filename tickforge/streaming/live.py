@@ -1,16 +1,20 @@
 """The live job: every trigger, validate and normalize new ticks and keep the
 per-symbol series, the latest snapshot and three leaderboards current.
 
-Two queries share the source and have their own checkpoints:
+One streaming query; its `foreachBatch` parses each record once and writes
 
-* the record query writes series points and quarantined records per batch;
-* the snapshot query is a keyed streaming aggregation (last tick by arrival per
-  code) in complete mode. Its result has one row per symbol, so each batch can
-  rewrite the whole snapshot and rank all of it, quiet symbols included.
+* series points (last arrival per code and millisecond within the batch, with
+  the arrival key so readers resolve across batches);
+* quarantined records with their first failing reason;
+* the snapshot: the previous batch's snapshot merged with this batch's last tick
+  per code by arrival key. It has one row per symbol, so every batch rewrites it
+  whole and ranks all of it, quiet symbols included;
+* the three leaderboards over that snapshot.
 
 Outputs live under one folder: `series/`, `quarantine/`, `snapshot/`, `boards/`,
-each holding `batch=<id>` folders rewritten on replay, so a restart from the
-checkpoints neither loses nor doubles anything.
+each holding `batch=<id>` folders rewritten on replay. Batch N reads only batch
+N-1's committed snapshot, so a restart from the checkpoint neither loses nor
+doubles anything.
 """
 
 from __future__ import annotations
@@ -28,6 +32,7 @@ from tickforge.functions.schemas import FULL_FIELDS
 from tickforge.operators import series as S
 from tickforge.operators import snapshot as N
 from tickforge.operators.ticks import arrival_key, is_valid, normalize, parse_records
+from tickforge.sources.tables import spread
 from tickforge.streaming import runner
 
 
@@ -83,11 +88,40 @@ class LivePipeline:
                 raise RuntimeError(str(q.exception()))
 
 
-def _record_batch(out_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
+SNAPSHOT_KEY = ["_arrival_time", "_partition", "_offset"]
+
+
+def _merge_snapshot(spark: SparkSession, out_dir: str, batch_id: int, ticks: DataFrame) -> DataFrame:
+    """Previous snapshot plus this batch's ticks, last arrival per code wins."""
+    fields = [F.col(c) for c in N.SNAPSHOT_SOURCE[1:]]
+    arrival = F.struct(F.col("timestamp").alias("_arrival_time"), F.col("partition").alias("_partition"),
+                       F.col("offset").alias("_offset"))
+    cand = ticks.select("code", F.struct(*fields).alias("_s"), arrival.alias("_k"))
+    if batch_id > 0:
+        prev_path = os.path.join(out_dir, "snapshot", f"batch={batch_id - 1}")
+        prev = spark.read.parquet(prev_path).select(
+            "code", F.struct(F.col("trade_price"), F.col("timestamp").alias("trade_timestamp"),
+                             "acc_trade_volume_24h", F.col("change_rate").alias("signed_change_rate"),
+                             "high_price", "low_price", "trade_volume").alias("_s"),
+            F.struct(*SNAPSHOT_KEY).alias("_k"))
+        cand = cand.unionByName(prev)
+    last = cand.groupBy("code").agg(F.max_by(F.struct("_s", "_k"), "_k").alias("_l"))
+    return last.select("code", F.col("_l._s.trade_price"), F.col("_l._s.trade_timestamp").alias("timestamp"),
+                       F.col("_l._s.acc_trade_volume_24h"), F.col("_l._s.signed_change_rate").alias("change_rate"),
+                       F.col("_l._s.high_price"), F.col("_l._s.low_price"), F.col("_l._s.trade_volume"),
+                       *[F.col(f"_l._k.{k}") for k in SNAPSHOT_KEY])
+
+
+def _live_batch(out_dir: str):
+    def write(raw: DataFrame, batch_id: int) -> None:
+        spark = raw.sparkSession
+        # Parse inside the batch: a batch from few input splits is spread over the cores first.
+        batch = parse_records(spread(raw, ["topic", "partition", "offset"]), FULL_FIELDS, with_reason=True,
+                              keep_value=True, dedupe=False)
         batch.persist()
         try:
-            valid = normalize(batch.where(F.col("reason").isNull()))
+            valid = normalize(batch.where(F.col("reason").isNull()).drop("value"))
+            valid.persist()
             per_ms = (valid.groupBy("code", F.col("trade_timestamp").alias("ts_ms"))
                       .agg(F.max_by(F.struct(*[F.col(c) for c in dict.fromkeys(S.METRICS.values())],
                                              F.col("timestamp").alias("arrival_time"), "partition", "offset"),
@@ -100,20 +134,14 @@ def _record_batch(out_dir: str):
             (batch.where(F.col("reason").isNotNull())
              .select("topic", "partition", "offset", F.col("timestamp").alias("log_time"), "value", "reason")
              .write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", f"batch={batch_id}")))
-        finally:
-            batch.unpersist()
-    return write
-
-
-def _snapshot_batch(out_dir: str):
-    def write(snapshot: DataFrame, batch_id: int) -> None:
-        snapshot.persist()
-        try:
+            snapshot = _merge_snapshot(spark, out_dir, batch_id, valid).persist()
             snapshot.write.mode("overwrite").parquet(os.path.join(out_dir, "snapshot", f"batch={batch_id}"))
-            N.rank_boards(snapshot).write.mode("overwrite").parquet(
+            N.rank_boards(snapshot.select(*N.SNAPSHOT_COLUMNS)).write.mode("overwrite").parquet(
                 os.path.join(out_dir, "boards", f"batch={batch_id}"))
-        finally:
             snapshot.unpersist()
+            valid.unpersist()
+        finally:
+            batch.unpersist()
     return write
 
 
@@ -125,18 +153,9 @@ def run_live_pipeline(raw: DataFrame, out_dir: str, checkpoint_dir: str, trigger
     spark = raw.sparkSession
     gauges = ProgressGauges(publish)
     spark.streams.addListener(gauges)
-    parsed = parse_records(raw, FULL_FIELDS, with_reason=True, keep_value=True, dedupe=False)
-    rec_q = runner.start(parsed, os.path.join(checkpoint_dir, "records"), mode="append", trigger=trigger,
-                         foreach_batch=_record_batch(out_dir))
-    ticks = normalize(parsed.where(is_valid()))
-    last = F.max_by(F.struct(*[F.col(c) for c in N.SNAPSHOT_SOURCE[1:]]), arrival_key())
-    snap = (ticks.groupBy("code").agg(last.alias("_s"))
-            .select("code", F.col("_s.trade_price"), F.col("_s.trade_timestamp").alias("timestamp"),
-                    F.col("_s.acc_trade_volume_24h"), F.col("_s.signed_change_rate").alias("change_rate"),
-                    F.col("_s.high_price"), F.col("_s.low_price"), F.col("_s.trade_volume")))
-    snap_q = runner.start(snap, os.path.join(checkpoint_dir, "snapshot"), mode="complete", trigger=trigger,
-                          foreach_batch=_snapshot_batch(out_dir))
-    return LivePipeline(out_dir=out_dir, queries=[rec_q, snap_q], gauges=gauges)
+    q = runner.start(raw, os.path.join(checkpoint_dir, "live"), mode="append", trigger=trigger,
+                     foreach_batch=_live_batch(out_dir))
+    return LivePipeline(out_dir=out_dir, queries=[q], gauges=gauges)
 
 
 def live_series(spark: SparkSession, out_dir: str) -> DataFrame:
