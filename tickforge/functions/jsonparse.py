@@ -73,6 +73,20 @@ def is_single_json_value(text: Column) -> Column:
     return F.coalesce(F.size(arr) == 1, F.lit(False))
 
 
+def one_json_value(text: Column) -> Column:
+    """Exactly one JSON value of any kind: the text parses as one array element,
+    and its first and last non-blank characters belong to the same value.
+
+    Meant for the rare rows that are not objects; it parses the text again."""
+    first, last = first_char(text), last_char(text)
+    brackets = (
+        ((first == "{") & (last == "}")) | ((first == "[") & (last == "]"))
+        | ((first == '"') & (last == '"'))
+        | (~first.isin("{", "[", '"') & ~last.isin("}", "]", '"'))
+    )
+    return is_single_json_value(text) & brackets
+
+
 def _quoted_key_value(text: Column, key: str) -> Column:
     """Heuristic: the raw payload has `"key": "` (a string value for key)."""
     return text.rlike('"' + key + r'"[ \t\r\n]*:[ \t\r\n]*"')

@@ -9,7 +9,6 @@ from tickforge.functions import jsonparse as J
 from tickforge.functions import timecols as tc
 from tickforge.functions.schemas import FIELD_TYPES, struct_of
 from tickforge.operators.quality import exact_percentiles
-from tickforge.operators.ticks import _first_char, _one_json_value
 
 FRAME_FIELDS = ["type", "code", "trade_timestamp"]
 FRAME_KINDS = ["empty", "not_utf8", "not_json", "array", "not_object", "error", "status", "ticker", "other_object"]
@@ -39,8 +38,8 @@ def classify_frames(frames: DataFrame, dedupe: bool = True, keep_payload: bool =
     keys = F.json_object_keys(tx)
     kind = (F.when(F.length("payload") == 0, "empty")
             .when(~J.is_utf8(tx), "not_utf8")
-            .when(obj.isNull(), F.when(~_one_json_value(tx), "not_json")
-                  .when(_first_char(tx) == "[", "array").otherwise("not_object"))
+            .when(obj.isNull(), F.when(~J.one_json_value(tx), "not_json")
+                  .when(J.first_char(tx) == "[", "array").otherwise("not_object"))
             .when(F.array_contains(keys, "error"), "error")
             .when(F.array_contains(keys, "status") & ~F.array_contains(keys, "type"), "status")
             .when(fields[0] == "ticker", "ticker")

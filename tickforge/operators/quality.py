@@ -11,7 +11,7 @@ from tickforge.functions import jsonparse as J
 from tickforge.functions import timecols as tc
 from tickforge.functions.schemas import FULL_FIELDS, FIELD_TYPES, struct_of
 from tickforge.operators.sequence import segmented_lag
-from tickforge.operators.ticks import _one_json_value, arrival_key, dedupe_records, is_valid, parse_records
+from tickforge.operators.ticks import arrival_key, dedupe_records, is_valid, parse_records
 
 OFFSET_SEGMENT = 1 << 20
 # Every full-schema key read as text: non-null exactly when present with a non-null value.
@@ -52,8 +52,8 @@ def malformed_flags(log: DataFrame) -> DataFrame:
     null_v = F.col("value").isNull()
     empty_v = ~null_v & (F.length("value") == 0)
     utf8 = J.is_utf8(t)
-    not_json = ~null_v & ~empty_v & (~utf8 | (~is_obj & ~_one_json_value(t)))
-    not_object = ~null_v & ~empty_v & utf8 & ~is_obj & _one_json_value(t)
+    not_json = ~null_v & ~empty_v & (~utf8 | (~is_obj & ~J.one_json_value(t)))
+    not_object = ~null_v & ~empty_v & utf8 & ~is_obj & J.one_json_value(t)
     keys = F.col("_keys")
     no_ticker = is_obj & ~F.exists(keys, lambda k: k.isin("code", "trade_price", "trade_timestamp"))
     # A full-schema key whose raw value is present and non-null but whose strict parse is null.

@@ -45,21 +45,6 @@ def dedupe_records(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(RECORD_KEY)
 
 
-_first_char = J.first_char
-_last_char = J.last_char
-
-
-def _one_json_value(text: Column) -> Column:
-    """Exactly one JSON value of any kind (used only for rows that are not objects)."""
-    first, last = _first_char(text), _last_char(text)
-    brackets = (
-        ((first == "{") & (last == "}")) | ((first == "[") & (last == "]"))
-        | ((first == '"') & (last == '"'))
-        | (~first.isin("{", "[", '"') & ~last.isin("}", "]", '"'))
-    )
-    return J.is_single_json_value(text) & brackets
-
-
 def parse_records(log: DataFrame, fields: list[str] = FULL_FIELDS, *, dedupe: bool = True,
                   with_reason: bool = False, keep_value: bool = False,
                   envelope: list[str] = ENVELOPE) -> DataFrame:
@@ -98,7 +83,7 @@ def parse_records(log: DataFrame, fields: list[str] = FULL_FIELDS, *, dedupe: bo
             F.when(F.col("_null"), "null_value")
             .when(F.col("_empty"), "empty_value")
             .when(~F.col("_utf8"), "not_json")
-            .when(~F.col("_obj"), F.when(_one_json_value(t), "not_object").otherwise("not_json"))
+            .when(~F.col("_obj"), F.when(J.one_json_value(t), "not_object").otherwise("not_json"))
         )
         if "code" in fields:
             reason = reason.when(F.col("code").isNull(), "missing_code")
