@@ -14,7 +14,7 @@ from tickforge.functions.schemas import FIELD_TYPES
 KST_MS = 9 * 3600 * 1000
 FIELDS = ["type", "code", "trade_price", "acc_trade_volume_24h", "change_rate", "signed_change_rate",
           "acc_trade_price_24h", "high_price", "low_price", "timestamp", "trade_timestamp", "trade_volume",
-          "stream_type"]
+          "stream_type", "acc_trade_volume"]
 
 
 def strict_value(v, kind):
