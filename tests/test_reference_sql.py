@@ -3,6 +3,7 @@
 import os
 
 import duckdb
+import pytest
 
 from tickforge.operators import quality
 from tickforge.sources.tables import read_tick_log
@@ -29,3 +30,21 @@ def test_progress_metrics_match_sql(spark, data_root):
                     f"read_parquet('{os.path.join(d, 'progress_events.parquet')}')")
         exp = sorted(tuple(r) for r in con.execute(progress.PROGRESS_METRICS_SQL).fetchall())
         assert got == exp, sf
+
+
+@pytest.mark.parametrize("name,sql", [("lagging_batches", "LAGGING_BATCHES_SQL"),
+                                      ("progress_rollup", "PROGRESS_ROLLUP_SQL")])
+def test_progress_queries_match_sql(spark, data_root, name, sql):
+    from tickforge.operators import progress
+    from tickforge.plans import reports
+    for sf in ("sf0.01", "odd", "sf0.1"):
+        d = os.path.join(data_root, sf)
+        got = sorted(tuple(r) for r in getattr(reports, name)(spark, d).collect())
+        con = duckdb.connect()
+        con.execute("CREATE VIEW progress_events AS SELECT * FROM "
+                    f"read_parquet('{os.path.join(d, 'progress_events.parquet')}')")
+        exp = sorted(tuple(r) for r in con.execute(getattr(progress, sql)).fetchall())
+        assert len(got) == len(exp), sf
+        for a, b in zip(got, exp):
+            assert all(x == y or (isinstance(x, float) and abs(x - y) <= 1e-9 * max(1.0, abs(y)))
+                       for x, y in zip(a, b)), (sf, a, b)

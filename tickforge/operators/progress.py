@@ -40,8 +40,8 @@ def progress_metrics(events: DataFrame) -> DataFrame:
         F.col("_r.timestamp").alias("report_time"))
 
 
-# Reference SQL (DuckDB, table `progress_events`) for the per-batch progress figures.
-PROGRESS_METRICS_SQL = """
+# Reference SQL (DuckDB, table `progress_events`): the latest-landed copy of each (run, batch) report.
+PROGRESS_REPORTS_SQL = """
 WITH e AS (
   SELECT logged_at,
          json_extract_string(event, '$.runId') AS run_id,
@@ -49,21 +49,48 @@ WITH e AS (
          json_extract_string(event, '$.id') AS query_id,
          CAST(json_extract(event, '$.inputRowsPerSecond') AS DOUBLE) AS input_rate,
          CAST(json_extract(event, '$.processedRowsPerSecond') AS DOUBLE) AS processed_rate,
-         CAST(json_extract(event, '$.durationMs.triggerExecution') AS BIGINT) AS latency
+         CAST(json_extract(event, '$.durationMs.triggerExecution') AS BIGINT) AS latency,
+         CAST(json_extract(event, '$.numInputRows') AS BIGINT) AS input_rows,
+         CAST(json_extract_string(event, '$.timestamp') AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS report_time
   FROM progress_events),
 latest AS (
   SELECT run_id, batch_id,
-         arg_max(struct_pack(q := query_id, i := input_rate, p := processed_rate, l := latency), logged_at) AS r
+         arg_max(struct_pack(q := query_id, i := input_rate, p := processed_rate, l := latency,
+                             n := input_rows, t := report_time), logged_at) AS r
   FROM e
   WHERE run_id IS NOT NULL AND batch_id IS NOT NULL
   GROUP BY run_id, batch_id)
 SELECT run_id, batch_id, r.q AS query_id,
        coalesce(r.i, 0.0) AS input_rows_per_s,
        coalesce(r.p, 0.0) AS processed_rows_per_s,
-       coalesce(r.l, 0) AS batch_latency_ms
+       coalesce(r.l, 0) AS batch_latency_ms,
+       coalesce(r.n, 0) AS num_input_rows,
+       r.t AS report_time
 FROM latest
 """
 
+# Reference SQL for the per-batch progress figures.
+PROGRESS_METRICS_SQL = f"""
+SELECT run_id, batch_id, query_id, input_rows_per_s, processed_rows_per_s, batch_latency_ms
+FROM ({PROGRESS_REPORTS_SQL}) m
+"""
+
+# Reference SQL for micro-batches slower than the 5-second trigger.
+LAGGING_BATCHES_SQL = f"""
+SELECT run_id, batch_id, query_id, batch_latency_ms, batch_latency_ms - 5000 AS over_ms
+FROM ({PROGRESS_REPORTS_SQL}) m
+WHERE batch_latency_ms > 5000
+"""
+
+# Reference SQL for hourly throughput and latency per query.
+PROGRESS_ROLLUP_SQL = f"""
+SELECT query_id, date_trunc('hour', report_time) AS hour_start, count(*) AS batches,
+       CAST(sum(num_input_rows) AS BIGINT) AS input_rows,
+       avg(CAST(batch_latency_ms AS DOUBLE)) AS avg_latency_ms, max(batch_latency_ms) AS max_latency_ms
+FROM ({PROGRESS_REPORTS_SQL}) m
+GROUP BY 1, 2
+"""
+
 METRIC_COLUMNS = ["run_id", "batch_id", "query_id", "input_rows_per_s", "processed_rows_per_s", "batch_latency_ms"]
 
 
