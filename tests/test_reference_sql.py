@@ -33,7 +33,8 @@ def test_progress_metrics_match_sql(spark, data_root):
 
 
 @pytest.mark.parametrize("name,sql", [("lagging_batches", "LAGGING_BATCHES_SQL"),
-                                      ("progress_rollup", "PROGRESS_ROLLUP_SQL")])
+                                      ("progress_rollup", "PROGRESS_ROLLUP_SQL"),
+                                      ("stream_restarts", "STREAM_RESTARTS_SQL")])
 def test_progress_queries_match_sql(spark, data_root, name, sql):
     from tickforge.operators import progress
     from tickforge.plans import reports

@@ -91,6 +91,24 @@ FROM ({PROGRESS_REPORTS_SQL}) m
 GROUP BY 1, 2
 """
 
+# Reference SQL for the runs of each streaming query and how each one started.
+STREAM_RESTARTS_SQL = f"""
+WITH runs AS (
+  SELECT run_id, min(query_id) AS query_id, min(report_time) AS started, min(batch_id) AS first_batch,
+         max(batch_id) AS last_batch, count(DISTINCT batch_id) AS batches
+  FROM ({PROGRESS_REPORTS_SQL}) m
+  GROUP BY run_id),
+ordered AS (
+  SELECT *, lag(last_batch) OVER (PARTITION BY query_id ORDER BY started, run_id) AS previous_last_batch
+  FROM runs)
+SELECT run_id, query_id, started, first_batch, last_batch, batches, previous_last_batch,
+       CASE WHEN previous_last_batch IS NULL THEN 'first'
+            WHEN first_batch = 0 THEN 'reset'
+            WHEN first_batch <= previous_last_batch THEN 'repeat'
+            ELSE 'resume' END AS status
+FROM ordered
+"""
+
 METRIC_COLUMNS = ["run_id", "batch_id", "query_id", "input_rows_per_s", "processed_rows_per_s", "batch_latency_ms"]
 
 
