@@ -49,3 +49,18 @@ def test_progress_queries_match_sql(spark, data_root, name, sql):
         for a, b in zip(got, exp):
             assert all(x == y or (isinstance(x, float) and abs(x - y) <= 1e-9 * max(1.0, abs(y)))
                        for x, y in zip(a, b)), (sf, a, b)
+
+
+def test_market_queries_match_sql(spark, data_root):
+    from tickforge.operators import markets
+    from tickforge.plans import reports
+    for sf in ("sf0.01", "odd"):
+        d = os.path.join(data_root, sf)
+        con = duckdb.connect()
+        con.execute(f"CREATE VIEW market_lists AS SELECT * FROM read_parquet('{os.path.join(d, 'market_lists.parquet')}')")
+        got = {r.market: (r.fetched_at,) for r in reports.krw_markets(spark, d).collect()}
+        exp = {r[0]: (r[3],) for r in con.execute(markets.KRW_MARKETS_SQL).fetchall()}
+        assert got == exp, sf
+        got = sorted(tuple(r) for r in reports.market_list_changes(spark, d).collect())
+        exp = sorted(tuple(r) for r in con.execute(markets.MARKET_LIST_CHANGES_SQL).fetchall())
+        assert got == exp, sf

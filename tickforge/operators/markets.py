@@ -10,6 +10,54 @@ MARKET_ITEM = T.StructType([T.StructField(n, T.StringType()) for n in
                             ["market", "english_name", "local_name", "market_warning"]])
 
 
+# Reference SQL (DuckDB, table `market_lists`): successful responses, one row per (fetch, item).
+MARKET_ITEMS_SQL = """
+WITH r AS (
+  SELECT DISTINCT fetched_at AT TIME ZONE 'UTC' AS fetched_at, status, body FROM market_lists
+  WHERE status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'),
+ok AS (
+  SELECT fetched_at, body FROM r
+  WHERE coalesce(list_bool_and(list_transform(CAST(json_extract(body, '$[*]') AS JSON[]),
+                                             lambda x: json_type(x) = 'OBJECT')), true))
+SELECT fetched_at, unnest(CAST(json_extract(body, '$[*]') AS JSON[])) AS item FROM ok
+"""
+
+# Reference SQL for the KRW markets of the latest successful response.
+KRW_MARKETS_SQL = f"""
+WITH items AS (
+  SELECT fetched_at, json_extract_string(item, '$.market') AS market,
+         CASE WHEN json_type(item, '$.english_name') = 'VARCHAR'
+              THEN json_extract_string(item, '$.english_name') END AS english_name,
+         CASE WHEN json_type(item, '$.market_warning') = 'VARCHAR'
+              THEN json_extract_string(item, '$.market_warning') END AS market_warning
+  FROM ({MARKET_ITEMS_SQL}) i)
+SELECT market, any_value(english_name) AS english_name, any_value(market_warning) AS market_warning,
+       any_value(fetched_at) AS fetched_at
+FROM items
+WHERE fetched_at = (SELECT max(fetched_at) FROM items) AND starts_with(market, 'KRW-')
+GROUP BY market
+"""
+
+# Reference SQL for listings and delistings between successive successful responses.
+MARKET_LIST_CHANGES_SQL = f"""
+WITH sets AS (
+  SELECT DISTINCT fetched_at, json_extract_string(item, '$.market') AS market
+  FROM ({MARKET_ITEMS_SQL}) i
+  WHERE json_type(item, '$.market') = 'VARCHAR'),
+fetches AS (
+  SELECT fetched_at, lag(fetched_at) OVER (ORDER BY fetched_at) AS previous_fetched_at
+  FROM (SELECT DISTINCT fetched_at FROM ({MARKET_ITEMS_SQL}) i2) f)
+SELECT f.fetched_at, s.market, 'listed' AS change, f.previous_fetched_at
+FROM fetches f JOIN sets s ON s.fetched_at = f.fetched_at
+WHERE f.previous_fetched_at IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM sets p WHERE p.fetched_at = f.previous_fetched_at AND p.market = s.market)
+UNION ALL
+SELECT f.fetched_at, p.market, 'delisted' AS change, f.previous_fetched_at
+FROM fetches f JOIN sets p ON p.fetched_at = f.previous_fetched_at
+WHERE NOT EXISTS (SELECT 1 FROM sets s WHERE s.fetched_at = f.fetched_at AND s.market = p.market)
+"""
+
+
 def successful_responses(lists: DataFrame) -> DataFrame:
     """Distinct status-200 rows whose body is exactly one JSON array of objects,
     with the parsed `items`."""
