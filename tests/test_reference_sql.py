@@ -64,3 +64,36 @@ def test_market_queries_match_sql(spark, data_root):
         got = sorted(tuple(r) for r in reports.market_list_changes(spark, d).collect())
         exp = sorted(tuple(r) for r in con.execute(markets.MARKET_LIST_CHANGES_SQL).fetchall())
         assert got == exp, sf
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return (a != a and b != b) or a == b or abs(a - b) <= 1e-9 * max(abs(a), abs(b))
+    return a == b
+
+
+def _key(row):
+    return tuple("~" if v is None else "" if isinstance(v, float) else str(v) for v in row)
+
+
+@pytest.mark.parametrize("name,module,sql", [
+    ("reject_reasons_report", "ticks", "REJECT_REASONS_SQL"),
+    ("latest_snapshot", "snapshot", "LATEST_SNAPSHOT_SQL"),
+    ("daily_symbol_summary", "analytics", "DAILY_SYMBOL_SUMMARY_SQL"),
+    ("vwap_by_minute", "analytics", "VWAP_BY_MINUTE_SQL"),
+    ("tick_rate_per_minute", "analytics", "TICK_RATE_PER_MINUTE_SQL"),
+    ("hourly_candles", "analytics", "HOURLY_CANDLES_SQL"),
+])
+def test_tick_queries_match_sql(spark, data_root, name, module, sql):
+    import importlib
+    from tickforge.plans import archive, live, reports
+    fn = getattr(reports, name, None) or getattr(live, name, None) or getattr(archive, name)
+    text = getattr(importlib.import_module(f"tickforge.operators.{module}"), sql)
+    for sf in ("sf0.01", "odd"):
+        d = os.path.join(data_root, sf)
+        con = duckdb.connect()
+        con.execute(f"CREATE VIEW tick_log AS SELECT * FROM read_parquet('{os.path.join(d, 'tick_log.parquet')}')")
+        got = sorted((tuple(r) for r in fn(spark, d).collect()), key=_key)
+        exp = sorted((tuple(r) for r in con.execute(text).fetchall()), key=_key)
+        assert len(got) == len(exp), sf
+        assert all(all(_close(x, y) for x, y in zip(a, b)) for a, b in zip(got, exp)), sf

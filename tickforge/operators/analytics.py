@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from tickforge.functions import timecols as tc
 from tickforge.operators.sequence import segmented_lag, segmented_running_max
-from tickforge.operators.ticks import event_key
+from tickforge.operators.ticks import TICK_RECORDS_SQL, event_key
 
 EVENT_ORDER = ["trade_timestamp", "timestamp", "partition", "offset"]
 
@@ -23,6 +23,51 @@ def _hour_segment():
     return tc.floor_to(F.col("trade_timestamp"), tc.HOUR_MS)
 
 
+# ---------------------------------------------------------------- reference SQL (DuckDB, table `tick_log`)
+
+_EVENT_ORDER_SQL = 'trade_timestamp, log_us, "partition", "offset"'
+_KST_DATE_SQL = "CAST(make_timestamp((trade_timestamp + 32400000) * 1000) AS DATE)"
+
+# Daily OHLCV, tick count and turnover per code and KST trade date.
+DAILY_SYMBOL_SUMMARY_SQL = f"""
+SELECT code, {_KST_DATE_SQL} AS trade_date,
+       first(trade_price ORDER BY {_EVENT_ORDER_SQL}) AS open, max(trade_price) AS high, min(trade_price) AS low,
+       last(trade_price ORDER BY {_EVENT_ORDER_SQL}) AS close, sum(trade_volume) AS volume, count(*) AS ticks,
+       sum(CASE WHEN trade_volume IS NOT NULL THEN trade_price * trade_volume END) AS turnover
+FROM ({TICK_RECORDS_SQL}) r
+WHERE reason IS NULL
+GROUP BY 1, 2
+"""
+
+# Volume-weighted average price per code and minute.
+VWAP_BY_MINUTE_SQL = f"""
+SELECT code, make_timestamp((trade_timestamp // 60000) * 60000 * 1000) AS window_start,
+       sum(trade_price * trade_volume) / sum(trade_volume) AS vwap, sum(trade_volume) AS volume, count(*) AS ticks
+FROM ({TICK_RECORDS_SQL}) r
+WHERE reason IS NULL AND trade_volume IS NOT NULL AND NOT isnan(trade_volume) AND trade_volume > 0
+GROUP BY 1, 2
+"""
+
+# Ticks and distinct trade milliseconds per code and minute.
+TICK_RATE_PER_MINUTE_SQL = f"""
+SELECT code, make_timestamp((trade_timestamp // 60000) * 60000 * 1000) AS window_start,
+       count(*) AS ticks, count(DISTINCT trade_timestamp) AS distinct_trade_ms
+FROM ({TICK_RECORDS_SQL}) r
+WHERE reason IS NULL
+GROUP BY 1, 2
+"""
+
+# 1-hour candles of every record with a trade time (code verbatim, null its own group).
+HOURLY_CANDLES_SQL = f"""
+SELECT code, make_timestamp((trade_timestamp // 3600000) * 3600000 * 1000) AS window_start,
+       make_timestamp(((trade_timestamp // 3600000) * 3600000 + 3600000) * 1000) AS window_end,
+       first(trade_price ORDER BY {_EVENT_ORDER_SQL}) AS open, max(trade_price) AS high, min(trade_price) AS low,
+       last(trade_price ORDER BY {_EVENT_ORDER_SQL}) AS close, sum(trade_volume) AS volume
+FROM ({TICK_RECORDS_SQL}) r
+WHERE trade_timestamp IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
 # ---------------------------------------------------------------- tick aggregates
 
 def daily_symbol_summary(ticks: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickforge.operators.ticks import arrival_key, event_key, normalize
+from tickforge.operators.ticks import TICK_RECORDS_SQL, arrival_key, event_key, normalize
 
 SNAPSHOT_SOURCE = ["code", "trade_price", "trade_timestamp", "acc_trade_volume_24h", "signed_change_rate",
                    "high_price", "low_price", "trade_volume"]
@@ -19,6 +19,23 @@ SNAPSHOT_COLUMNS = ["code", "trade_price", "timestamp", "acc_trade_volume_24h",
 BOARDS = ["volume_24h", "change_rate", "trade_value_24h"]
 
 
+# Reference SQL (DuckDB, table `tick_log`) for the last-arriving valid tick per code, normalized.
+LATEST_SNAPSHOT_SQL = f"""
+SELECT code, s.p AS trade_price, s.ts AS timestamp,
+       coalesce(s.acc, 0.0) + 0.0 AS acc_trade_volume_24h, coalesce(s.rate, 0.0) + 0.0 AS change_rate,
+       coalesce(s.hi, 0.0) + 0.0 AS high_price, coalesce(s.lo, 0.0) + 0.0 AS low_price,
+       coalesce(s.vol, 0.0) + 0.0 AS trade_volume
+FROM (
+  SELECT code,
+         arg_max(struct_pack(p := trade_price, ts := trade_timestamp, acc := acc_trade_volume_24h,
+                             rate := signed_change_rate, hi := high_price, lo := low_price, vol := trade_volume),
+                 struct_pack(a := log_us, b := "partition", c := "offset")) AS s
+  FROM ({TICK_RECORDS_SQL}) r
+  WHERE reason IS NULL
+  GROUP BY code) x
+"""
+
+
 def latest_snapshot(ticks: DataFrame, order: str = "arrival") -> DataFrame:
     """One row per code from its last tick (by arrival, or by trade time then arrival)."""
     key = arrival_key() if order == "arrival" else event_key()

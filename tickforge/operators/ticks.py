@@ -30,6 +30,57 @@ MSG_TS = "msg_timestamp"
 REASONS = ["null_value", "empty_value", "not_json", "not_object", "missing_code", "missing_price", "missing_time"]
 
 
+def _sql_field(name: str, kind: str) -> str:
+    path = f"'$.{name}'"
+    if kind == "string":
+        return f"CASE WHEN is_obj AND json_type(t, {path}) = 'VARCHAR' THEN json_extract_string(t, {path}) END"
+    if kind == "long":
+        return (f"CASE WHEN is_obj AND json_type(t, {path}) IN ('BIGINT', 'UBIGINT') "
+                f"THEN TRY_CAST(json_extract(t, {path}) AS BIGINT) END")
+    return (f"CASE WHEN is_obj AND json_type(t, {path}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+            f"THEN TRY_CAST(json_extract(t, {path}) AS DOUBLE) END")
+
+
+_SQL_KINDS = {"type": "string", "code": "string", "timestamp": "long", "trade_timestamp": "long"}
+
+# Reference SQL (DuckDB, table `tick_log`): one row per landed record (copies once) with its arrival
+# key, the twelve parsed fields (message time as msg_timestamp) and the first failing reason.
+TICK_RECORDS_SQL = """
+WITH rec AS (
+  SELECT "partition", "offset", epoch_us("timestamp") AS log_us, epoch_us("timestamp") // 1000 AS log_ms, value
+  FROM tick_log
+  QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset" ORDER BY "timestamp") = 1),
+txt AS (
+  SELECT *, CASE WHEN value IS NOT NULL AND octet_length(value) > 0 THEN try(decode(value)) END AS t FROM rec),
+obj AS (
+  SELECT *, coalesce(json_valid(t), false) AS is_json,
+         coalesce(json_valid(t) AND json_type(t) = 'OBJECT', false) AS is_obj FROM txt),
+f AS (
+  SELECT "partition", "offset", log_us, log_ms, value, is_json, is_obj,
+""" + ",\n".join(
+    "         " + _sql_field(f, _SQL_KINDS.get(f, "double")) + (" AS msg_timestamp" if f == "timestamp" else f" AS {f}")
+    for f in FULL_FIELDS) + """
+  FROM obj)
+SELECT *,
+  CASE WHEN value IS NULL THEN 'null_value'
+       WHEN octet_length(value) = 0 THEN 'empty_value'
+       WHEN NOT is_json THEN 'not_json'
+       WHEN NOT is_obj THEN 'not_object'
+       WHEN code IS NULL THEN 'missing_code'
+       WHEN trade_price IS NULL THEN 'missing_price'
+       WHEN trade_timestamp IS NULL THEN 'missing_time' END AS reason
+FROM f
+"""
+
+# Reference SQL for the per-day reject counts by reason.
+REJECT_REASONS_SQL = f"""
+SELECT CAST(make_timestamp((log_ms + 32400000) * 1000) AS DATE) AS log_date, reason, count(*) AS records
+FROM ({TICK_RECORDS_SQL}) r
+WHERE reason IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
 def arrival_key(df: DataFrame | None = None) -> Column:
     """Sort key of arrival order: log time, then partition, then offset."""
     return F.struct(F.col("timestamp"), F.col("partition"), F.col("offset"))
