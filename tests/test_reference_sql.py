@@ -83,6 +83,12 @@ def _key(row):
     ("vwap_by_minute", "analytics", "VWAP_BY_MINUTE_SQL"),
     ("tick_rate_per_minute", "analytics", "TICK_RATE_PER_MINUTE_SQL"),
     ("hourly_candles", "analytics", "HOURLY_CANDLES_SQL"),
+    ("candle_backfill", "analytics", "CANDLE_BACKFILL_SQL"),
+    ("daily_candle_archive", "analytics", "DAILY_CANDLE_ARCHIVE_SQL"),
+    ("late_tick_report", "analytics", "LATE_TICK_REPORT_SQL"),
+    ("price_band_violations", "analytics", "PRICE_BAND_VIOLATIONS_SQL"),
+    ("stale_symbols", "analytics", "STALE_SYMBOLS_SQL"),
+    ("intraday_volume_profile", "analytics", "INTRADAY_VOLUME_PROFILE_SQL"),
 ])
 def test_tick_queries_match_sql(spark, data_root, name, module, sql):
     import importlib

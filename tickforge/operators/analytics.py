@@ -68,6 +68,68 @@ WHERE trade_timestamp IS NOT NULL
 GROUP BY 1, 2, 3
 """
 
+_CANDLE_SQL = """
+SELECT code, make_timestamp(m * 1000) AS window_start, make_timestamp((m + 60000) * 1000) AS window_end,
+       first(trade_price ORDER BY {order}) AS open, max(trade_price) AS high, min(trade_price) AS low,
+       last(trade_price ORDER BY {order}) AS close, sum(trade_volume) AS volume,
+       CAST(make_timestamp((m + 32400000) * 1000) AS DATE) AS date
+FROM (SELECT *, (trade_timestamp // 60000) * 60000 AS m FROM ({records}) r WHERE {where}) x
+GROUP BY code, m
+"""
+
+# Every 1-minute candle of the topic, dated by the KST day of its start.
+CANDLE_BACKFILL_SQL = _CANDLE_SQL.format(order=_EVENT_ORDER_SQL, records=TICK_RECORDS_SQL,
+                                         where="trade_timestamp IS NOT NULL")
+
+# The candles of the KST trading day 2025-11-05.
+DAILY_CANDLE_ARCHIVE_SQL = _CANDLE_SQL.format(
+    order=_EVENT_ORDER_SQL, records=TICK_RECORDS_SQL,
+    where="trade_timestamp >= 1762268400000 AND trade_timestamp < 1762354800000")
+
+# Ticks per KST trade day that reached the log after the day ended.
+LATE_TICK_REPORT_SQL = f"""
+SELECT trade_date, count(*) AS ticks, count(*) FILTER (WHERE late >= 0) AS late_ticks,
+       max(late) FILTER (WHERE late >= 0) AS max_late_ms,
+       count(*) FILTER (WHERE stream_type = 'SNAPSHOT') AS snapshot_ticks
+FROM (SELECT {_KST_DATE_SQL} AS trade_date, stream_type,
+             log_ms - (((trade_timestamp + 32400000) // 86400000 + 1) * 86400000 - 32400000) AS late
+      FROM ({TICK_RECORDS_SQL}) r WHERE trade_timestamp IS NOT NULL) x
+GROUP BY 1
+"""
+
+# Valid ticks priced outside the high/low band of their own message.
+PRICE_BAND_VIOLATIONS_SQL = f"""
+SELECT "partition", "offset", code, trade_price, low_price, high_price,
+       CASE WHEN trade_price > high_price THEN 'above_high' WHEN trade_price < low_price THEN 'below_low'
+            ELSE 'inverted_band' END AS issue
+FROM ({TICK_RECORDS_SQL}) r
+WHERE reason IS NULL AND high_price IS NOT NULL AND low_price IS NOT NULL
+  AND (trade_price > high_price OR trade_price < low_price OR low_price > high_price)
+"""
+
+# Symbols whose last trade is more than an hour behind the market's.
+STALE_SYMBOLS_SQL = f"""
+WITH per AS (SELECT code, max(trade_timestamp) AS last_trade_ms FROM ({TICK_RECORDS_SQL}) r
+             WHERE reason IS NULL GROUP BY code)
+SELECT code, last_trade_ms, CAST((SELECT max(last_trade_ms) FROM per) - last_trade_ms AS DOUBLE) / 60000 AS minutes_behind
+FROM per
+WHERE (SELECT max(last_trade_ms) FROM per) - last_trade_ms > 3600000
+"""
+
+# Each symbol's traded volume by KST hour of day, with its share of the symbol's total.
+INTRADAY_VOLUME_PROFILE_SQL = f"""
+WITH per AS (
+  SELECT code, CAST(((trade_timestamp + 32400000) % 86400000) // 3600000 AS INTEGER) AS hour_of_day,
+         sum(trade_volume) AS volume
+  FROM ({TICK_RECORDS_SQL}) r
+  WHERE reason IS NULL AND trade_volume IS NOT NULL AND NOT isnan(trade_volume)
+  GROUP BY 1, 2)
+SELECT code, hour_of_day, volume,
+       CASE WHEN sum(volume) OVER (PARTITION BY code) = 0 THEN NULL
+            ELSE volume / sum(volume) OVER (PARTITION BY code) END AS share
+FROM per
+"""
+
 # ---------------------------------------------------------------- tick aggregates
 
 def daily_symbol_summary(ticks: DataFrame) -> DataFrame:
