@@ -89,6 +89,18 @@ def _key(row):
     ("price_band_violations", "analytics", "PRICE_BAND_VIOLATIONS_SQL"),
     ("stale_symbols", "analytics", "STALE_SYMBOLS_SQL"),
     ("intraday_volume_profile", "analytics", "INTRADAY_VOLUME_PROFILE_SQL"),
+    ("snapshot_by_event_time", "snapshot", "SNAPSHOT_BY_EVENT_TIME_SQL"),
+    ("snapshot_as_of", "snapshot", "SNAPSHOT_AS_OF_SQL"),
+    ("leaderboards", "snapshot", "LEADERBOARDS_SQL"),
+    ("top_movers", "snapshot", "TOP_MOVERS_SQL"),
+    ("compare_volumes", "snapshot", "COMPARE_VOLUMES_SQL"),
+    ("turnover_share", "snapshot", "TURNOVER_SHARE_SQL"),
+    ("series_backfill", "series", "SERIES_BACKFILL_SQL"),
+    ("series_catalog", "series", "SERIES_CATALOG_SQL"),
+    ("clean_ticks", "analytics", "CLEAN_TICKS_SQL"),
+    ("daily_turnover_ranking", "analytics", "DAILY_TURNOVER_RANKING_SQL"),
+    ("price_jumps", "analytics", "PRICE_JUMPS_SQL"),
+    ("broker_lag_percentiles", "analytics", "BROKER_LAG_PERCENTILES_SQL"),
 ])
 def test_tick_queries_match_sql(spark, data_root, name, module, sql):
     import importlib

@@ -130,6 +130,44 @@ SELECT code, hour_of_day, volume,
 FROM per
 """
 
+# The typed table of valid ticks.
+CLEAN_TICKS_SQL = f"""
+SELECT "partition", "offset", make_timestamp(log_us) AS log_time, type, code, trade_price, acc_trade_volume_24h,
+       change_rate, signed_change_rate, acc_trade_price_24h, high_price, low_price, msg_timestamp AS timestamp,
+       trade_timestamp, trade_volume, {_KST_DATE_SQL} AS trade_date
+FROM ({TICK_RECORDS_SQL}) r
+WHERE reason IS NULL
+"""
+
+# Top 10 codes per KST day by turnover.
+DAILY_TURNOVER_RANKING_SQL = f"""
+SELECT trade_date, rank, code, turnover FROM (
+  SELECT trade_date, code, turnover,
+         row_number() OVER (PARTITION BY trade_date ORDER BY turnover DESC NULLS LAST, code) AS rank
+  FROM ({DAILY_SYMBOL_SUMMARY_SQL}) s) x
+WHERE rank <= 10
+"""
+
+# Consecutive ticks of a code whose price moves by more than 5 percent.
+PRICE_JUMPS_SQL = f"""
+SELECT "partition", "offset", code, trade_timestamp, previous_price, trade_price,
+       trade_price / previous_price - 1 AS change
+FROM (SELECT *, lag(trade_price) OVER (PARTITION BY code ORDER BY {_EVENT_ORDER_SQL}) AS previous_price
+      FROM ({TICK_RECORDS_SQL}) r WHERE reason IS NULL AND trade_price > 0) x
+WHERE previous_price IS NOT NULL AND abs(trade_price / previous_price - 1) > 0.05
+"""
+
+# Exact trade-to-log delay distribution per log partition.
+BROKER_LAG_PERCENTILES_SQL = f"""
+SELECT "partition", count(*) AS records, min(lag_ms) AS min_lag_ms,
+       list_sort(list(lag_ms))[CAST(ceil(0.5 * count(*)) AS BIGINT)] AS p50_lag_ms,
+       list_sort(list(lag_ms))[CAST(ceil(0.99 * count(*)) AS BIGINT)] AS p99_lag_ms,
+       max(lag_ms) AS max_lag_ms
+FROM (SELECT "partition", log_ms - trade_timestamp AS lag_ms FROM ({TICK_RECORDS_SQL}) r
+      WHERE trade_timestamp IS NOT NULL) x
+GROUP BY 1
+"""
+
 # ---------------------------------------------------------------- tick aggregates
 
 def daily_symbol_summary(ticks: DataFrame) -> DataFrame:

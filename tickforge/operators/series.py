@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickforge.functions import timecols as tc
-from tickforge.operators.ticks import arrival_key, normalize
+from tickforge.operators.ticks import TICK_RECORDS_SQL, arrival_key, normalize
 
 METRICS = {
     "price": "trade_price",
@@ -17,6 +17,31 @@ METRICS = {
 SERIES_FIELDS = ["code", "trade_price", "signed_change_rate", "trade_volume", "acc_trade_volume_24h", "trade_timestamp"]
 
 
+# Reference SQL (DuckDB, table `tick_log`): the series, last-arriving value per code, metric and ms.
+SERIES_BACKFILL_SQL = f"""
+WITH last AS (
+  SELECT code, trade_timestamp AS ts_ms,
+         arg_max(struct_pack(p := trade_price, r := coalesce(signed_change_rate, 0.0) + 0.0,
+                             v := coalesce(trade_volume, 0.0) + 0.0, a := coalesce(acc_trade_volume_24h, 0.0) + 0.0),
+                 struct_pack(x := log_us, y := "partition", z := "offset")) AS t
+  FROM ({TICK_RECORDS_SQL}) r
+  WHERE reason IS NULL
+  GROUP BY 1, 2)
+SELECT code, 'price' AS metric, ts_ms, t.p AS value FROM last
+UNION ALL SELECT code, 'change_rate', ts_ms, t.r FROM last
+UNION ALL SELECT code, 'trade_volume', ts_ms, t.v FROM last
+UNION ALL SELECT code, 'acc_trade_volume_24h', ts_ms, t.a FROM last
+"""
+
+# Reference SQL: every series key with its points and time range.
+SERIES_CATALOG_SQL = f"""
+SELECT code, metric, 'ts:' || code || ':' || metric AS series_key, count(*) AS points,
+       min(ts_ms) AS first_ts_ms, max(ts_ms) AS last_ts_ms
+FROM ({SERIES_BACKFILL_SQL}) s
+GROUP BY 1, 2
+"""
+
+
 def to_metric_series(ticks: DataFrame) -> DataFrame:
     """Normalized valid ticks -> long points (code, metric, ts_ms, value, arrival key)."""
     n = normalize(ticks)

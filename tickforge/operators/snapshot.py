@@ -19,6 +19,62 @@ SNAPSHOT_COLUMNS = ["code", "trade_price", "timestamp", "acc_trade_volume_24h",
 BOARDS = ["volume_24h", "change_rate", "trade_value_24h"]
 
 
+_SNAPSHOT_SQL = """
+SELECT code, s.p AS trade_price, s.ts AS timestamp,
+       coalesce(s.acc, 0.0) + 0.0 AS acc_trade_volume_24h, coalesce(s.rate, 0.0) + 0.0 AS change_rate,
+       coalesce(s.hi, 0.0) + 0.0 AS high_price, coalesce(s.lo, 0.0) + 0.0 AS low_price,
+       coalesce(s.vol, 0.0) + 0.0 AS trade_volume
+FROM (
+  SELECT code,
+         arg_max(struct_pack(p := trade_price, ts := trade_timestamp, acc := acc_trade_volume_24h,
+                             rate := signed_change_rate, hi := high_price, lo := low_price, vol := trade_volume),
+                 {order}) AS s
+  FROM ({records}) r
+  WHERE reason IS NULL {where}
+  GROUP BY code) x
+"""
+_ARRIVAL_SQL = 'struct_pack(a := log_us, b := "partition", c := "offset")'
+
+# Reference SQL (DuckDB, table `tick_log`): the valid tick with the greatest trade time per code.
+SNAPSHOT_BY_EVENT_TIME_SQL = _SNAPSHOT_SQL.format(
+    order='struct_pack(t := trade_timestamp, a := log_us, b := "partition", c := "offset")',
+    records=TICK_RECORDS_SQL, where="")
+
+# Reference SQL: the snapshot from records logged before 2025-11-10 00:00 KST.
+SNAPSHOT_AS_OF_SQL = _SNAPSHOT_SQL.format(order=_ARRIVAL_SQL, records=TICK_RECORDS_SQL,
+                                          where="AND log_us < 1762700400000000")
+
+# Reference SQL: the three boards over the whole snapshot.
+LEADERBOARDS_SQL = """
+WITH s AS ({snapshot}),
+b AS (SELECT 'volume_24h' AS board, code, acc_trade_volume_24h AS score FROM s
+      UNION ALL SELECT 'change_rate', code, change_rate FROM s
+      UNION ALL SELECT 'trade_value_24h', code, acc_trade_volume_24h * trade_price FROM s)
+SELECT board, code, score, row_number() OVER (PARTITION BY board ORDER BY score DESC NULLS LAST, code) AS rank
+FROM b
+"""
+
+# Reference SQL: the top three of each board.
+TOP_MOVERS_SQL = """
+SELECT board, rank, code, score FROM ({boards}) x WHERE rank <= 3
+"""
+
+# Reference SQL: 24-hour volume of the KRW markets side by side.
+COMPARE_VOLUMES_SQL = """
+SELECT code, acc_trade_volume_24h,
+       row_number() OVER (ORDER BY acc_trade_volume_24h DESC NULLS LAST, code) AS position
+FROM ({snapshot}) s WHERE starts_with(code, 'KRW-')
+"""
+
+# Reference SQL: each KRW market's share of the total 24-hour trade value.
+TURNOVER_SHARE_SQL = """
+WITH s AS (SELECT code, acc_trade_volume_24h * trade_price AS trade_value FROM ({snapshot}) x
+           WHERE starts_with(code, 'KRW-'))
+SELECT code, trade_value,
+       CASE WHEN sum(trade_value) OVER () = 0 THEN NULL ELSE trade_value / sum(trade_value) OVER () END AS share
+FROM s
+"""
+
 # Reference SQL (DuckDB, table `tick_log`) for the last-arriving valid tick per code, normalized.
 LATEST_SNAPSHOT_SQL = f"""
 SELECT code, s.p AS trade_price, s.ts AS timestamp,
@@ -98,3 +154,9 @@ def turnover_share(snapshot: DataFrame, prefix: str = "KRW-") -> DataFrame:
     total = F.sum("trade_value").over(Window.partitionBy())
     return s.select("code", "trade_value",
                     F.when(total == 0, F.lit(None)).otherwise(F.col("trade_value") / total).alias("share"))
+
+
+LEADERBOARDS_SQL = LEADERBOARDS_SQL.format(snapshot=LATEST_SNAPSHOT_SQL)
+TOP_MOVERS_SQL = TOP_MOVERS_SQL.format(boards=LEADERBOARDS_SQL)
+COMPARE_VOLUMES_SQL = COMPARE_VOLUMES_SQL.format(snapshot=LATEST_SNAPSHOT_SQL)
+TURNOVER_SHARE_SQL = TURNOVER_SHARE_SQL.format(snapshot=LATEST_SNAPSHOT_SQL)
