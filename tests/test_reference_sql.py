@@ -101,6 +101,18 @@ def _key(row):
     ("daily_turnover_ranking", "analytics", "DAILY_TURNOVER_RANKING_SQL"),
     ("price_jumps", "analytics", "PRICE_JUMPS_SQL"),
     ("broker_lag_percentiles", "analytics", "BROKER_LAG_PERCENTILES_SQL"),
+    ("max_drawdown", "analytics", "MAX_DRAWDOWN_SQL"),
+    ("empty_minute_gaps", "analytics", "EMPTY_MINUTE_GAPS_SQL"),
+    ("market_breadth", "analytics", "MARKET_BREADTH_SQL"),
+    ("heavy_hitter_symbols", "analytics", "HEAVY_HITTER_SYMBOLS_SQL"),
+    ("moving_averages", "analytics", "MOVING_AVERAGES_SQL"),
+    ("realized_volatility", "analytics", "REALIZED_VOLATILITY_SQL"),
+    ("volume_spikes", "analytics", "VOLUME_SPIKES_SQL"),
+    ("implied_cross_rates", "analytics", "IMPLIED_CROSS_RATES_SQL"),
+    ("candle_archive_read", "analytics", "CANDLE_ARCHIVE_READ_SQL"),
+    ("series_range", "series", "SERIES_RANGE_SQL"),
+    ("live_candles", "series", "LIVE_CANDLES_SQL"),
+    ("unlisted_symbol_ticks", "quality", "UNLISTED_SYMBOL_TICKS_SQL"),
 ])
 def test_tick_queries_match_sql(spark, data_root, name, module, sql):
     import importlib
@@ -111,6 +123,8 @@ def test_tick_queries_match_sql(spark, data_root, name, module, sql):
         d = os.path.join(data_root, sf)
         con = duckdb.connect()
         con.execute(f"CREATE VIEW tick_log AS SELECT * FROM read_parquet('{os.path.join(d, 'tick_log.parquet')}')")
+        con.execute("CREATE VIEW market_lists AS SELECT * FROM "
+                    f"read_parquet('{os.path.join(d, 'market_lists.parquet')}')")
         got = sorted((tuple(r) for r in fn(spark, d).collect()), key=_key)
         exp = sorted((tuple(r) for r in con.execute(text).fetchall()), key=_key)
         assert len(got) == len(exp), sf

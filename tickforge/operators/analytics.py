@@ -168,6 +168,91 @@ FROM (SELECT "partition", log_ms - trade_timestamp AS lag_ms FROM ({TICK_RECORDS
 GROUP BY 1
 """
 
+# Largest peak-to-trough fall per code and KST day.
+MAX_DRAWDOWN_SQL = f"""
+WITH t AS (
+  SELECT code, {_KST_DATE_SQL} AS trade_date, trade_price, trade_timestamp, log_us, "partition", "offset",
+         max(trade_price) OVER (PARTITION BY code, {_KST_DATE_SQL} ORDER BY {_EVENT_ORDER_SQL}
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak
+  FROM ({TICK_RECORDS_SQL}) r WHERE reason IS NULL AND trade_price > 0)
+SELECT code, trade_date, b.d AS max_drawdown, b.pk AS peak_price, b.tp AS trough_price
+FROM (SELECT code, trade_date,
+             arg_min(struct_pack(d := 1 - trade_price / peak, pk := peak, tp := trade_price),
+                     struct_pack(n := -(1 - trade_price / peak), t := trade_timestamp, a := log_us,
+                                 b := "partition", c := "offset")) AS b
+      FROM t GROUP BY 1, 2) x
+"""
+
+# Runs of tick-free minutes between a code's first and last tick.
+EMPTY_MINUTE_GAPS_SQL = f"""
+WITH m AS (SELECT DISTINCT code, (trade_timestamp // 60000) * 60000 AS m FROM ({TICK_RECORDS_SQL}) r
+           WHERE reason IS NULL),
+l AS (SELECT code, m, lag(m) OVER (PARTITION BY code ORDER BY m) AS prev FROM m)
+SELECT code, make_timestamp((prev + 60000) * 1000) AS gap_start, make_timestamp(m * 1000) AS gap_end,
+       CAST((m - prev) // 60000 - 1 AS BIGINT) AS minutes
+FROM l WHERE m - prev > 60000
+"""
+
+# Rising, falling, flat and unknown codes per minute from each code's last tick in it.
+MARKET_BREADTH_SQL = f"""
+WITH last AS (
+  SELECT (trade_timestamp // 60000) * 60000 AS m, code,
+         last(signed_change_rate ORDER BY {_EVENT_ORDER_SQL}) AS r
+  FROM ({TICK_RECORDS_SQL}) x WHERE reason IS NULL GROUP BY 1, 2)
+SELECT make_timestamp(m * 1000) AS window_start,
+       count(*) FILTER (WHERE r > 0 AND NOT isnan(r)) AS rising,
+       count(*) FILTER (WHERE r < 0) AS falling,
+       count(*) FILTER (WHERE r = 0) AS flat,
+       count(*) FILTER (WHERE r IS NULL OR isnan(r)) AS unknown
+FROM last GROUP BY m
+"""
+
+# Codes carrying at least 1 percent of valid ticks (exact counts).
+HEAVY_HITTER_SYMBOLS_SQL = f"""
+WITH c AS (SELECT code, count(*) AS est_ticks FROM ({TICK_RECORDS_SQL}) r WHERE reason IS NULL GROUP BY code)
+SELECT code, est_ticks FROM c WHERE est_ticks >= 0.01 * (SELECT sum(est_ticks) FROM c)
+"""
+
+_CANDLES_WITH_CLOSE = "(SELECT * FROM ({candles}) c WHERE close IS NOT NULL)"
+
+# Simple moving averages of 1-minute closes over 5 and 20 candles.
+MOVING_AVERAGES_SQL = """
+SELECT code, window_start, close,
+       CASE WHEN count(*) OVER w5 = 5 THEN avg(close) OVER w5 END AS sma_5,
+       CASE WHEN count(*) OVER w20 = 20 THEN avg(close) OVER w20 END AS sma_20
+FROM {src} c
+WINDOW w5 AS (PARTITION BY code ORDER BY window_start ROWS BETWEEN 4 PRECEDING AND CURRENT ROW),
+       w20 AS (PARTITION BY code ORDER BY window_start ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+"""
+
+# Daily realized volatility from consecutive 1-minute closes within each KST day.
+REALIZED_VOLATILITY_SQL = """
+WITH r AS (SELECT code, date, ln(close / lag(close) OVER (PARTITION BY code, date ORDER BY window_start)) AS r
+           FROM {src} c WHERE close > 0)
+SELECT code, date, count(r) AS returns, sqrt(sum(r * r)) AS realized_vol
+FROM r WHERE r IS NOT NULL GROUP BY 1, 2
+"""
+
+# Minutes whose volume is more than 5 times the trailing hourly average.
+VOLUME_SPIKES_SQL = """
+WITH c AS (SELECT code, window_start, volume, epoch_us(window_start) // 1000 AS ms FROM ({candles}) x
+           WHERE volume IS NOT NULL AND NOT isnan(volume)),
+b AS (SELECT *, sum(volume) OVER (PARTITION BY code ORDER BY ms RANGE BETWEEN 3600000 PRECEDING AND 1 PRECEDING)
+                / 60.0 AS baseline FROM c)
+SELECT code, window_start, volume, baseline, volume / baseline AS ratio
+FROM b WHERE baseline > 0 AND volume > 5 * baseline
+"""
+
+# KRW price against the price implied through the BTC market, per base asset and minute.
+IMPLIED_CROSS_RATES_SQL = """
+WITH c AS {src},
+k AS (SELECT substr(code, 5) AS base, window_start, close AS krw_close FROM c WHERE starts_with(code, 'KRW-')),
+b AS (SELECT substr(code, 5) AS base, window_start, close AS btc FROM c WHERE starts_with(code, 'BTC-')),
+kb AS (SELECT window_start, close AS kb FROM c WHERE code = 'KRW-BTC')
+SELECT k.base, k.window_start, krw_close, btc * kb AS implied_krw, krw_close / (btc * kb) - 1 AS premium
+FROM k JOIN b USING (base, window_start) JOIN kb USING (window_start)
+"""
+
 # ---------------------------------------------------------------- tick aggregates
 
 def daily_symbol_summary(ticks: DataFrame) -> DataFrame:
@@ -452,3 +537,15 @@ def implied_cross_rates(candles: DataFrame) -> DataFrame:
     implied = F.col("_btc") * F.col("_kb")
     return j.select("base", "window_start", "krw_close", implied.alias("implied_krw"),
                     (F.col("krw_close") / implied - 1).alias("premium"))
+
+
+_CANDLE_SRC = _CANDLES_WITH_CLOSE.format(candles=CANDLE_BACKFILL_SQL)
+MOVING_AVERAGES_SQL = MOVING_AVERAGES_SQL.format(src=_CANDLE_SRC)
+REALIZED_VOLATILITY_SQL = REALIZED_VOLATILITY_SQL.format(src=_CANDLE_SRC)
+VOLUME_SPIKES_SQL = VOLUME_SPIKES_SQL.format(candles=CANDLE_BACKFILL_SQL)
+IMPLIED_CROSS_RATES_SQL = IMPLIED_CROSS_RATES_SQL.format(src=_CANDLE_SRC)
+# One symbol's archived candles for a range of KST dates.
+CANDLE_ARCHIVE_READ_SQL = f"""
+SELECT * FROM ({CANDLE_BACKFILL_SQL}) c
+WHERE code = 'KRW-BTC' AND date BETWEEN DATE '2025-11-05' AND DATE '2025-11-07'
+"""

@@ -223,9 +223,26 @@ def replay_offset_range(log: DataFrame, stop_ms: int) -> DataFrame:
         F.count(F.when(is_valid(), 1)).alias("valid_ticks"))
 
 
+def _unlisted_sql() -> str:
+    from tickforge.operators.markets import MARKET_ITEMS_SQL
+    from tickforge.operators.ticks import TICK_RECORDS_SQL
+    return f"""
+WITH listed AS (SELECT DISTINCT json_extract_string(item, '$.market') AS market FROM ({MARKET_ITEMS_SQL}) i
+                WHERE json_type(item, '$.market') = 'VARCHAR')
+SELECT code, count(*) AS ticks, min(trade_timestamp) AS first_trade_ms, max(trade_timestamp) AS last_trade_ms
+FROM ({TICK_RECORDS_SQL}) r
+WHERE reason IS NULL AND code NOT IN (SELECT market FROM listed)
+GROUP BY code
+"""
+
+
 def unlisted_symbol_ticks(ticks: DataFrame, listed: DataFrame) -> DataFrame:
     """Codes never listed. Ticks are reduced per code before the anti join, so both
     join sides are bounded by the number of symbols."""
     per = ticks.groupBy("code").agg(F.count(F.lit(1)).alias("ticks"), F.min("trade_timestamp").alias("first_trade_ms"),
                                     F.max("trade_timestamp").alias("last_trade_ms"))
     return per.join(listed.select(F.col("market").alias("code")).distinct(), "code", "left_anti")
+
+
+# Reference SQL (DuckDB, tables `tick_log` and `market_lists`) for ticks of never-listed codes.
+UNLISTED_SYMBOL_TICKS_SQL = _unlisted_sql()

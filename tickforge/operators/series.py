@@ -42,6 +42,29 @@ GROUP BY 1, 2
 """
 
 
+# Reference SQL: KRW-BTC and KRW-USDT price and volume points on 2025-11-05 KST.
+SERIES_RANGE_SQL = f"""
+SELECT * FROM ({SERIES_BACKFILL_SQL}) s
+WHERE code IN ('KRW-BTC', 'KRW-USDT') AND metric IN ('price', 'trade_volume')
+  AND ts_ms >= 1762268400000 AND ts_ms < 1762354800000
+ORDER BY code, metric, ts_ms
+"""
+
+# Reference SQL: KRW-BTC candles from the deduplicated series.
+LIVE_CANDLES_SQL = f"""
+SELECT make_timestamp(m * 1000) AS window_start,
+       arg_min(value, ts_ms) FILTER (WHERE metric = 'price') AS open,
+       max(value) FILTER (WHERE metric = 'price') AS high,
+       min(value) FILTER (WHERE metric = 'price') AS low,
+       arg_max(value, ts_ms) FILTER (WHERE metric = 'price') AS close,
+       sum(value) FILTER (WHERE metric = 'trade_volume') AS volume
+FROM (SELECT *, (ts_ms // 60000) * 60000 AS m FROM ({SERIES_BACKFILL_SQL}) s
+      WHERE code = 'KRW-BTC' AND metric IN ('price', 'trade_volume')) x
+GROUP BY m
+HAVING count(*) FILTER (WHERE metric = 'price') > 0
+"""
+
+
 def to_metric_series(ticks: DataFrame) -> DataFrame:
     """Normalized valid ticks -> long points (code, metric, ts_ms, value, arrival key)."""
     n = normalize(ticks)
