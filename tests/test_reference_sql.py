@@ -115,10 +115,29 @@ def _key(row):
     ("unlisted_symbol_ticks", "quality", "UNLISTED_SYMBOL_TICKS_SQL"),
 ])
 def test_tick_queries_match_sql(spark, data_root, name, module, sql):
+    _compare_with_sql(spark, data_root, name, module, sql)
+
+
+@pytest.mark.parametrize("name,module,sql", [
+    ("live_market_stream", "operators.snapshot", "LATEST_SNAPSHOT_SQL"),
+    ("stream_candle_updates", "streaming.ticks", "STREAM_CANDLE_UPDATES_SQL"),
+    ("stream_tick_counts", "streaming.ticks", "STREAM_TICK_COUNTS_SQL"),
+    ("stream_price_alerts", "streaming.ticks", "STREAM_PRICE_ALERTS_SQL"),
+    ("stream_sliding_volume", "streaming.ticks", "STREAM_SLIDING_VOLUME_SQL"),
+    ("stream_dedup_ticks", "streaming.ticks", "STREAM_DEDUP_TICKS_SQL"),
+    ("stream_activity_sessions", "streaming.ticks", "STREAM_ACTIVITY_SESSIONS_SQL"),
+    ("tick_preview_console", "streaming.ticks", "TICK_PREVIEW_SQL"),
+])
+def test_stream_queries_match_sql(spark, data_root, name, module, sql):
+    _compare_with_sql(spark, data_root, name, module, sql)
+def _compare_with_sql(spark, data_root, name, module, sql):
     import importlib
     from tickforge.plans import archive, live, reports
-    fn = getattr(reports, name, None) or getattr(live, name, None) or getattr(archive, name)
-    text = getattr(importlib.import_module(f"tickforge.operators.{module}"), sql)
+    from tickforge.streaming import queries as streams
+    fn = (getattr(reports, name, None) or getattr(live, name, None) or getattr(archive, name, None)
+          or getattr(streams, name))
+    mod = module if "." in module else f"operators.{module}"
+    text = getattr(importlib.import_module(f"tickforge.{mod}"), sql)
     for sf in ("sf0.01", "odd"):
         d = os.path.join(data_root, sf)
         con = duckdb.connect()

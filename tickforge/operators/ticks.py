@@ -59,7 +59,8 @@ f AS (
   SELECT "partition", "offset", log_us, log_ms, value, is_json, is_obj,
 """ + ",\n".join(
     "         " + _sql_field(f, _SQL_KINDS.get(f, "double")) + (" AS msg_timestamp" if f == "timestamp" else f" AS {f}")
-    for f in FULL_FIELDS) + ",\n         " + _sql_field("stream_type", "string") + """ AS stream_type
+    for f in FULL_FIELDS) + ",\n         " + _sql_field("stream_type", "string") + " AS stream_type,\n         " + _sql_field(
+    "acc_trade_volume", "double") + """ AS acc_trade_volume
   FROM obj)
 SELECT *,
   CASE WHEN value IS NULL THEN 'null_value'

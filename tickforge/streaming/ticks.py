@@ -12,10 +12,66 @@ from pyspark.sql import functions as F
 
 from tickforge.functions import timecols as tc
 from tickforge.functions.schemas import PREVIEW_FIELDS, TRADE_FIELDS
-from tickforge.operators.ticks import MSG_TS, arrival_key, event_key, is_valid, parse_records
+from tickforge.operators.ticks import MSG_TS, TICK_RECORDS_SQL, arrival_key, event_key, is_valid, parse_records
 
 CANDLE_KEYS = ["code", "_ws"]
 
+_REC = TICK_RECORDS_SQL
+_EVENT = 'trade_timestamp, log_us, "partition", "offset"'
+
+# Reference SQL (DuckDB, table `tick_log`) for the final result of each stream over the whole topic.
+STREAM_CANDLE_UPDATES_SQL = f"""
+SELECT code, make_timestamp(m * 1000) AS window_start, make_timestamp((m + 60000) * 1000) AS window_end,
+       first(trade_price ORDER BY {_EVENT}) AS open, max(trade_price) AS high, min(trade_price) AS low,
+       last(trade_price ORDER BY {_EVENT}) AS close, sum(trade_volume) AS volume
+FROM (SELECT *, (trade_timestamp // 60000) * 60000 AS m FROM ({_REC}) r WHERE trade_timestamp IS NOT NULL) x
+GROUP BY code, m
+"""
+
+STREAM_TICK_COUNTS_SQL = f"""
+SELECT code, count(*) AS ticks, make_timestamp(max(log_us)) AS last_arrival, max(trade_timestamp) AS last_trade_ms
+FROM ({_REC}) r WHERE reason IS NULL GROUP BY code
+"""
+
+STREAM_PRICE_ALERTS_SQL = f"""
+SELECT code, make_timestamp(m * 1000) AS window_start, low, high, (high - low) / low AS range_pct
+FROM (SELECT code, (trade_timestamp // 60000) * 60000 AS m, min(trade_price) AS low, max(trade_price) AS high
+      FROM ({_REC}) r WHERE reason IS NULL AND trade_price > 0 GROUP BY 1, 2) x
+WHERE (high - low) / low > 0.03
+"""
+
+STREAM_SLIDING_VOLUME_SQL = f"""
+SELECT code, make_timestamp(s * 1000) AS window_start, make_timestamp((s + 300000) * 1000) AS window_end,
+       sum(trade_volume) AS volume, count(*) AS ticks
+FROM (SELECT code, trade_volume, (trade_timestamp // 60000) * 60000 - k * 60000 AS s
+      FROM ({_REC}) r, range(0, 5) t(k) WHERE reason IS NULL) x
+GROUP BY 1, 2, 3
+"""
+
+STREAM_DEDUP_TICKS_SQL = f"""
+SELECT f.p AS "partition", f.o AS "offset", f.c AS code, f.t AS trade_timestamp
+FROM (SELECT arg_min(struct_pack(p := "partition", o := "offset", c := code, t := trade_timestamp),
+                     struct_pack(a := log_us, b := "partition", c := "offset")) AS f
+      FROM ({_REC}) r WHERE value IS NOT NULL AND octet_length(value) > 0 GROUP BY value) x
+"""
+
+STREAM_ACTIVITY_SESSIONS_SQL = f"""
+WITH t AS (SELECT code, trade_timestamp, trade_volume,
+                  CASE WHEN trade_timestamp - lag(trade_timestamp) OVER w < 300000 THEN 0 ELSE 1 END AS brk
+           FROM ({_REC}) r WHERE reason IS NULL
+           WINDOW w AS (PARTITION BY code ORDER BY trade_timestamp)),
+s AS (SELECT *, sum(brk) OVER (PARTITION BY code ORDER BY trade_timestamp
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM t)
+SELECT code, make_timestamp(min(trade_timestamp) * 1000) AS session_start,
+       make_timestamp((max(trade_timestamp) + 300000) * 1000) AS session_end, count(*) AS ticks,
+       sum(trade_volume) AS volume
+FROM s GROUP BY code, sid
+"""
+
+TICK_PREVIEW_SQL = f"""
+SELECT type, code, trade_price, acc_trade_volume, msg_timestamp AS timestamp FROM ({_REC}) r
+"""
+
 
 def stream_records(raw: DataFrame, fields: list[str], dedupe: bool = True) -> DataFrame:
     """Parsed records; landing copies are dropped with keyed state when `dedupe`."""
