@@ -7,12 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.llm import bpe, line_dedup, mixing, simhash, token_counts, token_files
+from tickforge.llm import bpe, line_dedup, mixing, quality, simhash, sketches, token_counts, token_files, url_filter, vector_links
 from tickforge.sources.workdir import fresh_dir
 
 CONTEXT_TOKENS = 2048
 END_OF_DOCUMENT = 1
 MIXTURE_BLOCK_BYTES = 1 << 14
+SITE_RULES = (
+    ("com/", "allow"),
+    ("example.com/en/", "block"),
+    ("www.example.com/en/", "allow"),
+    ("net/es/", "block"),
+    ("net/fr/", "block"),
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,3 +62,28 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash and the smallest doc_id of its near-duplicates."""
     return simhash.near_duplicates(table(spark, data_dir, "documents"), words=3, max_bits=3)
+
+
+def document_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's containment fingerprint, compared with an edited copy's and the next document's."""
+    return sketches.compare_with_edited(table(spark, data_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's number of near-duplicates by cosine and the smallest vec_id that links lead to."""
+    return vector_links.linked_vectors(table(spark, data_dir, "embeddings"), cosine=0.95)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score by a model fitted on the labelled ones that are not held out."""
+    docs = table(spark, data_dir, "documents")
+    model = quality.fit_quality(docs, table(spark, data_dir, "labels"))
+    scored = docs.select("doc_id", quality.held_out(F.col("doc_id")).alias("held_out"),
+                         quality.quality_score(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= quality.GOOD).cast("int"))
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's url is allowed, by the site rules or else by the words in it."""
+    return url_filter.judge(table(spark, data_dir, "pages").select("page_id", "url"),
+                            table(spark, data_dir, "documents").select("text"), SITE_RULES)

@@ -136,3 +136,15 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataF
     smallest = groups.groupBy("component").agg(F.min("least").alias("component_id"))
     found = groups.join(smallest, "component").select("bits", "component_id")
     return prints.join(found, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def first_of_each_group(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataFrame:
+    """`docs` with one row for each group of near-duplicates: the one of the smallest doc_id.
+
+    Repeated rows leave one. Rows without a doc_id stay only where their whole group has none, one for each text.
+    """
+    groups = near_duplicates(docs, words, max_bits)
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_key"))
+    first = rows.join(kept, F.col("id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["id", "text_key"])
+    return first.select("row.*")
