@@ -13,15 +13,17 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickforge.llm.pretokens import Remembered, load_tokenizer, stretches
+from tickforge.llm.pretokens import TEXTS_AT_ONCE, Encodings, Remembered, gathered, load_tokenizer
 
 WORD_END = "\n"  # stands for the vocabulary's word-end suffix; no token holds a line feed
 KNOWN_PAIRS = 2_000_000
@@ -53,13 +55,14 @@ class WordBpe:
         self.automaton.make_automaton()
         self.compatible = Remembered(self._stay_apart, KNOWN_PAIRS)
         self.words = Remembered(self.encode_word, KNOWN_WORDS)
-        self.known = Remembered(self._encode_stretch)
+        self.known = Encodings(self._encode_stretch)
         names = {**spec["model"]["vocab"], **self.special}
         pieces = [b""] * (max(names.values()) + 1)
         for text, i in names.items():
             pieces[i] = text.encode() + b" "
         self.pieces = np.frombuffer(b"".join(pieces), np.uint8)
-        self.offsets = np.concatenate([[0], np.cumsum([len(p) for p in pieces])])
+        self.sizes = np.array([len(p) for p in pieces])
+        self.offsets = np.cumsum(self.sizes) - self.sizes
 
     def _merged(self, text: str) -> list[str]:
         """BPE by its definition; used for single tokens and pairs only."""
@@ -105,28 +108,17 @@ class WordBpe:
                 normal = self.tokenizer.normalizer.normalize_str(part)
                 for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal):
                     ids += self.words[word]
-        return np.array(ids, "<u4").tobytes()
+        return array("I", ids).tobytes()
 
-    def encode(self, text: str | None) -> bytes:
-        """Token ids as little-endian unsigned 32-bit integers; null is empty."""
-        return b"".join(map(self.known.__getitem__, stretches(text)))
-
-    def decode(self, ids: bytes) -> bytes:
+    def decode(self, ids: np.ndarray) -> bytes:
         """The tokens' texts joined by spaces, in UTF-8."""
-        ids = np.frombuffer(ids, "<u4")
-        starts, sizes = self.offsets[ids], self.offsets[ids + 1] - self.offsets[ids]
-        before = np.cumsum(sizes) - sizes
-        return self.pieces[np.repeat(starts - before, sizes) + np.arange(sizes.sum())][:-1].tobytes()
-
-
-_LOADED: dict[str, WordBpe] = {}
+        return gathered(self.pieces, self.offsets[ids], self.sizes[ids])[:-1].tobytes()
 
 
+@cache
 def loaded(tokenizer_file: str) -> WordBpe:
     """The encoder of a file, built once in each Python worker and kept for its next tasks."""
-    if tokenizer_file not in _LOADED:
-        _LOADED[tokenizer_file] = WordBpe(tokenizer_file)
-    return _LOADED[tokenizer_file]
+    return WordBpe(tokenizer_file)
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -135,29 +127,31 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     Null and empty texts give no ids and an empty text. Each row is encoded on its own,
     so repeated rows give repeated results; an empty table gives none.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe = loaded(tokenizer_file)
-        for batch in batches:
-            ids = batch.text.map(bpe.encode)
-            yield pd.DataFrame({"doc_id": batch.doc_id, "ids": ids, "decoded": [bpe.decode(i).decode() for i in ids]})
+    def rows(bpe: WordBpe, ids: np.ndarray) -> tuple:
+        return ids.tobytes(), bpe.decode(ids).decode()
 
-    return _texts(docs).mapInPandas(run, "doc_id long, ids binary, decoded string")
+    return _encoded(docs, tokenizer_file, rows, "ids binary, decoded string")
 
 
 def encoding_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256): what `encode_documents` gives, as digests made in the same task."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe = loaded(tokenizer_file)
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.doc_id, batch.text):
-                ids = bpe.encode(text)
-                rows.append((doc_id, len(ids) // 4, hashlib.sha256(ids).hexdigest(),
-                             hashlib.sha256(bpe.decode(ids)).hexdigest()))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+    def rows(bpe: WordBpe, ids: np.ndarray) -> tuple:
+        return len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(bpe.decode(ids)).hexdigest()
+
+    return _encoded(docs, tokenizer_file, rows, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+
 
-    return _texts(docs).mapInPandas(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+def _encoded(docs: DataFrame, tokenizer_file: str, values: Callable[[WordBpe, np.ndarray], tuple], columns: str) -> DataFrame:
+    """doc_id and `columns`, which `values` makes of each document's ids."""
+    names = ["doc_id", *(c.split()[0] for c in columns.split(", "))]
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = loaded(tokenizer_file)
+        for batch in batches:
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                ids, ends = bpe.known.encode(part.column(1))
+                made = [values(bpe, own) for own in np.split(ids, ends[:-1])]
+                yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, zip(*made))], names)
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, f"doc_id long, {columns}")

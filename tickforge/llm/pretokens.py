@@ -10,18 +10,37 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from functools import cache
+from string import punctuation
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+TEXTS_AT_ONCE = 2048
 SPACE = re.compile(r"[^\S\x1c-\x1f]+")
-SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
+LATIN_END = chr(0x250)  # letters before it are in the Latin blocks
+SEPARATORS = "[\x1c-\x1f]"
+
+
+def stretches(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Distinct stretches of all texts, the position of each one in order, and how many each text has.
+
+    Null texts have none. An empty stretch may stand at a text's ends.
+    """
+    if pc.any(pc.match_substring_regex(texts, SEPARATORS)).as_py():
+        lists = pa.array([SPACE.split(t or "") for t in texts.to_pylist()], pa.list_(texts.type))
+    else:
+        lists = pc.utf8_split_whitespace(texts)
+    found = lists.flatten().dictionary_encode()
+    return found.dictionary.to_pylist(), found.indices.to_numpy(), lists.value_lengths().fill_null(0).to_numpy()
 
 
-def stretches(text: str | None) -> list[str]:
-    """The stretches between white space, in order; none for null or empty text."""
-    if not text:
-        return []
-    if any(s in text for s in SEPARATORS):
-        return [w for w in SPACE.split(text) if w]
-    return text.split()
+def gathered(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The slices of `values` with these starts and sizes, one after the other."""
+    before = np.cumsum(sizes) - sizes
+    return values[np.repeat(starts - before, sizes) + np.arange(sizes.sum())]
 
 
 def load_tokenizer(path: str):
@@ -36,14 +55,61 @@ def load_tokenizer(path: str):
 
 
 class Remembered(dict):
-    """Results by stretch, computed on first use; emptied when `limit` are held, so memory stays bounded."""
+    """Results by key, computed on first use, in bounded memory.
 
-    def __init__(self, compute, limit: int = 700_000):
+    When `limit` are held they become the older generation, which replaces the one before; keys in use move on.
+    """
+
+    def __init__(self, compute, limit: int = 600_000):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit, self.older = compute, limit, {}
+
+    def __missing__(self, key):
+        found = self.older.get(key)
+        return self.keep(key, self.compute(key) if found is None else found)
 
-    def __missing__(self, stretch: str):
+    def keep(self, key, found):
         if len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
-        self[stretch] = found = self.compute(stretch)
+        self[key] = found
         return found
+
+
+class Encodings(Remembered):
+    """Token ids of stretches, as bytes, for tokenizers that lower case and keep letters apart from marks.
+
+    A word of Latin letters is encoded once for all spellings in capitals and with marks after it.
+    """
+
+    def __missing__(self, stretch: str) -> bytes:
+        word = stretch.rstrip(punctuation)
+        if word.isalpha() and max(word) < LATIN_END and (len(word) < len(stretch) or not word.islower()):
+            marks = stretch[len(word):]
+            return self.keep(stretch, self[word.lower()] + (self[marks] if marks else b""))
+        return super().__missing__(stretch)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all texts, one after the other, and where each text's ids end."""
+        distinct, codes, counts = stretches(texts)
+        ids = [self[s] if s else b"" for s in distinct]
+        sizes = np.array([len(i) // 4 for i in ids], np.int64)
+        starts = np.cumsum(sizes) - sizes
+        ends = np.concatenate([[0], np.cumsum(sizes[codes])])[np.cumsum(counts, dtype=np.int64)]
+        return gathered(np.frombuffer(b"".join(ids), "<u4"), starts[codes], sizes[codes]), ends
+
+
+@cache
+def library_encodings(tokenizer_file: str) -> Encodings:
+    """Encodings by the tokenizers library, kept in each Python worker for its next tasks."""
+    tokenizer = load_tokenizer(tokenizer_file)
+    model = tokenizer.model
+
+    def encode(stretch: str) -> bytes:
+        if stretch.isascii() and stretch.isalpha() and stretch.islower():
+            ids = [t.id for t in model.tokenize(stretch)]  # normalised already, and one pre-token
+        else:
+            ids = tokenizer.encode(stretch, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
+
+    return Encodings(encode)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from tickforge.llm.pretokens import Remembered, stretches
+from tickforge.llm.pretokens import Remembered
 
 WORD_BUCKETS = 512
 FACTORS = 8
@@ -37,7 +37,7 @@ _bucket = Remembered(lambda word: zlib.crc32(word.lower().encode("utf-8", "surro
 
 def features(text: str | None) -> np.ndarray:
     """Hashed word frequencies, scaled to length one, then structure and size; null and empty texts have zeros."""
-    words = stretches(text)
+    words = (text or "").split()
     if not words:
         return np.zeros(WORD_BUCKETS + 17, np.float32)
     hashed = np.bincount(np.fromiter(map(_bucket.__getitem__, words), np.int64, len(words)), minlength=WORD_BUCKETS)

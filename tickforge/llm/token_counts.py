@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,7 +56,7 @@ def _frequencies(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa
     for batch in batches:
         for at in range(0, batch.num_rows, BLOCK_DOCS):
             part = batch.slice(at, BLOCK_DOCS)
-            rows = _block_rows(part.column(0), part.column(1).to_pylist(), buckets)
+            rows = _block_rows(part.column(0), part.column(1), buckets)
             yield pa.RecordBatch.from_pylist([{"block": f"{task}-{block}", **r} for r in rows], _SCHEMA)
             block += 1
 
@@ -64,11 +65,11 @@ _SCHEMA = pa.schema([("block", pa.string()), ("bucket", pa.int32()), ("size", pa
                      ("spread", pa.binary()), ("owners", pa.binary()), ("times", pa.binary()), ("docs", pa.binary())])
 
 
-def _block_rows(ids: pa.Array, texts: list[str | None], buckets: int) -> Iterator[dict]:
+def _block_rows(ids: pa.Array, texts: pa.Array, buckets: int) -> Iterator[dict]:
     """One row for each bucket in use; the first row also carries the documents' ids and sizes."""
-    words = [stretches(t) for t in texts]
-    owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
-    codes, distinct = pd.factorize(np.array([w for ws in words for w in ws], dtype=object))
+    distinct, codes, counts = stretches(texts)
+    distinct = np.array(distinct, dtype=object)
+    owner = np.repeat(np.arange(len(texts)), counts)
     # Each (pre-token, document) pair once, ordered by bucket and pre-token.
     bucket = (pd.util.hash_array(distinct, categorize=False) % buckets).astype(np.int64) if len(distinct) else np.zeros(0, np.int64)
     order = np.argsort(bucket, kind="stable")
@@ -81,7 +82,7 @@ def _block_rows(ids: pa.Array, texts: list[str | None], buckets: int) -> Iterato
     ends = [*first[1:], len(order)]
     pair_ends = np.concatenate([[0], np.cumsum(spread, dtype=np.int64)])
     listed = distinct[order]
-    sizes = np.array([len(t.encode("utf-8", "surrogatepass")) if t else 0 for t in texts], "<i8")
+    sizes = pc.fill_null(pc.binary_length(texts), 0).cast(pa.int64())
     docs = pa.table({"doc_id": ids, "n_bytes": sizes})
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, docs.schema) as out:
@@ -99,13 +100,13 @@ def _weigh(batches: Iterator[pd.DataFrame], tokenizer_file: str) -> Iterator[pd.
     for batch in batches:
         sums = []
         for row in batch.itertuples():
-            words = row.pretokens.split(" ") if row.pretokens else []
-            fresh = [w for w in words if w not in known]
+            words = row.pretokens.split(" ") if row.spread else []
+            fresh = [w for w in words if w and w not in known]
             if len(known) + len(fresh) > KNOWN_PRETOKENS:
                 known.clear()
-                fresh = words
+                fresh = [w for w in words if w]
             known.update(zip(fresh, map(len, tokenizer.encode_batch_fast(fresh, add_special_tokens=False))))
-            pieces = np.array([known[w] for w in words], np.int64)
+            pieces = np.array([known[w] if w else 0 for w in words], np.int64)
             weights = np.repeat(pieces, np.frombuffer(row.spread, "<u2")) * np.frombuffer(row.times, "<u4")
             total = np.bincount(np.frombuffer(row.owners, "<u2"), weights, minlength=row.size)
             sums.append(total.astype("<i8").tobytes())

@@ -1,6 +1,6 @@
 """Corpus-wide token ids in compact files, written in document order.
 
-A file row is a segment: whole documents with their ids packed in blocks of
+A file row is a segment: up to `TEXTS_AT_ONCE` whole documents with their ids packed in blocks of
 `BLOCK_IDS`. A block stores its minimum, and each id less that minimum in as many
 bits as `PERCENTILE` percent of them need (patched frame of reference). The few
 ids that need more are exceptions: their places and full values follow the packed
@@ -18,15 +18,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.llm.pretokens import Remembered, load_tokenizer, stretches
+from tickforge.llm.pretokens import TEXTS_AT_ONCE, library_encodings
 
 BLOCK_IDS = 4096
 PERCENTILE = 98
-SEGMENT_IDS = 1 << 20
 
 SEGMENTS = ("shard int, segment int, n_ids long, doc_ids array<long>, sizes array<long>, "
             "block_starts array<long>, blocks binary")
@@ -83,35 +83,29 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, path: s
     """
     ordered = (docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
-    (ordered.mapInPandas(lambda batches: _segments(batches, tokenizer_file, end_id), SEGMENTS)
+    (ordered.mapInArrow(lambda batches: _segments(batches, tokenizer_file, end_id), SEGMENTS)
      .write.option("compression", "none").parquet(path))
 
 
-def _segments(batches: Iterator[pd.DataFrame], tokenizer_file: str, end_id: int) -> Iterator[pd.DataFrame]:
-    tokenizer = load_tokenizer(tokenizer_file)
-    known = Remembered(lambda s: np.array(tokenizer.encode(s, add_special_tokens=False).ids, "<u4").tobytes())
-    end = np.array([end_id], "<u4").tobytes()
-    doc_ids, texts, size, segment = [], [], 0, 0
+def _segments(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int) -> Iterator[pa.RecordBatch]:
+    known, number = library_encodings(tokenizer_file), 0
     for batch in batches:
-        for doc_id, text in zip(batch.doc_id.astype(object), batch.text):
-            ids = b"".join(map(known.__getitem__, stretches(text))) + end
-            doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
-            texts.append(ids)
-            size += len(ids) // 4
-            if size >= SEGMENT_IDS:
-                yield _segment(segment, doc_ids, texts)
-                doc_ids, texts, size, segment = [], [], 0, segment + 1
-    if texts:
-        yield _segment(segment, doc_ids, texts)
-
-
-def _segment(number: int, doc_ids: list[int | None], texts: list[bytes]) -> pd.DataFrame:
-    ids = np.frombuffer(b"".join(texts), "<u4")
+        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            part = batch.slice(at, TEXTS_AT_ONCE)
+            ids, ends = known.encode(part.column(1))
+            sizes = np.diff(ends, prepend=0) + 1
+            yield _segment(number, part.column(0), np.insert(ids, ends, end_id), sizes)
+            number += 1
+
+
+def _segment(number: int, doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
     blocks = [pack_block(ids[at:at + BLOCK_IDS]) for at in range(0, len(ids), BLOCK_IDS)]
     starts = np.cumsum([0, *map(len, blocks)])[:-1]
-    return pd.DataFrame({
-        "shard": [TaskContext.get().partitionId()], "segment": [number], "n_ids": [len(ids)], "doc_ids": [doc_ids],
-        "sizes": [[len(t) // 4 for t in texts]], "block_starts": [starts], "blocks": [b"".join(blocks)]})
+    one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+    return pa.RecordBatch.from_arrays(
+        [pa.array([TaskContext.get().partitionId()], pa.int32()), pa.array([number], pa.int32()), pa.array([len(ids)], pa.int64()),
+         one(doc_ids), one(pa.array(sizes, pa.int64())), one(pa.array(starts, pa.int64())), pa.array([b"".join(blocks)])],
+        ["shard", "segment", "n_ids", "doc_ids", "sizes", "block_starts", "blocks"])
 
 
 def segment_ids(block_starts: np.ndarray, blocks: bytes) -> np.ndarray:
@@ -134,7 +128,7 @@ def read_token_index(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _starts(files: DataFrame) -> DataFrame:
-    """(shard, segment, start): ids before each segment. One row for a million ids, summed within shards first."""
+    """(shard, segment, start): ids before each segment. One row for some thousand documents, summed within shards first."""
     from pyspark.sql import Window
 
     shards = files.groupBy("shard").agg(F.sum("n_ids").alias("ids"))
