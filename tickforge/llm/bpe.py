@@ -55,7 +55,7 @@ class WordBpe:
         self.automaton.make_automaton()
         self.compatible = Remembered(self._stay_apart, KNOWN_PAIRS)
         self.words = Remembered(self.encode_word, KNOWN_WORDS)
-        self.known = Encodings(self._encode_stretch)
+        self.known = Encodings(self._encode_stretch, list(self.special))
         names = {**spec["model"]["vocab"], **self.special}
         pieces = [b""] * (max(names.values()) + 1)
         for text, i in names.items():

@@ -20,11 +20,11 @@ import pyarrow.compute as pc
 
 TEXTS_AT_ONCE = 2048
 SPACE = re.compile(r"[^\S\x1c-\x1f]+")
-LATIN_END = chr(0x250)  # letters before it are in the Latin blocks
+LATIN_END = chr(0x250)  # letters before it are Latin, and normal forms leave them as they are
 SEPARATORS = "[\x1c-\x1f]"
 
 
-def stretches(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+def stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Distinct stretches of all texts, the position of each one in order, and how many each text has.
 
     Null texts have none. An empty stretch may stand at a text's ends.
@@ -34,7 +34,7 @@ def stretches(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     else:
         lists = pc.utf8_split_whitespace(texts)
     found = lists.flatten().dictionary_encode()
-    return found.dictionary.to_pylist(), found.indices.to_numpy(), lists.value_lengths().fill_null(0).to_numpy()
+    return found.dictionary, found.indices.to_numpy(), lists.value_lengths().fill_null(0).to_numpy()
 
 
 def gathered(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -66,9 +66,8 @@ class Remembered(dict):
 
     def __missing__(self, key):
         found = self.older.get(key)
-        return self.keep(key, self.compute(key) if found is None else found)
-
-    def keep(self, key, found):
+        if found is None:
+            found = self.compute(key)
         if len(self) >= self.limit:
             self.older = dict(self)
             self.clear()
@@ -77,26 +76,35 @@ class Remembered(dict):
 
 
 class Encodings(Remembered):
-    """Token ids of stretches, as bytes, for tokenizers that lower case and keep letters apart from marks.
+    """Token ids of words, as bytes, for tokenizers that lower case and keep letters apart from marks.
 
-    A word of Latin letters is encoded once for all spellings in capitals and with marks after it.
+    `special` tokens are recognised in their own spelling only.
     """
 
-    def __missing__(self, stretch: str) -> bytes:
-        word = stretch.rstrip(punctuation)
-        if word.isalpha() and max(word) < LATIN_END and (len(word) < len(stretch) or not word.islower()):
-            marks = stretch[len(word):]
-            return self.keep(stretch, self[word.lower()] + (self[marks] if marks else b""))
-        return super().__missing__(stretch)
+    def __init__(self, compute, special: list[str]):
+        super().__init__(compute)
+        self.special = special
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts, one after the other, and where each text's ids end."""
-        distinct, codes, counts = stretches(texts)
-        ids = [self[s] if s else b"" for s in distinct]
+        lowered = pc.ascii_lower(texts)
+        if any(pc.any(pc.match_substring(lowered, s.lower())).as_py() for s in self.special):
+            distinct, codes, counts = stretches(texts)
+            words, marks = distinct, pa.repeat("", len(distinct))
+        else:
+            # Marks at the end of a stretch are looked up apart, so that a word is encoded once whatever follows it.
+            distinct, codes, counts = stretches(lowered)
+            words = pc.ascii_rtrim(distinct, punctuation)
+            cut = pc.match_substring_regex(words, r"[0-9a-z\x{e0}-\x{f6}]$")
+            words = pc.if_else(cut, words, distinct)
+            marks = pc.if_else(cut, pc.replace_substring_regex(distinct, r"(?s)^.*[^[:punct:]]", ""), "")
+        parts = pa.chunked_array([words, marks]).combine_chunks().dictionary_encode()
+        ids = [self[s] if s else b"" for s in parts.dictionary.to_pylist()]
         sizes = np.array([len(i) // 4 for i in ids], np.int64)
         starts = np.cumsum(sizes) - sizes
-        ends = np.concatenate([[0], np.cumsum(sizes[codes])])[np.cumsum(counts, dtype=np.int64)]
-        return gathered(np.frombuffer(b"".join(ids), "<u4"), starts[codes], sizes[codes]), ends
+        parts = parts.indices.to_numpy().reshape(2, -1).T[codes]
+        ends = np.concatenate([[0], np.cumsum(sizes[parts].sum(axis=1))])[np.cumsum(counts, dtype=np.int64)]
+        return gathered(np.frombuffer(b"".join(ids), "<u4"), starts[parts].ravel(), sizes[parts].ravel()), ends
 
 
 @cache
@@ -104,12 +112,14 @@ def library_encodings(tokenizer_file: str) -> Encodings:
     """Encodings by the tokenizers library, kept in each Python worker for its next tasks."""
     tokenizer = load_tokenizer(tokenizer_file)
     model = tokenizer.model
+    letters = [chr(c) for c in range(ord(LATIN_END)) if chr(c).isalpha()]
+    bytes_of = str.maketrans({c: tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters})
 
     def encode(stretch: str) -> bytes:
-        if stretch.isascii() and stretch.isalpha() and stretch.islower():
-            ids = [t.id for t in model.tokenize(stretch)]  # normalised already, and one pre-token
+        if stretch.isalpha() and stretch.islower() and max(stretch) < LATIN_END:
+            ids = [t.id for t in model.tokenize(stretch.translate(bytes_of))]  # one pre-token, normalised already
         else:
             ids = tokenizer.encode(stretch, add_special_tokens=False).ids
         return array("I", ids).tobytes()
 
-    return Encodings(encode)
+    return Encodings(encode, [t.content for t in tokenizer.get_added_tokens_decoder().values()])

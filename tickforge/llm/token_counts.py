@@ -68,7 +68,7 @@ _SCHEMA = pa.schema([("block", pa.string()), ("bucket", pa.int32()), ("size", pa
 def _block_rows(ids: pa.Array, texts: pa.Array, buckets: int) -> Iterator[dict]:
     """One row for each bucket in use; the first row also carries the documents' ids and sizes."""
     distinct, codes, counts = stretches(texts)
-    distinct = np.array(distinct, dtype=object)
+    distinct = distinct.to_numpy(zero_copy_only=False)
     owner = np.repeat(np.arange(len(texts)), counts)
     # Each (pre-token, document) pair once, ordered by bucket and pre-token.
     bucket = (pd.util.hash_array(distinct, categorize=False) % buckets).astype(np.int64) if len(distinct) else np.zeros(0, np.int64)
