@@ -26,8 +26,7 @@ from pyspark.sql import functions as F
 from tickforge.llm.pretokens import TEXTS_AT_ONCE, Encodings, Remembered, gathered, load_tokenizer
 
 WORD_END = "\n"  # stands for the vocabulary's word-end suffix; no token holds a line feed
-KNOWN_PAIRS = 2_000_000
-KNOWN_WORDS = 400_000
+KNOWN_PAIRS = 500_000
 
 
 class WordBpe:
@@ -54,7 +53,6 @@ class WordBpe:
                 self.automaton.add_word(text, (i, len(text)))
         self.automaton.make_automaton()
         self.compatible = Remembered(self._stay_apart, KNOWN_PAIRS)
-        self.words = Remembered(self.encode_word, KNOWN_WORDS)
         self.known = Encodings(self._encode_stretch, list(self.special))
         names = {**spec["model"]["vocab"], **self.special}
         pieces = [b""] * (max(names.values()) + 1)
@@ -107,7 +105,7 @@ class WordBpe:
             elif part:
                 normal = self.tokenizer.normalizer.normalize_str(part)
                 for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal):
-                    ids += self.words[word]
+                    ids += self.encode_word(word)
         return array("I", ids).tobytes()
 
     def decode(self, ids: np.ndarray) -> bytes:

@@ -60,7 +60,7 @@ class Remembered(dict):
     When `limit` are held they become the older generation, which replaces the one before; keys in use move on.
     """
 
-    def __init__(self, compute, limit: int = 600_000):
+    def __init__(self, compute, limit: int = 300_000):
         super().__init__()
         self.compute, self.limit, self.older = compute, limit, {}
 

@@ -32,7 +32,8 @@ for _k, _bytes in enumerate((range(97, 123), range(65, 91), range(48, 58), b" ",
 _CLASS[[b for b in range(33, 127) if not _CLASS[b]]] = 7
 _CLASS[128:] = 8
 
-_bucket = Remembered(lambda word: zlib.crc32(word.lower().encode("utf-8", "surrogatepass")) % WORD_BUCKETS)
+_bucket = Remembered(lambda word: zlib.crc32(word.lower().encode("utf-8", "surrogatepass")) % WORD_BUCKETS,
+                     limit=100_000)
 
 
 def features(text: str | None) -> np.ndarray:
