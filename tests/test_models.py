@@ -20,10 +20,14 @@ def test_regime_segments_partition_the_return_minutes(spark, sf001):
         assert (((ends - starts).dt.total_seconds() / 60).astype(int) == g.minutes).all()
 
 
-def test_clusters_cover_eligible_symbols(spark, sf001):
+def test_clusters_cover_every_symbol_with_candles(spark, sf001):
     candles = archive.candles_frame(spark, sf001)
     got = M.symbol_clusters(candles, k=3).toPandas()
-    counts = A.minute_returns(candles).groupBy("code").count().toPandas()
-    eligible = set(counts[counts["count"] >= 10].code)
-    assert set(got.code) == eligible
+    assert sorted(got.code) == sorted(r.code for r in candles.where("code is not null").select("code").distinct().collect())
     assert got.cluster.between(0, 2).all()
+
+
+def test_a_single_return_is_a_calm_segment(spark):
+    candles = spark.sql("""select 'A' as code, timestamp_millis(60000 * id) as window_start, timestamp_millis(60000 * id + 60000) as window_end,
+                           1D + id as open, 1D + id as high, 1D + id as low, 1D + id as close, 1D as volume from range(2)""")
+    assert [r.regime for r in M.price_regime_segments(candles).collect()] == ["calm"]

@@ -86,3 +86,24 @@ def test_landing_copies_count_once(spark):
     log = tick_log(spark, [ODD_PAYLOADS[0]] * 2)
     copies = log.unionByName(log)
     assert parse_records(copies, FULL_FIELDS).count() == 2
+
+
+# Payloads made up for the test: each breaks or keeps one rule of the strict reading.
+TICK = '{"type":"ticker","code":%s,"trade_price":1.5,"trade_timestamp":%s%s}'
+
+
+@pytest.mark.parametrize("value, reason", [
+    ((TICK % ('"A"', 5, "") + " " * 100).encode(), None),
+    ((" " * 100 + TICK % ('"A"', 5, "")).encode(), None),
+    ((TICK % ('"A"', 5, "")).replace('"', "'").encode(), "not_json"),
+    ((TICK % ('"A"', 5, ',"x":"?"')).encode().replace(b"?", b"\xff"), "not_json"),
+    ((TICK % ("123", 5, ',"x":{"code":"A"}')).encode(), "missing_code"),
+    ((TICK % ('"123"', 5, "")).encode(), None),
+    ((TICK % ('"A"', 2**63 - 1, "")).encode(), "missing_time"),
+])
+def test_strict_rules_hold_with_and_without_reasons(spark, value, reason):
+    from tickforge.operators.ticks import clean_ticks_frame, rejected_records
+    log = spark.createDataFrame([(None, bytearray(value), "t", 0, 1)], "key binary, value binary, topic string, partition int, offset long")
+    log = log.selectExpr("*", "timestamp_millis(0) as timestamp", "0 as timestampType")
+    assert [r.reason for r in rejected_records(log).collect()] == ([reason] if reason else [])
+    assert clean_ticks_frame(log).count() == (0 if reason else 1)

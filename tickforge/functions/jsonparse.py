@@ -9,8 +9,8 @@ value parses as null while the rest of the object is kept.
 value, renders non-string values of string fields as text and accepts the quoted
 strings "NaN"/"Infinity" for doubles. Wrapping the payload in brackets and
 parsing an array of structs rejects trailing data in the same single pass; the
-two remaining cases are rare and are checked with a regex only on the rows that
-could be affected (CASE WHEN evaluates the check lazily).
+two remaining cases are rare and are checked by the value's JSON type only on the
+rows that could be affected (CASE WHEN evaluates the check lazily).
 """
 
 from __future__ import annotations
@@ -23,41 +23,42 @@ from pyspark.sql import types as T
 _NON_STRING_TEXT = r"^(-?[0-9]|[\[{]|true$|false$)"
 
 
-def as_text(value: Column) -> Column:
-    """Binary payload to string (no validation; see `is_utf8`)."""
-    return value.cast("string")
+_STRICT = {"allowSingleQuotes": "false"}
+
+# Times in ms beyond this cannot be held as a timestamp; such a value reads as null, like any other that is no time.
+MAX_MS = 9_000_000_000_000_000
 
 
-def is_utf8(text: Column) -> Column:
-    return F.is_valid_utf8(text)
+def as_text(value: Column) -> Column:
+    """Binary payload to string; null unless it is valid UTF-8."""
+    return F.try_validate_utf8(value.cast("string"))
 
 
 def _wrapped(text: Column) -> Column:
     return F.concat(F.lit("["), text, F.lit("]"))
 
 
-_BLANKS = "\t\r\n"
+_BLANKS = " \t\r\n"
 
 
 def first_char(text: Column) -> Column:
-    """First non-blank character, looking at the first 64 characters only."""
-    head = F.translate(F.substring(text, 1, 64), _BLANKS, "   ")
-    return F.substring(F.ltrim(head), 1, 1)
+    """First non-blank character."""
+    return F.substring(F.ltrim(text, F.lit(_BLANKS)), 1, 1)
 
 
 def last_char(text: Column) -> Column:
-    """Last non-blank character, looking at the last 64 characters only."""
-    tail = F.translate(F.substring(text, -64, 64), _BLANKS, "   ")
-    return F.substring(F.rtrim(tail), -1, 1)
+    """Last non-blank character."""
+    return F.substring(F.rtrim(text, F.lit(_BLANKS)), -1, 1)
 
 
 def _ends_like_object(text: Column) -> Column:
-    return last_char(text) == "}"
+    # Most payloads end with the brace itself, so the text is rarely trimmed.
+    return text.endswith("}") | F.rtrim(text, F.lit(_BLANKS)).endswith("}")
 
 
 def object_array(text: Column, schema: T.StructType) -> Column:
     """Parse `[text]` as an array of `schema` structs (one pass, partial results)."""
-    return F.from_json(_wrapped(text), T.ArrayType(schema))
+    return F.from_json(_wrapped(text), T.ArrayType(schema), _STRICT)
 
 
 def object_from_array(arr: Column, text: Column) -> Column:
@@ -69,7 +70,7 @@ def object_from_array(arr: Column, text: Column) -> Column:
 
 def is_single_json_value(text: Column) -> Column:
     """True when the text is exactly one JSON value of any kind."""
-    arr = F.from_json(_wrapped(text), T.ArrayType(T.StringType()))
+    arr = F.from_json(_wrapped(text), T.ArrayType(T.StringType()), _STRICT)
     return F.coalesce(F.size(arr) == 1, F.lit(False))
 
 
@@ -87,9 +88,11 @@ def one_json_value(text: Column) -> Column:
     return is_single_json_value(text) & brackets
 
 
-def _quoted_key_value(text: Column, key: str) -> Column:
-    """Heuristic: the raw payload has `"key": "` (a string value for key)."""
-    return text.rlike('"' + key + r'"[ \t\r\n]*:[ \t\r\n]*"')
+def _is_json_string(text: Column, key: str) -> Column:
+    """Whether the object's own value for `key` is a JSON string; meant for the few rows in doubt."""
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{key}", "variant"))
+    # A bare NaN elsewhere keeps the text from being read as a variant; then look for the key and a quote.
+    return F.coalesce(kind == "STRING", text.rlike('"' + key + r'"[ \t\r\n]*:[ \t\r\n]*"'))
 
 
 def strict_field(obj: Column, text: Column, name: str, dtype: T.DataType) -> Column:
@@ -97,15 +100,10 @@ def strict_field(obj: Column, text: Column, name: str, dtype: T.DataType) -> Col
     v = obj.getField(name)
     if isinstance(dtype, T.StringType):
         suspicious = v.rlike(_NON_STRING_TEXT)
-        return F.when(suspicious & ~_quoted_key_value(text, name), F.lit(None).cast("string")).otherwise(v)
+        return F.when(suspicious & ~_is_json_string(text, name), F.lit(None).cast("string")).otherwise(v)
     if isinstance(dtype, T.DoubleType):
         special = F.isnan(v) | (F.abs(v) == F.lit(float("inf")))
-        return F.when(special & _quoted_key_value(text, name), F.lit(None).cast("double")).otherwise(v)
+        return F.when(special & _is_json_string(text, name), F.lit(None).cast("double")).otherwise(v)
+    if isinstance(dtype, T.LongType):
+        return F.when(v.between(-MAX_MS, MAX_MS), v)
     return v
-
-
-def parse_fields(text: Column, schema: T.StructType, arr: Column | None = None) -> list[Column]:
-    """Columns for each schema field, strictly parsed; all null for non-objects."""
-    arr = object_array(text, schema) if arr is None else arr
-    obj = object_from_array(arr, text)
-    return [strict_field(obj, text, f.name, f.dataType).alias(f.name) for f in schema.fields]

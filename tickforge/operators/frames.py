@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickforge.functions import jsonparse as J
@@ -37,7 +37,7 @@ def classify_frames(frames: DataFrame, dedupe: bool = True, keep_payload: bool =
     tx = F.col("_t")
     keys = F.json_object_keys(tx)
     kind = (F.when(F.length("payload") == 0, "empty")
-            .when(~J.is_utf8(tx), "not_utf8")
+            .when(tx.isNull(), "not_utf8")
             .when(obj.isNull(), F.when(~J.one_json_value(tx), "not_json")
                   .when(J.first_char(tx) == "[", "array").otherwise("not_object"))
             .when(F.array_contains(keys, "error"), "error")
@@ -49,6 +49,11 @@ def classify_frames(frames: DataFrame, dedupe: bool = True, keep_payload: bool =
     return dedupe_frames(out) if dedupe else out
 
 
+def is_ticker() -> Column:
+    """A frame is a ticker by its type alone, whatever other keys it has."""
+    return F.coalesce(F.col("type") == "ticker", F.lit(False))
+
+
 def frame_quality(frames: DataFrame) -> DataFrame:
     return classify_frames(frames).groupBy("session_id", "kind").agg(F.count(F.lit(1)).alias("frames"))
 
@@ -61,7 +66,7 @@ def subscriptions(sessions: DataFrame) -> DataFrame:
 
 def session_uptime(sessions: DataFrame, frames: DataFrame) -> DataFrame:
     per = classify_frames(frames).groupBy("session_id").agg(
-        F.count(F.lit(1)).alias("frames"), F.count(F.when(F.col("kind") == "ticker", 1)).alias("ticker_frames"))
+        F.count(F.lit(1)).alias("frames"), F.count(F.when(is_ticker(), 1)).alias("ticker_frames"))
     s = sessions.select("session_id", "host", "started_at", "ended_at",
                         ((tc.ts_to_ms(F.col("ended_at")) - tc.ts_to_ms(F.col("started_at"))) / F.lit(1000.0)
                          ).alias("duration_s"),
@@ -74,11 +79,11 @@ def session_uptime(sessions: DataFrame, frames: DataFrame) -> DataFrame:
 
 
 def ticker_frames(frames: DataFrame) -> DataFrame:
-    return classify_frames(frames).where((F.col("kind") == "ticker") & F.col("code").isNotNull())
+    return classify_frames(frames).where(_is_ticker_with_code())
 
 
 def _is_ticker_with_code():
-    return (F.col("kind") == "ticker") & F.col("code").isNotNull()
+    return is_ticker() & F.col("code").isNotNull()
 
 
 def subscription_mismatch(frames: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -95,7 +100,7 @@ def subscription_mismatch(frames: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def ingest_latency(frames: DataFrame) -> DataFrame:
-    t = classify_frames(frames).where((F.col("kind") == "ticker") & F.col("trade_timestamp").isNotNull())
+    t = classify_frames(frames).where(is_ticker() & F.col("trade_timestamp").isNotNull())
     lat = t.select("session_id", (tc.ts_to_ms(F.col("received_at")) - F.col("trade_timestamp")).alias("latency_ms"))
     p = exact_percentiles(lat, "session_id", "latency_ms", {"p50_ms": 50, "p99_ms": 99})
     return p.select("session_id", F.col("_total").alias("frames"), "p50_ms", "p99_ms", F.col("_max").alias("max_ms"))
@@ -114,7 +119,7 @@ def dropped_frame_counts(frames: DataFrame, sessions: DataFrame) -> DataFrame:
     subs = subscriptions(sessions).withColumn("_sub", F.lit(True))
     known = sessions.select("session_id", F.lit(True).alias("_known"))
     j = c.join(subs, ["session_id", "code"], "left").join(known, "session_id", "left")
-    cause = (F.when(F.col("kind") != "ticker", F.col("kind"))
+    cause = (F.when(~is_ticker(), F.col("kind"))
              .when(F.col("code").isNull(), "no_code")
              .when(F.col("_known").isNull(), "no_session")
              .when(F.col("_sub").isNull(), "not_subscribed"))

@@ -16,8 +16,6 @@ from tickforge.functions import timecols as tc
 from tickforge.operators.analytics import minute_returns
 
 _EPS = 1e-12
-SEGMENT_DDL = ("code string, regime string, segment_start timestamp, segment_end timestamp, minutes bigint, "
-               "mean_abs_return double")
 
 
 def regime_features(candles: DataFrame) -> DataFrame:
@@ -36,15 +34,15 @@ def price_regime_segments(candles: DataFrame, seed: int = 7) -> DataFrame:
     A two-component Gaussian mixture on standardized log absolute returns
     labels each minute; the component with the larger mean is 'volatile'."""
     feats = regime_features(candles)
-    spark = candles.sparkSession
-    if feats.limit(2).count() < 2:
-        return spark.createDataFrame([], SEGMENT_DDL)
-    data = VectorAssembler(inputCols=["x"], outputCol="features").transform(feats)
-    model = GaussianMixture(k=2, seed=seed, maxIter=50).fit(data)
-    means = [float(g.mean[0]) for g in model.gaussians]
-    volatile = int(max(range(len(means)), key=lambda i: means[i]))
-    labelled = model.transform(data).select(
-        "code", "_m", "r", F.when(F.col("prediction") == volatile, "volatile").otherwise("calm").alias("regime"))
+    if feats.limit(2).count() < 2:  # a mixture of two needs two returns
+        labelled = feats.select("code", "_m", "r", F.lit("calm").alias("regime"))
+    else:
+        data = VectorAssembler(inputCols=["x"], outputCol="features").transform(feats)
+        model = GaussianMixture(k=2, seed=seed, maxIter=50).fit(data)
+        means = [float(g.mean[0]) for g in model.gaussians]
+        volatile = int(max(range(len(means)), key=lambda i: means[i]))
+        labelled = model.transform(data).select(
+            "code", "_m", "r", F.when(F.col("prediction") == volatile, "volatile").otherwise("calm").alias("regime"))
     w = Window.partitionBy("code").orderBy("_m")
     prev = F.lag("regime").over(w)
     gap = F.col("_m") - F.lag("_m").over(w)
@@ -57,15 +55,19 @@ def price_regime_segments(candles: DataFrame, seed: int = 7) -> DataFrame:
                     tc.ms_to_ts(F.col("_hi") + tc.MINUTE_MS).alias("segment_end"), "minutes", "mean_abs_return")
 
 
-def symbol_clusters(candles: DataFrame, k: int = 4, seed: int = 7, min_returns: int = 10) -> DataFrame:
+def symbol_clusters(candles: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster symbols by their intraday profile: mean return and mean absolute
-    return in each KST hour of day (48 standardized features)."""
+    return in each KST hour of day (48 standardized features).
+
+    Every symbol with a candle is clustered; hours without returns count as still."""
     r = minute_returns(candles).withColumn("hour", tc.local_hour(F.col("_m")))
     per = r.groupBy("code", "hour").agg(F.avg("r").alias("m"), F.avg(F.abs("r")).alias("a"))
     hours = list(range(24))
     wide = per.groupBy("code").pivot("hour", hours).agg(F.first("m").alias("m"), F.first("a").alias("a")).fillna(0.0)
     counts = r.groupBy("code").agg(F.count(F.lit(1)).alias("returns"))
-    wide = wide.join(counts, "code").where(F.col("returns") >= min_returns)
+    symbols = candles.select("code").where(F.col("code").isNotNull()).distinct()
+    wide = symbols.join(wide, "code", "left").join(counts, "code", "left").fillna(0.0)
+    wide = wide.withColumn("returns", F.coalesce("returns", F.lit(0)))
     cols = [f"{h}_{s}" for h in hours for s in ("m", "a")]
     for c in cols:
         if c not in wide.columns:

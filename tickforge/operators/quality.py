@@ -51,7 +51,7 @@ def malformed_flags(log: DataFrame) -> DataFrame:
     is_obj = F.col("_obj").isNotNull()
     null_v = F.col("value").isNull()
     empty_v = ~null_v & (F.length("value") == 0)
-    utf8 = J.is_utf8(t)
+    utf8 = t.isNotNull()
     not_json = ~null_v & ~empty_v & (~utf8 | (~is_obj & ~J.one_json_value(t)))
     not_object = ~null_v & ~empty_v & utf8 & ~is_obj & J.one_json_value(t)
     keys = F.col("_keys")

@@ -124,7 +124,7 @@ def parse_records(log: DataFrame, fields: list[str] = FULL_FIELDS, *, dedupe: bo
     extra = []
     if with_reason:
         extra = [F.col("value").isNull().alias("_null"), (F.length(F.col("value")) == 0).alias("_empty"),
-                 J.is_utf8(F.col("_text")).alias("_utf8"), F.col("_o").isNotNull().alias("_obj")]
+                 F.col("_text").isNotNull().alias("_utf8"), F.col("_o").isNotNull().alias("_obj")]
     # Build the output struct in a projection (code-generated, shared subexpressions),
     # then only unpack it in the generator.
     step = step.select(*envelope, *kept, *(["_text"] if with_reason else []), F.struct(*parsed, *extra).alias("_p"))
