@@ -3,14 +3,14 @@
 import os
 import tempfile
 
-from pyspark.sql import functions as F
+import pytest
 
 from tickforge.operators.ticks import valid_ticks
 from tickforge.operators import snapshot as N
-from tickforge.plans import archive, live
+from tickforge.plans import archive, live, reports
 from tickforge.sources import sinks
 from tickforge.sources.tables import read_tick_log
-from tests.helpers import RecordingStore
+from tests.helpers import BASE_MS, RecordingStore, tick_log
 
 
 def test_archive_rerun_and_adjacent_days(spark, sf001):
@@ -32,13 +32,49 @@ def test_archive_rerun_and_adjacent_days(spark, sf001):
     assert first.stage_counts["candles"] == n5
 
 
-def test_archive_read_prunes_partitions(spark, sf001):
+def test_one_symbol_is_read_from_its_own_folders(spark, sf001):
     path = tempfile.mkdtemp(prefix="tickforge-archive-")
-    archive.archive_candles(read_tick_log(spark, sf001), path, "2025-11-05", sample_rows=0)
-    df = sinks.read_candle_range(spark, path, "KRW-BTC", "2025-11-05", "2025-11-07")
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(code" in plan or "PartitionFilters" in plan
-    assert df.count() > 0 and df.where(F.col("code") != "KRW-BTC").count() == 0
+    archive.archive_candles(read_tick_log(spark, sf001), path, all_days=True, sample_rows=0)
+    df = sinks.read_candle_range(spark, path, "KRW-BTC", "2025-11-05", "2025-11-06")
+    files = df.inputFiles()
+    assert files and all("/code=KRW-BTC/" in f for f in files)
+    assert {str(r.date) for r in df.select("date").distinct().collect()} == {"2025-11-05", "2025-11-06"}
+    assert df.where("code <> 'KRW-BTC'").count() == 0
+    assert sinks.read_candle_range(spark, path, "never seen", "2025-11-05", "2025-11-06").count() == 0
+
+
+def _ticks(spark, codes, start_ms=BASE_MS):
+    return tick_log(spark, [{"code": c, "trade_price": 1.0, "trade_volume": 1.0, "trade_timestamp": start_ms}
+                            for c in codes])
+
+
+@pytest.mark.parametrize("run", [{"day": "2024-01-15"}, {"all_days": True}])
+def test_a_rerun_replaces_whole_days(spark, run):
+    path = tempfile.mkdtemp(prefix="tickforge-archive-") + "/candles"
+    odd = ["", None, "A/B=1%", "__x", "k [1]"]
+    archive.archive_candles(_ticks(spark, ["OLD", *odd]), path, **run)
+    assert sorted(map(repr, (r.code for r in sinks.read_candles(spark, path).collect()))) == sorted(
+        map(repr, ["OLD", *odd]))
+    for code in odd:
+        got = sinks.read_candle_range(spark, path, code, "2024-01-15", "2024-01-15").collect()
+        assert [r.code for r in got] == [code]
+    archive.archive_candles(_ticks(spark, ["OLD"], BASE_MS + 86_400_000), path, "2024-01-16")
+    report = archive.archive_candles(_ticks(spark, ["NEW", None]), path, **run)
+    assert report.stage_counts == {"raw": 2, "parsed": 2, "in_day": 2, "candles": 2}
+    assert {(r.code, str(r.date)) for r in sinks.read_candles(spark, path).collect()} == {
+        ("NEW", "2024-01-15"), (None, "2024-01-15"), ("OLD", "2024-01-16")}
+
+
+def test_sample_shows_distinct_records(spark):
+    log = _ticks(spark, list("ABCDEFG"))
+    sample = archive.sample_ticks(log.unionByName(log).unionByName(log)).collect()
+    assert [r.code for r in sample] == list("ABCDE") and sample[0].trade_time == "2024-01-14 15:00:00.000"
+
+
+@pytest.mark.parametrize("query", [live.symbol_card, live.leaderboard_history, live.candle_source_diff,
+                                   reports.max_drawdown, reports.minute_price_grid, reports.replay_offset_range])
+def test_payloads_are_parsed_once(spark, sf001, query):
+    assert query(spark, sf001)._jdf.queryExecution().executedPlan().toString().count("from_json") == 1
 
 
 def _store_state(folder):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickforge.functions import timecols as tc
 from tickforge.functions.schemas import TRADE_FIELDS
 from tickforge.operators import candles as C
-from tickforge.operators.ticks import arrival_key, parse_records
+from tickforge.operators.ticks import ENVELOPE, arrival_key, dedupe_records, parse_records
 from tickforge.sources import sinks
 from tickforge.sources.tables import read_tick_log
 from tickforge.sources.workdir import fresh_dir
@@ -32,7 +32,11 @@ class ArchiveReport:
 
 def archive_candles(log: DataFrame, path: str, day: dt.date | str | None = None, *,
                     all_days: bool = False, mode: str = "overwrite", sample_rows: int = 5) -> ArchiveReport:
-    """Write 1-minute candles of one KST day (or of every day) to a partitioned archive."""
+    """Write 1-minute candles of one KST day (or of every day) to a partitioned archive.
+
+    A rerun replaces the days it covers: symbols that no longer have candles on such a
+    day lose those of the earlier run. The `raw` count includes landing copies, the
+    later counts do not."""
     raw_obs, parsed_obs, day_obs = Observation("raw"), Observation("parsed"), Observation("in_day")
     counted = log.observe(raw_obs, F.count(F.lit(1)).alias("raw"))
     recs = parse_records(counted, TRADE_FIELDS).observe(parsed_obs, F.count(F.lit(1)).alias("parsed"))
@@ -43,23 +47,38 @@ def archive_candles(log: DataFrame, path: str, day: dt.date | str | None = None,
         d = tc.yesterday() if day is None else tc.as_date(day)
         kept = C.filter_trading_day(recs, d)
     kept = kept.observe(day_obs, F.count(F.lit(1)).alias("in_day"))
-    candles = C.with_partition_date(C.ohlcv_candles(kept, "1 minute"))
     candle_obs = Observation("candles")
-    sinks.write_candles(candles.observe(candle_obs, F.count(F.lit(1)).alias("candles")), path, mode)
+    candles = C.with_partition_date(C.ohlcv_candles(kept, "1 minute")).observe(
+        candle_obs, F.count(F.lit(1)).alias("candles"))
+    rerun = mode == "overwrite" and sinks.path_exists(log.sparkSession, path)
+    replaced = None
+    if rerun and all_days:
+        # The days covered are known from the candles only; keep them for the write.
+        candles = candles.persist()
+        replaced = candles.select("date").distinct()
+    elif rerun:
+        replaced = log.sparkSession.range(1).select(F.lit(d.isoformat()).cast("date").alias("date"))
+    sinks.write_candles(candles, path, mode, replaced)
     report = ArchiveReport(path=path, day=d)
     for obs in (raw_obs, parsed_obs, day_obs, candle_obs):
         report.stage_counts.update(obs.get)
+    candles.unpersist()
     if sample_rows:
         report.sample = sample_ticks(log, sample_rows).collect()
     return report
 
 
 def sample_ticks(log: DataFrame, n: int = 5) -> DataFrame:
-    """The n earliest-arriving records with code, trade time and the trade time formatted (UTC)."""
-    recs = parse_records(log, ["code", "trade_timestamp"], dedupe=False)
-    return (recs.orderBy(arrival_key()).limit(n)
-            .select("code", "trade_timestamp",
-                    F.date_format(tc.ms_to_ts(F.col("trade_timestamp")), "yyyy-MM-dd HH:mm:ss.SSS").alias("trade_time")))
+    """The n earliest-arriving records with code, trade time and the trade time formatted (UTC).
+
+    The log times of the first n records bound the scan, so only these records are parsed."""
+    first = log.select(*ENVELOPE).distinct().orderBy(arrival_key()).limit(n)
+    until = first.agg(F.max(F.unix_micros("timestamp"))).first()[0]
+    early = dedupe_records(log.where(F.col("timestamp") <= F.timestamp_micros(F.lit(until).cast("long"))))
+    recs = parse_records(early.orderBy(arrival_key()).limit(n), ["code", "trade_timestamp"], dedupe=False)
+    return recs.orderBy(arrival_key()).select(
+        "code", "trade_timestamp",
+        F.date_format(tc.ms_to_ts(F.col("trade_timestamp")), "yyyy-MM-dd HH:mm:ss.SSS").alias("trade_time"))
 
 
 def daily_candle_archive(spark: SparkSession, data_dir: str, day: str | None = "2025-11-05",

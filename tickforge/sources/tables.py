@@ -17,6 +17,8 @@ PRODUCER_SESSIONS = "producer_sessions"
 MARKET_LISTS = "market_lists"
 PROGRESS_EVENTS = "progress_events"
 
+PARSE_TASKS = "spark.tickforge.parseTasks"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
@@ -31,17 +33,15 @@ def read_ws_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spread(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Hash-distribute a scan that planned fewer splits than the cluster has cores.
+    """Hash-distribute a scan over as many tasks as the setting `spark.tickforge.parseTasks` says.
 
-    Large inputs already split into many tasks and are returned unchanged. A
-    small or unsplittable input (one big row group) would otherwise parse on a
-    single core; hashing on the record key also pre-partitions it for the
-    landing-dedup aggregate, which then needs no shuffle of its own.
+    Unset, which suits tables of many files or row groups, a scan keeps its own splits
+    and no payload is shuffled. Set it where a table lands as files that cannot be split
+    (one big row group), which one core would otherwise parse alone. The hash on the
+    record key also serves the aggregate that drops landing copies.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
+    tasks = df.sparkSession.conf.get(PARSE_TASKS, None)
+    return df.repartition(int(tasks), *keys) if tasks else df
 
 
 def read_tick_log(spark: SparkSession, data_dir: str) -> DataFrame:
