@@ -17,6 +17,7 @@ def spark():
     s = (SparkSession.builder.master("local[4]").appName("tickforge-tests")
          .config("spark.sql.shuffle.partitions", "8")
          .config("spark.sql.session.timeZone", "UTC")
+         .config("spark.tickforge.parseTasks", "4")
          .config("spark.ui.enabled", "false")
          .config("spark.ui.showConsoleProgress", "false")
          .getOrCreate())

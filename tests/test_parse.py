@@ -102,8 +102,8 @@ TICK = '{"type":"ticker","code":%s,"trade_price":1.5,"trade_timestamp":%s%s}'
     ((TICK % ('"A"', 2**63 - 1, "")).encode(), "missing_time"),
 ])
 def test_strict_rules_hold_with_and_without_reasons(spark, value, reason):
-    from tickforge.operators.ticks import clean_ticks_frame, rejected_records
+    from tickforge.operators.ticks import checked_records, clean_ticks_frame, rejected_records, valid_ticks
     log = spark.createDataFrame([(None, bytearray(value), "t", 0, 1)], "key binary, value binary, topic string, partition int, offset long")
     log = log.selectExpr("*", "timestamp_millis(0) as timestamp", "0 as timestampType")
-    assert [r.reason for r in rejected_records(log).collect()] == ([reason] if reason else [])
-    assert clean_ticks_frame(log).count() == (0 if reason else 1)
+    assert [r.reason for r in rejected_records(checked_records(log)).collect()] == ([reason] if reason else [])
+    assert clean_ticks_frame(checked_records(log)).count() == valid_ticks(log).count() == (0 if reason else 1)

@@ -126,7 +126,6 @@ def test_tick_queries_match_sql(spark, data_root, name, module, sql):
     ("stream_sliding_volume", "streaming.ticks", "STREAM_SLIDING_VOLUME_SQL"),
     ("stream_dedup_ticks", "streaming.ticks", "STREAM_DEDUP_TICKS_SQL"),
     ("stream_activity_sessions", "streaming.ticks", "STREAM_ACTIVITY_SESSIONS_SQL"),
-    ("tick_preview_console", "streaming.ticks", "TICK_PREVIEW_SQL"),
 ])
 def test_stream_queries_match_sql(spark, data_root, name, module, sql):
     _compare_with_sql(spark, data_root, name, module, sql)

@@ -35,7 +35,6 @@ FULL_FIELDS = [
 # The four fields the candle archive needs.
 TRADE_FIELDS = ["code", "trade_price", "trade_volume", "trade_timestamp"]
 # The five fields of the connectivity preview.
-PREVIEW_FIELDS = ["type", "code", "trade_price", "acc_trade_volume", "timestamp"]
 
 
 def struct_of(fields: list[str]) -> T.StructType:
@@ -45,7 +44,6 @@ def struct_of(fields: list[str]) -> T.StructType:
 
 FULL = struct_of(FULL_FIELDS)
 TRADE = struct_of(TRADE_FIELDS)
-PREVIEW = struct_of(PREVIEW_FIELDS)
 
 # Landed topic envelope (the shape of Spark's Kafka source rows).
 TICK_LOG_SCHEMA = T.StructType([

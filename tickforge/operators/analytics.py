@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickforge.functions import timecols as tc
-from tickforge.operators.sequence import segmented_lag, segmented_running_max
+from tickforge.operators.sequence import segmented_lag
 from tickforge.operators.ticks import TICK_RECORDS_SQL, event_key
 
 EVENT_ORDER = ["trade_timestamp", "timestamp", "partition", "offset"]
@@ -325,17 +327,33 @@ def price_jumps(ticks: DataFrame, threshold: float = 0.05) -> DataFrame:
 
 
 def max_drawdown(ticks: DataFrame) -> DataFrame:
-    """Largest 1 - price / running peak per code and KST day, with the first tick attaining it."""
+    """Largest 1 - price / running peak per code and KST day, with the first tick attaining it.
+
+    Each hour is reduced to its highest price, its first lowest price and its largest
+    fall from a peak of the same hour. A fall from an earlier hour's peak is largest at
+    the hour's lowest price, so these few figures give the day's without its ticks."""
     t = (ticks.where(F.col("trade_price") > 0)
-         .select("code", "trade_price", "trade_timestamp", "timestamp", "partition", "offset",
+         .select("code", "trade_price", F.struct(*EVENT_ORDER).alias("at"), _hour_segment().alias("_seg"),
                  tc.local_date(F.col("trade_timestamp")).alias("trade_date")))
-    r = segmented_running_max(t, ["code", "trade_date"], EVENT_ORDER, _hour_segment(), "trade_price", "peak")
-    r = r.withColumn("dd", 1 - F.col("trade_price") / F.col("peak"))
-    # Best drawdown first, earliest tick on ties; the first tick of the day decides when nothing falls.
-    order = F.struct((-F.col("dd")).alias("a"), *[F.col(c) for c in EVENT_ORDER])
-    best = r.groupBy("code", "trade_date").agg(F.min_by(F.struct("dd", "peak", "trade_price"), order).alias("_b"))
-    return best.select("code", "trade_date", F.col("_b.dd").alias("max_drawdown"),
-                       F.col("_b.peak").alias("peak_price"), F.col("_b.trade_price").alias("trough_price"))
+    hour = ["code", "trade_date", "_seg"]
+    so_far = Window.partitionBy(*hour).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+
+    def fall(peak: Column, price: Column, at: Column) -> Column:
+        # Sorts the largest fall first, then the earliest tick.
+        return F.struct((price / peak - 1).alias("change"), at.alias("at"), peak.alias("peak"), price.alias("price"))
+
+    t = t.withColumn("_peak", F.max("trade_price").over(so_far))
+    hours = t.groupBy(*hour).agg(
+        F.max("trade_price").alias("_top"), F.min(F.struct("trade_price", "at")).alias("_low"),
+        F.min(fall(F.col("_peak"), F.col("trade_price"), F.col("at"))).alias("_own"))
+    before = Window.partitionBy("code", "trade_date").orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.withColumn("_before", F.max("_top").over(before))
+    carried = F.when(F.col("_before").isNotNull(), fall(F.col("_before"), F.col("_low.trade_price"), F.col("_low.at")))
+    # After a NaN price the peak is NaN for the rest of the day.
+    worst = F.when(F.isnan("_before"), carried).otherwise(F.least("_own", carried))
+    best = hours.groupBy("code", "trade_date").agg(F.min(worst).alias("_b"))
+    return best.select("code", "trade_date", (1 - F.col("_b.price") / F.col("_b.peak")).alias("max_drawdown"),
+                       F.col("_b.peak").alias("peak_price"), F.col("_b.price").alias("trough_price"))
 
 
 def empty_minute_gaps(ticks: DataFrame) -> DataFrame:
@@ -350,17 +368,19 @@ def empty_minute_gaps(ticks: DataFrame) -> DataFrame:
 
 
 def minute_price_grid(ticks: DataFrame) -> DataFrame:
-    """Last known price at each minute end from a code's first to last minute, filled forward."""
-    per = ticks.groupBy("code", _minute().alias("_m")).agg(F.max_by("trade_price", event_key()).alias("_p"))
-    span = per.groupBy("code").agg(F.min("_m").alias("_lo"), F.max("_m").alias("_hi"))
-    grid = span.select("code", F.explode(F.sequence("_lo", "_hi", F.lit(tc.MINUTE_MS))).alias("_m"))
-    j = grid.join(per, ["code", "_m"], "left")
-    w = Window.partitionBy("code").orderBy("_m").rowsBetween(Window.unboundedPreceding, 0)
-    # Carry the last minute that had ticks; a NaN price is a value and is carried too.
-    j = j.withColumn("_has", F.col("_p").isNotNull() | F.isnan(F.col("_p")))
-    filled = j.withColumn("price", F.last(F.when(F.col("_has"), F.struct("_p")), ignorenulls=True).over(w)["_p"])
-    return filled.select("code", tc.ms_to_ts(F.col("_m")).alias("window_start"), "price",
-                         (~F.col("_has")).alias("filled"))
+    """Last known price at each minute end from a code's first to last minute, filled forward.
+
+    A minute with ticks also yields the quiet minutes up to the next one, day by day, so
+    that a long gap is never one array."""
+    per = ticks.groupBy("code", _minute().alias("_m")).agg(F.max_by("trade_price", event_key()).alias("price"))
+    following = F.lead("_m").over(Window.partitionBy("code").orderBy("_m"))
+    last = F.coalesce(following - tc.MINUTE_MS, F.col("_m"))
+    days = per.withColumn("_last", last).select(
+        "*", F.explode(F.sequence("_m", "_last", F.lit(tc.DAY_MS))).alias("_day"))
+    day_end = F.least(F.col("_day") + tc.DAY_MS - tc.MINUTE_MS, F.col("_last"))
+    grid = days.select("code", "price", "_m", F.explode(F.sequence("_day", day_end, F.lit(tc.MINUTE_MS))).alias("_g"))
+    return grid.select("code", tc.ms_to_ts(F.col("_g")).alias("window_start"), "price",
+                       (F.col("_g") != F.col("_m")).alias("filled"))
 
 
 def market_breadth(ticks: DataFrame) -> DataFrame:
@@ -401,30 +421,30 @@ def moving_averages(candles: DataFrame) -> DataFrame:
     return c.select("code", "window_start", "close", sma(5).alias("sma_5"), sma(20).alias("sma_20"))
 
 
-EMA_SCHEMA = T.StructType([T.StructField("code", T.StringType()), T.StructField("window_start", T.TimestampType()),
-                           T.StructField("close", T.DoubleType()), T.StructField("ema", T.DoubleType())])
-
-
 def ema_price(candles: DataFrame, span: int = 20) -> DataFrame:
-    """Recursive EMA of closes per code with a = 2 / (span + 1).
+    """Exponential average of closes per code with a = 2 / (span + 1) for a span above 1, starting at the first close.
 
-    The recursion has no stable closed form over long histories, so each code's
-    candle sequence (bounded by minutes in the span, not by ticks) is folded in
-    a grouped pandas task."""
+    Written out, an average is the sum of all earlier closes weighted by a * (1 - a)^age.
+    Each block of candles sums its own closes by these weights, and takes over the
+    previous blocks' averages at its start as one value. After a NaN or infinite close the
+    average stays NaN or infinite, as in the step-by-step rule."""
     a = 2.0 / (span + 1)
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("window_start")
-        closes = pdf["close"].to_numpy(dtype="float64")
-        out = np.empty_like(closes)
-        e = 0.0
-        for i, c in enumerate(closes):
-            e = c if i == 0 else a * c + (1 - a) * e
-            out[i] = e
-        return pd.DataFrame({"code": pdf["code"], "window_start": pdf["window_start"], "close": closes, "ema": out})
-
-    c = candles.where(F.col("close").isNotNull()).select("code", "window_start", "close")
-    return c.groupBy("code").applyInPandas(fold, EMA_SCHEMA)
+    # Over one block a weight fades to e^-50, so what lies two blocks back vanishes in a double.
+    block = math.ceil(50 / -math.log(1 - a))
+    keep = F.lit(1.0 - a)
+    close = F.col("close")
+    finite = ~F.isnan(close) & (F.abs(close) != float("inf"))
+    by_code = Window.partitionBy("code").orderBy("_ms")
+    c = _candle_ms(candles.where(close.isNotNull()).select("code", "window_start", "close"))
+    c = c.withColumn("_n", F.row_number().over(by_code) - 1).withColumn("_odd", F.sum(
+        F.when(finite, 0.0).otherwise(close)).over(by_code.rowsBetween(Window.unboundedPreceding, 0)))
+    c = c.withColumn("_block", F.floor(F.col("_n") / block)).withColumn("_k", F.col("_n") % block)
+    weighted = F.when(finite, close).otherwise(0.0) * F.when(F.col("_n") == 0, 1.0).otherwise(a) / F.pow(keep, "_k")
+    in_block = Window.partitionBy("code", "_block").orderBy("_n").rowsBetween(Window.unboundedPreceding, 0)
+    c = c.withColumn("_own", F.sum(weighted).over(in_block) * F.pow(keep, "_k"))
+    previous = Window.partitionBy("code").orderBy("_block").rangeBetween(-1, -1)
+    carried = F.coalesce(F.max_by("_own", "_n").over(previous), F.lit(0.0)) * F.pow(keep, F.col("_k") + 1)
+    return c.select("code", "window_start", "close", (F.col("_own") + carried + F.col("_odd")).alias("ema"))
 
 
 def realized_volatility(candles: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,6 +64,56 @@ def ohlcv_candles(ticks: DataFrame, width: str | int = "1 minute", order: str =
         "open", "high", "low", "close", "volume")
 
 
+def candle_differences(ticks: DataFrame) -> DataFrame:
+    """Minutes whose candle from every record differs from the one of the live series.
+
+    The live series holds one tick per code and millisecond, the last to arrive, and only
+    ticks with a code and a price. Both candles come from the same records, reduced to one
+    row per code and millisecond. Volumes are added as decimals where these hold every
+    value exactly, so that the order of adding never shows up as a difference."""
+    price, volume = F.col("trade_price"), F.col("trade_volume")
+    valid = F.col("code").isNotNull() & price.isNotNull()
+    per_ms = ticks.groupBy("code", "trade_timestamp").agg(
+        F.min_by("trade_price", arrival_key()).alias("_first"), F.max_by("trade_price", arrival_key()).alias("_last"),
+        F.max("trade_price").alias("_high"), F.min("trade_price").alias("_low"), *_sum_parts(volume),
+        F.max_by(F.struct(price.alias("price"), (F.coalesce(volume, F.lit(0.0)) + 0.0).alias("volume")),
+                 F.when(valid, arrival_key())).alias("_live"))
+    live, at = F.col("_live.price"), F.col("trade_timestamp")
+    live_at = F.when(live.isNotNull(), at)
+    minutes = per_ms.groupBy("code", tc.floor_to(at, tc.MINUTE_MS).alias("_ws")).agg(
+        F.min_by("_first", at).alias("archive_open"), F.max("_high").alias("archive_high"),
+        F.min("_low").alias("archive_low"), F.max_by("_last", at).alias("archive_close"),
+        _sum_of_parts(F.col("_exact"), F.col("_is_exact"), F.col("_sum")).alias("archive_volume"),
+        F.min_by(live, live_at).alias("live_open"), F.max(live).alias("live_high"), F.min(live).alias("live_low"),
+        F.max_by(live, live_at).alias("live_close"),
+        _sum_of_parts(_decimal(F.col("_live.volume")), _is_exact(F.col("_live.volume")), F.col("_live.volume")
+                      ).alias("live_volume"))
+    values = ["open", "high", "low", "close", "volume"]
+    same = F.col("live_open").isNotNull()
+    for v in values:
+        same = same & F.col(f"archive_{v}").eqNullSafe(F.col(f"live_{v}"))
+    return minutes.where(~same).select("code", tc.ms_to_ts(F.col("_ws")).alias("window_start"),
+                                       *[f"archive_{v}" for v in values], *[f"live_{v}" for v in values])
+
+
+def _decimal(value: Column) -> Column:
+    return value.try_cast("decimal(38,18)")
+
+
+def _is_exact(value: Column) -> Column:
+    return F.when(value.isNotNull(), F.coalesce(_decimal(value).cast("double") == value, F.lit(False)))
+
+
+def _sum_parts(value: Column) -> list[Column]:
+    return [F.try_sum(_decimal(value)).alias("_exact"), F.bool_and(_is_exact(value)).alias("_is_exact"),
+            F.sum(value).alias("_sum")]
+
+
+def _sum_of_parts(exact: Column, is_exact: Column, plain: Column) -> Column:
+    """Sum of decimals if all are exact and the total fits, else of doubles."""
+    return F.coalesce(F.when(F.bool_and(is_exact), F.try_sum(exact).cast("double")), F.sum(plain))
+
+
 def with_event_time(ticks: DataFrame, precision: str = "second") -> DataFrame:
     """Add `event_time`: the trade time as a timestamp truncated to `precision`.
 

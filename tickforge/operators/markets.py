@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MARKET_ITEM = T.StructType([T.StructField(n, T.StringType()) for n in
+MARKET_ITEM = T.StructType([T.StructField(n, T.VariantType()) for n in
                             ["market", "english_name", "local_name", "market_warning"]])
 
 
@@ -58,17 +58,24 @@ WHERE NOT EXISTS (SELECT 1 FROM sets s WHERE s.fetched_at = f.fetched_at AND s.m
 """
 
 
+def _text(value: Column) -> Column:
+    """The text of a JSON string; null for any other JSON value."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
 def successful_responses(lists: DataFrame) -> DataFrame:
     """Distinct status-200 rows whose body is exactly one JSON array of objects,
-    with the parsed `items`."""
+    with the parsed `items`. A field that is no JSON string reads as null."""
     body = F.col("body")
-    arr = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(T.ArrayType(MARKET_ITEM)))
+    arr = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(T.ArrayType(MARKET_ITEM)),
+                      {"allowSingleQuotes": "false"})
     r = lists.where(F.col("status") == 200).select("fetched_at", "status", "body").distinct()
     r = r.select("fetched_at", "body", arr.alias("_a"))
-    first = F.get(F.col("_a"), 0)
+    first = F.get(F.col("_a"), F.lit(0))
     ok = ((F.size("_a") == 1) & first.isNotNull() & body.rlike(r"\][ \t\r\n]*$")
           & F.forall(first, lambda x: x.isNotNull()))
-    return r.where(F.coalesce(ok, F.lit(False))).select("fetched_at", first.alias("items"))
+    items = F.transform(first, lambda x: F.struct(*[_text(x[f]).alias(f) for f in MARKET_ITEM.names]))
+    return r.where(F.coalesce(ok, F.lit(False))).select("fetched_at", items.alias("items"))
 
 
 def krw_markets(lists: DataFrame, prefix: str = "KRW-") -> DataFrame:
@@ -77,9 +84,9 @@ def krw_markets(lists: DataFrame, prefix: str = "KRW-") -> DataFrame:
     Distinct responses fetched at the same instant count as one response (the
     union of their items), here and in `market_list_changes`."""
     resp = successful_responses(lists)
-    # One row per fetch: the response list is small, so a global window is fine.
-    latest = resp.withColumn("_top", F.max("fetched_at").over(Window.partitionBy())).where(
-        F.col("fetched_at") == F.col("_top"))
+    # One row, so the bodies stay where they were parsed.
+    newest = resp.agg(F.max("fetched_at").alias("fetched_at"))
+    latest = resp.join(F.broadcast(newest), "fetched_at")
     items = latest.select("fetched_at", F.explode("items").alias("i")).select("fetched_at", "i.*")
     items = items.where(F.col("market").startswith(prefix))
     return (items.groupBy("market").agg(F.first("english_name").alias("english_name"),

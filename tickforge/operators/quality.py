@@ -11,7 +11,7 @@ from tickforge.functions import jsonparse as J
 from tickforge.functions import timecols as tc
 from tickforge.functions.schemas import FULL_FIELDS, FIELD_TYPES, struct_of
 from tickforge.operators.sequence import segmented_lag
-from tickforge.operators.ticks import arrival_key, dedupe_records, is_valid, parse_records
+from tickforge.operators.ticks import ENVELOPE, arrival_key, dedupe_records, is_valid, parse_records
 
 OFFSET_SEGMENT = 1 << 20
 # Every full-schema key read as text: non-null exactly when present with a non-null value.
@@ -212,11 +212,11 @@ def replay_offset_range(log: DataFrame, stop_ms: int) -> DataFrame:
     stop = tc.ms_to_ts(F.lit(stop_ms))
     committed = (log.where(F.col("timestamp") < stop).groupBy("partition")
                  .agg(F.max("offset").alias("committed_offset")))
-    r = parse_records(log, ["code", "trade_price", "trade_timestamp"])
-    # One row per topic partition: a proven bound, and a broadcast keeps a hot
-    # partition from landing in one join task.
-    j = r.join(F.broadcast(committed), "partition", "left").where(
+    # One row per topic partition: a proven bound, and a broadcast keeps a hot partition
+    # from landing in one join task. Only what a restart reads is parsed.
+    tail = log.join(F.broadcast(committed), "partition", "left").where(
         F.col("committed_offset").isNull() | (F.col("offset") > F.col("committed_offset")))
+    j = parse_records(tail, ["code", "trade_price", "trade_timestamp"], envelope=[*ENVELOPE, "committed_offset"])
     return j.groupBy("partition").agg(
         F.first("committed_offset").alias("committed_offset"), F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"), F.count(F.lit(1)).alias("records"),

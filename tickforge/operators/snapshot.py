@@ -133,14 +133,15 @@ def top_n(boards: DataFrame, n: int = 3) -> DataFrame:
     return boards.where(F.col("rank") <= n).select("board", "rank", "code", "score")
 
 
-def symbol_card(snapshot: DataFrame, boards: DataFrame, code: str) -> DataFrame:
-    ranks = (boards.where(F.col("code") == code).groupBy("code").pivot("board", BOARDS).agg(F.first("rank")))
-    ranks = ranks.select("code", *[F.col(b).alias(f"_rank_{b}") for b in BOARDS])
-    return (snapshot.where(F.col("code") == code).withColumn("trade_value", trade_value())
-            .join(ranks, "code", "left")
-            .select(*SNAPSHOT_COLUMNS, "trade_value", F.col("_rank_volume_24h").alias("volume_rank"),
-                    F.col("_rank_change_rate").alias("change_rate_rank"),
-                    F.col("_rank_trade_value_24h").alias("trade_value_rank")))
+def symbol_card(snapshot: DataFrame, code: str) -> DataFrame:
+    """One symbol's figures with its rank among all symbols on each board."""
+    def rank(score: str) -> Column:
+        return F.row_number().over(Window.orderBy(*score_order(score))).cast("long")
+
+    ranked = snapshot.withColumn("trade_value", trade_value()).select(
+        *SNAPSHOT_COLUMNS, "trade_value", rank("acc_trade_volume_24h").alias("volume_rank"),
+        rank("change_rate").alias("change_rate_rank"), rank("trade_value").alias("trade_value_rank"))
+    return ranked.where(F.col("code") == code)
 
 
 def compare_volumes(snapshot: DataFrame, prefix: str = "KRW-") -> DataFrame:

@@ -171,19 +171,22 @@ def normalize(ticks: DataFrame) -> DataFrame:
     return out
 
 
-def clean_ticks_frame(log: DataFrame) -> DataFrame:
-    """Typed valid ticks: envelope, the twelve fields and the KST trade date."""
-    t = valid_ticks(log, FULL_FIELDS)
+def checked_records(log: DataFrame) -> DataFrame:
+    """Every record once, with its typed fields and first failing reason; only rejected ones keep their raw value."""
+    r = parse_records(log, FULL_FIELDS, with_reason=True, keep_value=True, dedupe=False)
+    return dedupe_records(r.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))))
+
+
+def clean_ticks_frame(checked: DataFrame) -> DataFrame:
+    """Typed valid ticks of `checked_records`: envelope, the twelve fields and the KST trade date."""
     fields = [F.col(MSG_TS).alias("timestamp") if f == "timestamp" else F.col(f) for f in FULL_FIELDS]
-    return t.select(
+    return checked.where(F.col("reason").isNull()).select(
         "partition", "offset", F.col("timestamp").alias("log_time"), *fields,
         tc.local_date(F.col("trade_timestamp")).alias("trade_date"),
     )
 
 
-def rejected_records(log: DataFrame) -> DataFrame:
-    """Non-valid records with their raw value and first failing reason."""
-    r = parse_records(log, ["code", "trade_price", "trade_timestamp"], with_reason=True, keep_value=True,
-                      dedupe=False)
-    return dedupe_records(r.where(F.col("reason").isNotNull())).select(
+def rejected_records(checked: DataFrame) -> DataFrame:
+    """Non-valid records of `checked_records` with their raw value and first failing reason."""
+    return checked.where(F.col("reason").isNotNull()).select(
         "topic", "partition", "offset", F.col("timestamp").alias("log_time"), "value", "reason")

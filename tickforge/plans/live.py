@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tickforge.functions import timecols as tc
 from tickforge.operators import series as S
 from tickforge.operators import snapshot as N
-from tickforge.operators.candles import ohlcv_candles, filter_trading_day
+from tickforge.operators import candles as C
+from tickforge.operators.candles import filter_trading_day
 from tickforge.functions.schemas import TRADE_FIELDS
 from tickforge.operators.ticks import arrival_key, normalize, parse_records, valid_ticks
 from tickforge.sources.tables import read_tick_log
@@ -53,8 +54,7 @@ def top_movers(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
 
 
 def symbol_card(spark: SparkSession, data_dir: str, code: str = "KRW-BTC") -> DataFrame:
-    snap = latest_snapshot(spark, data_dir)
-    return N.symbol_card(snap, N.rank_boards(snap), code)
+    return N.symbol_card(latest_snapshot(spark, data_dir), code)
 
 
 def compare_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,19 +107,7 @@ def live_candles(spark: SparkSession, data_dir: str, code: str = "KRW-BTC") -> D
 
 def candle_source_diff(spark: SparkSession, data_dir: str, day: str = "2025-11-05") -> DataFrame:
     """Minutes where archive candles (every message) and live-series candles differ."""
-    log = read_tick_log(spark, data_dir)
-    archive = ohlcv_candles(filter_trading_day(parse_records(log, TRADE_FIELDS), day))
-    start, end = tc.day_bounds_ms(tc.as_date(day))
-    live = S.live_candles(series_frame(spark, data_dir)).where(
-        (F.col("window_start") >= tc.ms_to_ts(F.lit(start))) & (F.col("window_start") < tc.ms_to_ts(F.lit(end))))
-    vals = ["open", "high", "low", "close", "volume"]
-    a = archive.select("code", "window_start", *[F.col(v).alias(f"archive_{v}") for v in vals], F.lit(True).alias("_a"))
-    b = live.select("code", "window_start", *[F.col(v).alias(f"live_{v}") for v in vals], F.lit(True).alias("_b"))
-    j = a.join(b, ["code", "window_start"], "full_outer")
-    same = F.col("_a").isNotNull() & F.col("_b").isNotNull()
-    for v in vals:
-        same = same & F.col(f"archive_{v}").eqNullSafe(F.col(f"live_{v}"))
-    return j.where(~same).select("code", "window_start", *[f"archive_{v}" for v in vals], *[f"live_{v}" for v in vals])
+    return C.candle_differences(filter_trading_day(parse_records(read_tick_log(spark, data_dir), TRADE_FIELDS), day))
 
 
 def leaderboard_history(spark: SparkSession, data_dir: str, board_size: int = 10) -> DataFrame:
@@ -141,12 +129,12 @@ def leaderboard_history(spark: SparkSession, data_dir: str, board_size: int = 10
     per_hour = (ticks.withColumn("_h", tc.floor_to(tc.ts_to_ms(F.col("timestamp")), tc.HOUR_MS) + tc.HOUR_MS)
                 .groupBy("code", "_h").agg(F.max_by("acc_trade_volume_24h", arrival_key()).alias("score"))
                 .where(F.col("_h") <= last_h))
-    grid = (per_hour.groupBy("code").agg(F.min("_h").alias("_first"))
-            .select("code", F.explode(F.sequence(F.greatest(F.col("_first"), F.lit(first_h)), F.lit(last_h),
-                                                 F.lit(tc.HOUR_MS))).alias("_h")))
-    grid = grid.join(per_hour, ["code", "_h"], "left")
-    carry = Window.partitionBy("code").orderBy("_h").rowsBetween(Window.unboundedPreceding, 0)
-    filled = grid.withColumn("score", F.last("score", ignorenulls=True).over(carry))
+    # A code's score stands from its hour until the code's next one.
+    following = F.lead("_h").over(Window.partitionBy("code").orderBy("_h"))
+    spans = per_hour.select("code", "score", F.greatest(F.col("_h"), F.lit(first_h)).alias("_from"),
+                            F.coalesce(following - tc.HOUR_MS, F.lit(last_h)).alias("_to"))
+    filled = spans.where(F.col("_from") <= F.col("_to")).select(
+        "code", "score", F.explode(F.sequence("_from", "_to", F.lit(tc.HOUR_MS))).alias("_h"))
     w = Window.partitionBy("_h").orderBy(*N.score_order())
     ranked = filled.withColumn("rank", F.row_number().over(w).cast("long")).where(F.col("rank") <= board_size)
     return ranked.select(tc.ms_to_ts(F.col("_h")).alias("hour_end"), "rank", "code", "score")

@@ -6,6 +6,7 @@ nothing is collected to the driver except scalar bounds where noted.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from tickforge.operators import frames as FR
 from tickforge.operators import markets as M
 from tickforge.operators import progress as P
 from tickforge.operators import quality as Q
-from tickforge.operators.ticks import clean_ticks_frame, rejected_records, valid_ticks
+from tickforge.operators.ticks import checked_records, clean_ticks_frame, rejected_records, valid_ticks
 from tickforge.plans.archive import candles_frame
 from tickforge.sources import tables as TB
 from tickforge.sources.sinks import publish_ticks, write_partitioned
@@ -34,12 +35,15 @@ def _ticks(spark, data_dir, fields):
 # ------------------------------------------------------------------ typed ticks
 
 def clean_ticks(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Write the typed tick table (by trade_date) and the quarantine; return the ticks."""
+    """Write the typed tick table (by trade_date) and the quarantine; return the ticks.
+
+    The topic is parsed once; its typed records wait on the executors' disks for both writes."""
     root = out_path or fresh_dir(spark, "clean_ticks")
-    log = _log(spark, data_dir)
-    write_partitioned(clean_ticks_frame(log), f"{root}/ticks", ["trade_date"], spread_by=["partition", "offset"])
-    write_partitioned(rejected_records(log).withColumn("log_date", tc.local_date(tc.ts_to_ms(F.col("log_time")))),
-                      f"{root}/quarantine", ["log_date"], spread_by=["partition", "offset"])
+    checked = checked_records(_log(spark, data_dir)).persist(StorageLevel.DISK_ONLY)
+    write_partitioned(clean_ticks_frame(checked), f"{root}/ticks", ["trade_date"], ["partition", "offset"])
+    rejected = rejected_records(checked).withColumn("log_date", tc.local_date(tc.ts_to_ms(F.col("log_time"))))
+    write_partitioned(rejected, f"{root}/quarantine", ["log_date"], ["partition", "offset"])
+    checked.unpersist()
     cols = ["partition", "offset", "log_time", *FULL_FIELDS, "trade_date"]
     return spark.read.parquet(f"{root}/ticks").select(*cols)
 

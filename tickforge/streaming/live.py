@@ -115,7 +115,6 @@ def _merge_snapshot(spark: SparkSession, out_dir: str, batch_id: int, ticks: Dat
 def _live_batch(out_dir: str):
     def write(raw: DataFrame, batch_id: int) -> None:
         spark = raw.sparkSession
-        # Parse inside the batch: a batch from few input splits is spread over the cores first.
         batch = parse_records(spread(raw, ["topic", "partition", "offset"]), FULL_FIELDS, with_reason=True,
                               keep_value=True, dedupe=False)
         batch.persist()

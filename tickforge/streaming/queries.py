@@ -106,43 +106,6 @@ def stream_subscribed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_append(spark, ST.subscribed_ticks(_source(spark, data_dir), markets), "stream-subscribed")
 
 
-def stream_tick_preview(raw: DataFrame, rows_per_batch: int = 20):
-    """Print the five preview fields of every micro-batch, untruncated."""
-    return (ST.preview(raw).writeStream.format("console").option("truncate", False)
-            .option("numRows", rows_per_batch))
-
-
-def print_batch(batch: DataFrame, batch_id: int, out=None) -> None:
-    """Print every row of a micro-batch, untruncated.
-
-    Rows stream to the driver one partition at a time (`toLocalIterator`), so
-    printing a large batch never holds it whole in driver memory."""
-    import sys
-    out = out or sys.stdout
-    cols = batch.columns
-    print(f"-- batch {batch_id}: " + " | ".join(cols), file=out)
-    for row in batch.toLocalIterator():
-        print(" | ".join("null" if row[c] is None else str(row[c]) for c in cols), file=out)
-
-
-def tick_preview_console(spark: SparkSession, data_dir: str, out=None) -> DataFrame:
-    """Connectivity check: print the preview fields of every record, batch by batch."""
-    root = fresh_dir(spark, "stream-preview")
-    write = runner.batch_writer(os.path.join(root, "out"))
-
-    def show_and_keep(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            print_batch(batch, batch_id, out)
-            write(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    runner.run_available(ST.preview(_source(spark, data_dir)), os.path.join(root, "checkpoint"), mode="append",
-                         foreach_batch=show_and_keep)
-    return runner.read_batches(spark, os.path.join(root, "out")).drop("batch")
-
-
 def live_market_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live job over the whole topic and return the final snapshot."""
     root = fresh_dir(spark, "live")

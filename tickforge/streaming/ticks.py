@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickforge.functions import timecols as tc
-from tickforge.functions.schemas import PREVIEW_FIELDS, TRADE_FIELDS
-from tickforge.operators.ticks import MSG_TS, TICK_RECORDS_SQL, arrival_key, event_key, is_valid, parse_records
+from tickforge.functions.schemas import TRADE_FIELDS
+from tickforge.operators.ticks import TICK_RECORDS_SQL, arrival_key, event_key, is_valid, parse_records
 
 CANDLE_KEYS = ["code", "_ws"]
 
@@ -68,10 +68,6 @@ SELECT code, make_timestamp(min(trade_timestamp) * 1000) AS session_start,
 FROM s GROUP BY code, sid
 """
 
-TICK_PREVIEW_SQL = f"""
-SELECT type, code, trade_price, acc_trade_volume, msg_timestamp AS timestamp FROM ({_REC}) r
-"""
-
 
 def stream_records(raw: DataFrame, fields: list[str], dedupe: bool = True) -> DataFrame:
     """Parsed records; landing copies are dropped with keyed state when `dedupe`."""
@@ -157,9 +153,3 @@ def subscribed_ticks(raw: DataFrame, markets: DataFrame) -> DataFrame:
         is_valid() & (F.col("type") == "ticker"))
     m = F.broadcast(markets.select(F.col("market").alias("code")).distinct())
     return t.join(m, "code", "left_semi").select("partition", "offset", "code", "trade_timestamp", "trade_price")
-
-
-def preview(raw: DataFrame) -> DataFrame:
-    """The five preview fields of every record (all null for damaged payloads)."""
-    r = stream_records(raw, PREVIEW_FIELDS)
-    return r.select("type", "code", "trade_price", "acc_trade_volume", F.col(MSG_TS).alias("timestamp"))
