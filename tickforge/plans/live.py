@@ -20,6 +20,7 @@ from tickforge.operators import candles as C
 from tickforge.operators.candles import filter_trading_day
 from tickforge.functions.schemas import TRADE_FIELDS
 from tickforge.operators.ticks import arrival_key, normalize, parse_records, valid_ticks
+from tickforge.sources.store import FolderStore, stored_entries
 from tickforge.sources.tables import read_tick_log
 from tickforge.sources.workdir import fresh_dir
 
@@ -164,8 +165,12 @@ def serving_records(series: DataFrame, snapshot: DataFrame, boards: DataFrame) -
 
 
 def serving_records_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the store records of the whole topic to a store in the shared folder; return its content."""
+    folder = fresh_dir(spark, "store")
     snap = latest_snapshot(spark, data_dir)
-    return serving_records(series_frame(spark, data_dir), snap, N.rank_boards(snap))
+    records = serving_records(series_frame(spark, data_dir), snap, N.rank_boards(snap))
+    export_serving_records(records, lambda: FolderStore(folder), chunk=100_000)
+    return stored_entries(spark, folder)
 
 
 def export_serving_records(records: DataFrame, client_factory: Callable[[], object], chunk: int = 500) -> None:

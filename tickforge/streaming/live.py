@@ -11,16 +11,20 @@ One streaming query; its `foreachBatch` parses each record once and writes
   whole and ranks all of it, quiet symbols included;
 * the three leaderboards over that snapshot.
 
-Outputs live under one folder: `series/`, `quarantine/`, `snapshot/`, `boards/`,
-each holding `batch=<id>` folders rewritten on replay. Batch N reads only batch
-N-1's committed snapshot, so a restart from the checkpoint neither loses nor
-doubles anything.
+Outputs live under one folder: `series/`, `quarantine/`, `snapshot/`, `boards/`.
+A batch that runs again rewrites its own folders and reads only the snapshot its
+predecessor committed, so a restart from the checkpoint neither loses nor doubles
+anything. Old folders are reused or merged, so their number stays small.
+
+With a `store`, each batch also writes what it changed to a key-value store; if that
+fails, so does the batch, and it runs again after a restart.
 """
 
 from __future__ import annotations
 
 import math
 import os
+import time
 from dataclasses import dataclass, field
 from typing import Callable
 
@@ -31,7 +35,8 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from tickforge.functions.schemas import FULL_FIELDS
 from tickforge.operators import series as S
 from tickforge.operators import snapshot as N
-from tickforge.operators.ticks import arrival_key, is_valid, normalize, parse_records
+from tickforge.operators.ticks import arrival_key, dedupe_records, normalize, parse_records, rejected_records
+from tickforge.plans.live import export_serving_records, serving_records
 from tickforge.sources.tables import spread
 from tickforge.streaming import runner
 
@@ -77,8 +82,14 @@ class LivePipeline:
     gauges: ProgressGauges | None = None
 
     def stop(self) -> None:
-        """Clean stop: each query finishes its current batch and commits it."""
+        """Stop each query once the batch it is working on is done and committed.
+
+        A batch that starts in that very moment is cancelled; it runs again, whole, after a restart."""
         for q in self.queries:
+            done = q.lastProgress and q.lastProgress["batchId"]
+            while q.isActive and q.status["isTriggerActive"] and (
+                    q.lastProgress and q.lastProgress["batchId"]) == done:
+                time.sleep(0.05)
             q.stop()
 
     def await_all(self) -> None:
@@ -98,8 +109,7 @@ def _merge_snapshot(spark: SparkSession, out_dir: str, batch_id: int, ticks: Dat
                        F.col("offset").alias("_offset"))
     cand = ticks.select("code", F.struct(*fields).alias("_s"), arrival.alias("_k"))
     if batch_id > 0:
-        prev_path = os.path.join(out_dir, "snapshot", f"batch={batch_id - 1}")
-        prev = spark.read.parquet(prev_path).select(
+        prev = runner.read_current(spark, os.path.join(out_dir, "snapshot"), batch_id - 1).select(
             "code", F.struct(F.col("trade_price"), F.col("timestamp").alias("trade_timestamp"),
                              "acc_trade_volume_24h", F.col("change_rate").alias("signed_change_rate"),
                              "high_price", "low_price", "trade_volume").alias("_s"),
@@ -112,7 +122,7 @@ def _merge_snapshot(spark: SparkSession, out_dir: str, batch_id: int, ticks: Dat
                        *[F.col(f"_l._k.{k}") for k in SNAPSHOT_KEY])
 
 
-def _live_batch(out_dir: str):
+def _live_batch(out_dir: str, store: Callable[[int], object] | None, merge_every: int):
     def write(raw: DataFrame, batch_id: int) -> None:
         spark = raw.sparkSession
         batch = parse_records(spread(raw, ["topic", "partition", "offset"]), FULL_FIELDS, with_reason=True,
@@ -129,14 +139,16 @@ def _live_batch(out_dir: str):
             pts = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(src).alias("value"))
                             for m, src in S.METRICS.items()])
             series = per_ms.select("code", "ts_ms", "arrival_time", "partition", "offset", F.inline(pts))
-            series.write.mode("overwrite").parquet(os.path.join(out_dir, "series", f"batch={batch_id}"))
-            (batch.where(F.col("reason").isNotNull())
-             .select("topic", "partition", "offset", F.col("timestamp").alias("log_time"), "value", "reason")
-             .write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", f"batch={batch_id}")))
+            runner.write_added(series, os.path.join(out_dir, "series"), batch_id, merge_every)
+            runner.write_added(dedupe_records(rejected_records(batch)), os.path.join(out_dir, "quarantine"), batch_id,
+                               merge_every)
             snapshot = _merge_snapshot(spark, out_dir, batch_id, valid).persist()
-            snapshot.write.mode("overwrite").parquet(os.path.join(out_dir, "snapshot", f"batch={batch_id}"))
-            N.rank_boards(snapshot.select(*N.SNAPSHOT_COLUMNS)).write.mode("overwrite").parquet(
-                os.path.join(out_dir, "boards", f"batch={batch_id}"))
+            runner.write_current(snapshot, os.path.join(out_dir, "snapshot"), batch_id)
+            boards = N.rank_boards(snapshot.select(*N.SNAPSHOT_COLUMNS))
+            runner.write_current(boards, os.path.join(out_dir, "boards"), batch_id)
+            if store:
+                changed = snapshot.join(valid.select("code").distinct(), "code", "left_semi")
+                export_serving_records(serving_records(series, changed, boards), lambda: store(batch_id))
             snapshot.unpersist()
             valid.unpersist()
         finally:
@@ -145,28 +157,38 @@ def _live_batch(out_dir: str):
 
 
 def run_live_pipeline(raw: DataFrame, out_dir: str, checkpoint_dir: str, trigger: str | None = "5 seconds",
-                      publish: Callable[..., None] | None = None) -> LivePipeline:
+                      publish: Callable[..., None] | None = None, store: Callable[[int], object] | None = None,
+                      merge_every: int = 720) -> LivePipeline:
     """Start the live job on a stream of landed topic rows.
 
-    `trigger=None` processes what is available and stops (replay/backfill)."""
+    `trigger=None` processes what is available and stops (replay/backfill).
+    `store(batch_id)` runs on the executors and returns a client with `write(rows)`. The
+    store keeps what was written last, so the stream has to deliver a symbol's records in
+    arrival order, as a topic keyed by symbol does.
+    `merge_every` batches of series and quarantine become one folder (720: one an hour)."""
     spark = raw.sparkSession
     gauges = ProgressGauges(publish)
     spark.streams.addListener(gauges)
     q = runner.start(raw, os.path.join(checkpoint_dir, "live"), mode="append", trigger=trigger,
-                     foreach_batch=_live_batch(out_dir))
+                     foreach_batch=_live_batch(out_dir, store, merge_every))
     return LivePipeline(out_dir=out_dir, queries=[q], gauges=gauges)
 
 
 def live_series(spark: SparkSession, out_dir: str) -> DataFrame:
     """The series table as of the last batch: last-arriving value per key."""
-    t = spark.read.parquet(os.path.join(out_dir, "series"))
+    t = runner.read_added(spark, os.path.join(out_dir, "series"))
     return (t.groupBy("code", "metric", "ts_ms")
             .agg(F.max_by("value", F.struct("arrival_time", "partition", "offset")).alias("value")))
 
 
 def live_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
-    return runner.latest_batch(spark, os.path.join(out_dir, "snapshot")).select(*N.SNAPSHOT_COLUMNS)
+    return runner.read_current(spark, os.path.join(out_dir, "snapshot")).select(*N.SNAPSHOT_COLUMNS)
 
 
 def live_boards(spark: SparkSession, out_dir: str) -> DataFrame:
-    return runner.latest_batch(spark, os.path.join(out_dir, "boards"))
+    return runner.read_current(spark, os.path.join(out_dir, "boards"))
+
+
+def live_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every rejected record once, with its reason; landing copies may come in different batches."""
+    return dedupe_records(runner.read_added(spark, os.path.join(out_dir, "quarantine")))

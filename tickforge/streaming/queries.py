@@ -17,6 +17,7 @@ from tickforge.functions import timecols as tc
 from tickforge.operators.markets import krw_markets
 from tickforge.operators.sequence import segmented_lag, segmented_running_max
 from tickforge.sources import tables as TB
+from tickforge.sources.store import FolderStore, stored_entries
 from tickforge.sources.workdir import fresh_dir
 from tickforge.streaming import live, runner
 from tickforge.streaming import ticks as ST
@@ -106,13 +107,25 @@ def stream_subscribed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_append(spark, ST.subscribed_ticks(_source(spark, data_dir), markets), "stream-subscribed")
 
 
-def live_market_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the live job over the whole topic and return the final snapshot."""
-    root = fresh_dir(spark, "live")
+def _run_live(spark: SparkSession, data_dir: str, root: str, **options) -> None:
     pipe = live.run_live_pipeline(_source(spark, data_dir), os.path.join(root, "out"),
-                                  os.path.join(root, "checkpoint"), trigger=None)
+                                  os.path.join(root, "checkpoint"), trigger=None, **options)
     try:
         pipe.await_all()
     finally:
         spark.streams.removeListener(pipe.gauges)
+
+
+def live_market_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the live job over the whole topic and return the final snapshot."""
+    root = fresh_dir(spark, "live")
+    _run_live(spark, data_dir, root)
     return live.live_snapshot(spark, os.path.join(root, "out"))
+
+
+def live_store_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the live job over the whole topic with a key-value store; return the store's content."""
+    root = fresh_dir(spark, "live-store")
+    folder = os.path.join(root, "store")
+    _run_live(spark, data_dir, root, store=lambda batch_id: FolderStore(folder, batch_id))
+    return stored_entries(spark, folder)

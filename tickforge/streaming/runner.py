@@ -14,6 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickforge.sources.sinks import path_exists
+
+# Folders that the versions of a rewritten table take turns in.
+TURNS = 4
+
 
 def start(stream: DataFrame, checkpoint: str, *, mode: str = "update", trigger: str | None = None,
           foreach_batch: Callable[[DataFrame, int], None] | None = None, path: str | None = None,
@@ -57,8 +62,38 @@ def resolve_latest(changes: DataFrame, keys: list[str]) -> DataFrame:
             .select(*keys, "_v.*"))
 
 
-def latest_batch(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of the highest batch of a table rewritten whole in each batch."""
-    t = read_batches(spark, path)
-    top = t.agg(F.max("batch").alias("m")).first()["m"]
-    return t.where(F.col("batch") == F.lit(top)).drop("batch")
+def write_current(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Write a table that every batch rewrites whole. Batches take turns in a few folders, so
+    the previous one stays readable and nothing piles up."""
+    (batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+     .parquet(os.path.join(path, f"turn={batch_id % TURNS}")))
+
+
+def read_current(spark: SparkSession, path: str, batch_id: int | None = None) -> DataFrame:
+    """The table as `batch_id` left it (default: the latest batch)."""
+    if batch_id is None:
+        t = spark.read.parquet(path)
+        batch_id = t.agg(F.max("batch")).first()[0]
+    else:
+        t = spark.read.parquet(os.path.join(path, f"turn={batch_id % TURNS}"))
+    return t.where(F.col("batch") == F.lit(batch_id)).drop("batch", "turn")
+
+
+def write_added(batch: DataFrame, path: str, batch_id: int, merge_every: int) -> None:
+    """Add a batch to a table that grows, merging every `merge_every` batches into one folder.
+
+    Batches take turns in `merge_every` folders. Before the turns start again, their rows
+    are copied to a merged folder, once: a batch that runs again finds the finished copy
+    and leaves it. The scan packs the small files into few tasks, so few files result.
+    Until its turn is overwritten a row is there twice, so readers take each key once."""
+    turns = os.path.join(path, "part=turn-")
+    if batch_id and batch_id % merge_every == 0:
+        merged = os.path.join(path, f"part=merged-{batch_id}")
+        if not path_exists(batch.sparkSession, os.path.join(merged, "_SUCCESS")):
+            rows = batch.sparkSession.read.schema(batch.schema).parquet(*[f"{turns}{i}" for i in range(merge_every)])
+            rows.write.mode("overwrite").parquet(merged)
+    batch.write.mode("overwrite").parquet(f"{turns}{batch_id % merge_every}")
+
+
+def read_added(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).drop("part")
