@@ -24,7 +24,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without passages of three or more lines that occurred before."""
+    """All documents, without passages of three or more lines, or of over 50 words, that occurred before."""
     return line_dedup.dedup_lines(docs)
 
 

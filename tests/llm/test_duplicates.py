@@ -19,6 +19,17 @@ def test_later_passages_go_and_first_ones_stay(spark):
     assert {r.doc_id: r.gone for r in found.collect()}[2] == 5
 
 
+def test_repeated_passages_of_one_or_two_lines_go(spark):
+    words = lambda name, n: " ".join(f"{name}{i}" + "." * (i % 15 == 14) for i in range(n))
+    one, two = words("a", 51), words("b", 26) + "\n" + words("c", 25)
+    rows = [(1, f"{one}\n{two}"), (2, f"x\n{one}\ny"), (3, f"x\n{two}\n\ny"), (4, f"{words('d', 15)} {one}\nz"), (5, words("a", 30)),
+            (6, f" {words('e', 80)}\t \n\t\n{'f' * 300}  g\n"), (7, one)]
+    found = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string"), removed="gone").collect()
+    assert {r.doc_id: (r.text, r.gone) for r in found} == {
+        1: (rows[0][1], 0), 2: ("x\ny", 1), 3: ("x\n\ny", 2), 4: (words("d", 15) + " \nz", 0), 5: (words("a", 30), 0),
+        6: (rows[5][1], 0), 7: ("", 1)}
+
+
 def test_line_dedup_of_repeated_rows_null_ids_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a\nb\nc"), (1, "a\nb\nc"), (None, "a\nb\nc\nd")], "doc_id long, text string")
     assert sorted(r.text for r in dedup_lines(docs).collect()) == ["", "", "a\nb\nc\nd"]

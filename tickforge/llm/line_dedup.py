@@ -1,9 +1,11 @@
-"""Removing passages that documents repeat, found by overlapping windows of three lines.
+"""Removing passages that documents repeat, found by overlapping windows of three pieces.
 
-Every three consecutive lines that are not blank form a window. A window's first
-occurrence, by (doc_id, text hash, line), stays; the lines of later ones go. As
+A piece is a line, or a part of one that has over 25 words: such lines are broken at
+sentence ends, and within long sentences, so that whole lines of over 50 words make three
+pieces at least. Every three consecutive pieces that are not blank form a window. A window's
+first occurrence, by (doc_id, text hash, piece), stays; the pieces of later ones go. As
 windows overlap, a long repeated passage is covered by its windows together, and
-their merged lines are cut in one piece, blank lines between them included.
+their merged pieces are cut as one, blank lines between them included.
 """
 
 from __future__ import annotations
@@ -11,28 +13,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WINDOW_LINES = 3
+WINDOW_PIECES = 3
+# Text without spaces counts as a word for every 40 characters. Possessive, so that no word is ever read in two ways.
+_WORD = r"(?:\S{1,40}+\s*+)"
+# A line of up to 25 words; or 12 to 25 words up to a sentence end; or as many as there are, up to 25; or a blank line.
+PIECE = rf"\A\s*+{_WORD}{{1,25}}+\z|\s*+{_WORD}{{12,25}}?(?<=[.!?]\s{{1,3}}|[。！？])|\s*+{_WORD}{{1,25}}+|\s++|\A\z"
 
 
 def dedup_lines(docs: DataFrame, removed: str | None = None) -> DataFrame:
     """`docs` with repeated passages removed from `text`; all rows and columns stay.
 
-    A later occurrence that overlaps the first one in the same document loses only the lines beyond it.
-    Null and empty texts, and texts with fewer than three lines that are not blank, stay as they are.
+    A later occurrence that overlaps the first one in the same document loses only the pieces beyond it.
+    Null and empty texts, and texts with fewer than three pieces that are not blank, stay as they are.
     Rows with equal doc_id and text count as one document and keep equal texts; null doc_ids come first.
-    An empty table gives an empty table. `removed` names a column for the number of lines removed, if given.
+    An empty table gives an empty table. `removed` names a column for the number of lines removed whole, if given.
     """
-    rows = docs.select(F.struct("*").alias("row"), *_identity(), F.col("text").cast("string").alias("text"))
+    rows = docs.select(F.struct("*").dropFields("text").alias("row"), *_identity(), F.col("text").cast("string").alias("text"))
     spans = _later_windows(rows).groupBy("doc", "text_key").agg(
         F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last")))).alias("covered"))
-    # `lines` stays a column of its own: it is used more than once, so it is split once for each row.
-    cut = (rows.join(spans, ["doc", "text_key"], "left").withColumn("lines", F.split("text", "\n", -1))
-           .withColumn("kept", F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "covered")))
-    clean = F.when(F.col("covered").isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform("kept", lambda i: F.get("lines", i)), "\n"))
+    # `pieces` stays a column of its own: it is used more than once, so it is made once for each row.
+    cut = (rows.join(spans, ["doc", "text_key"], "left")
+           .withColumn("pieces", F.when(F.col("covered").isNotNull(), _pieces(F.col("text"))))
+           .withColumn("kept", F.transform(F.array_except(F.sequence(F.lit(0), F.size("pieces") - 1), "covered"),
+                                           lambda i: F.get("pieces", i))))
+    # Pieces of one line follow each other as they did; a line break stands between those of different lines.
+    joined = F.array_join(F.transform("kept", lambda p, i: F.concat(
+        F.when((i > 0) & (F.get("kept", i - 1)["line"] != p["line"]), "\n").otherwise(""), p["text"])), "")
+    clean = F.when(F.col("covered").isNull(), F.col("text")).otherwise(joined)
     fields = [clean.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns]
     if removed:
-        fields.append(F.coalesce(F.size("lines") - F.size("kept"), F.lit(0)).alias(removed))
+        lines = F.element_at("pieces", -1)["line"] + 1
+        fields.append(F.coalesce(lines - F.size(F.array_distinct(F.transform("kept", lambda p: p["line"]))), F.lit(0)).alias(removed))
     return cut.select(*fields)
 
 
@@ -41,23 +52,30 @@ def _identity() -> list[Column]:
             F.xxhash64("text").alias("text_key")]
 
 
+def _pieces(text: Column) -> Column:
+    """(line, text) of each piece; a line's pieces joined are the line."""
+    broken = lambda line, i: F.transform(F.regexp_extract_all(line, F.lit(PIECE), F.lit(0)),
+                                         lambda p: F.struct(i.alias("line"), p.alias("text")))
+    return F.flatten(F.transform(F.split(text, "\n", -1), broken))
+
+
 def _later_windows(rows: DataFrame) -> DataFrame:
-    """(doc, text_key, first, last): lines of each window that occurred before."""
+    """(doc, text_key, first, last): pieces of each window that occurred before."""
     # Two hashes with different seeds make 128 bits, so that different windows do not meet in a large corpus.
-    line = lambda text, i: F.struct(i.alias("at"), (F.trim(text) != "").alias("full"), F.xxhash64(text).alias("a"),
-                                    F.xxhash64(F.lit(1), text).alias("b"))
-    lines = (rows.select("doc", "text_key", F.transform(F.split("text", "\n", -1), line).alias("all"))
-             .select("doc", "text_key", F.filter("all", lambda x: x["full"]).alias("lines"))
-             .where(F.size("lines") >= WINDOW_LINES))
-    part = lambda i, name: [F.get("lines", i + k)[name] for k in range(WINDOW_LINES)]
-    window = lambda i: F.struct(F.get("lines", i)["at"].alias("first"), F.get("lines", i + WINDOW_LINES - 1)["at"].alias("last"),
+    # Spaces around a piece do not count: they differ between the end of a line and its middle.
+    piece = lambda p, i: F.struct(i.alias("at"), (F.trim(p["text"]) != "").alias("full"), F.xxhash64(F.trim(p["text"])).alias("a"),
+                                  F.xxhash64(F.lit(1), F.trim(p["text"])).alias("b"))
+    pieces = (rows.select("doc", "text_key", F.transform(_pieces(F.col("text")), piece).alias("all"))
+              .select("doc", "text_key", F.filter("all", lambda x: x["full"]).alias("pieces"))
+              .where(F.size("pieces") >= WINDOW_PIECES))
+    part = lambda i, name: [F.get("pieces", i + k)[name] for k in range(WINDOW_PIECES)]
+    window = lambda i: F.struct(F.get("pieces", i)["at"].alias("first"), F.get("pieces", i + WINDOW_PIECES - 1)["at"].alias("last"),
                                 F.xxhash64(*part(i, "a")).alias("a"), F.xxhash64(*part(i, "b")).alias("b"))
-    windows = lines.select("doc", "text_key", F.explode(
-        F.transform(F.sequence(F.lit(0), F.size("lines") - WINDOW_LINES), window)).alias("w")).select("doc", "text_key", "w.*")
+    windows = pieces.select("doc", "text_key", F.explode(
+        F.transform(F.sequence(F.lit(0), F.size("pieces") - WINDOW_PIECES), window)).alias("w")).select("doc", "text_key", "w.*")
     repeated = (windows.groupBy("a", "b")
-                .agg(F.min(F.struct("doc", "text_key", "first", "last")).alias("origin"),
-                     F.max(F.struct("doc", "text_key", "first", "last")).alias("latest"))
-                .where(F.col("origin") != F.col("latest")).drop("latest"))
+                .agg(F.min(F.struct("doc", "text_key", "first", "last")).alias("origin"), F.count(F.lit(1)).alias("times"))
+                .where("times > 1").drop("times"))
     here = F.struct("doc", "text_key", "first", "last")
     same = (F.col("doc") == F.col("origin.doc")) & (F.col("text_key") == F.col("origin.text_key"))
     beyond = F.when(same, F.greatest("first", F.col("origin.last") + 1)).otherwise(F.col("first"))

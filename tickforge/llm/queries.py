@@ -49,7 +49,7 @@ def document_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the passages of three or more lines that occurred before, and how many lines went."""
+    """Every document without the passages that occurred before, and how many whole lines went."""
     return line_dedup.dedup_lines(table(spark, data_dir, "documents"), removed="lines_removed")
 
 
