@@ -40,8 +40,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, and the text they decode to."""
-    return bpe.encode_documents(docs, word_tokenizer())
+    """Token ids of every document, the text they decode to, and its `place`: sorted by it, they are in the order written.
+
+    `docs` must be read from files, which Spark reads in any order. A file's number is compared as a number, because
+    names with more digits than others do not sort by it; its name tells files apart that one task wrote.
+    """
+    name = F.col("_metadata.file_name")
+    place = F.struct(F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("long").alias("part"), name.alias("file"),
+                     F.col("_metadata.row_index").alias("row"))
+    return bpe.encode_documents(docs.withColumn("place", place), word_tokenizer(), "place")
 
 
 STAGES = [

@@ -119,16 +119,18 @@ def loaded(tokenizer_file: str) -> WordBpe:
     return WordBpe(tokenizer_file)
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_file: str, *kept: str) -> DataFrame:
     """(doc_id, ids binary, decoded string): token ids as little-endian unsigned 32-bit integers, and their text.
 
+    The columns of `docs` named in `kept` follow as they are.
+
     Null and empty texts give no ids and an empty text. Each row is encoded on its own,
     so repeated rows give repeated results; an empty table gives none.
     """
     def rows(bpe: WordBpe, ids: np.ndarray) -> tuple:
         return ids.tobytes(), bpe.decode(ids).decode()
 
-    return _encoded(docs, tokenizer_file, rows, "ids binary, decoded string")
+    return _encoded(docs, tokenizer_file, rows, "ids binary, decoded string", *kept)
 
 
 def encoding_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -139,9 +141,10 @@ def encoding_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     return _encoded(docs, tokenizer_file, rows, "n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
-def _encoded(docs: DataFrame, tokenizer_file: str, values: Callable[[WordBpe, np.ndarray], tuple], columns: str) -> DataFrame:
-    """doc_id and `columns`, which `values` makes of each document's ids."""
-    names = ["doc_id", *(c.split()[0] for c in columns.split(", "))]
+def _encoded(docs: DataFrame, tokenizer_file: str, values: Callable[[WordBpe, np.ndarray], tuple], columns: str,
+             *kept: str) -> DataFrame:
+    """doc_id, `columns`, which `values` makes of each document's ids, and the columns of `docs` named in `kept`."""
+    names = ["doc_id", *(c.split()[0] for c in columns.split(", ")), *kept]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = loaded(tokenizer_file)
@@ -150,6 +153,7 @@ def _encoded(docs: DataFrame, tokenizer_file: str, values: Callable[[WordBpe, np
                 part = batch.slice(at, TEXTS_AT_ONCE)
                 ids, ends = bpe.known.encode(part.column(1))
                 made = [values(bpe, own) for own in np.split(ids, ends[:-1])]
-                yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, zip(*made))], names)
+                yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, zip(*made)), *part.columns[2:]], names)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, f"doc_id long, {columns}")
+    schema = ", ".join([f"doc_id long, {columns}", *(f"{c} {docs.schema[c].dataType.simpleString()}" for c in kept)])
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *kept).mapInArrow(run, schema)
