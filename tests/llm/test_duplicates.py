@@ -107,6 +107,25 @@ def test_vector_links_equal_all_pairs_with_odd_vectors(spark):
     assert vector_links.linked_vectors(frame.limit(0)).count() == 0
 
 
+def test_recall_sees_links_lost_in_small_groups(spark):
+    turn = lambda degrees: np.array([np.cos(np.radians(degrees)), np.sin(np.radians(degrees))])
+    pairs = [np.concatenate([np.eye(80)[k], turn(d)]) for k in range(80) for d in (0, 10)]
+    ball = [np.concatenate([np.zeros(80), turn(180 + k / 500)]) for k in range(1000)]
+    rows = [(i, 1, (v / np.linalg.norm(v)).tobytes()) for i, v in enumerate(pairs + ball)]
+    distinct = spark.createDataFrame(rows, "point long, copies long, unit binary")
+    links = lambda lost: spark.createDataFrame([(i, int(i >= lost) if i < 160 else 999) for i, _, _ in rows], "point long, links long")
+    assert vector_links.recall(distinct, links(0), 0.95) == 1
+    assert vector_links.recall(distinct, links(80), 0.95) < 0.9  # though over 99.9 % of all links are there
+
+
+def test_too_many_missing_links_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "WIDENINGS", (1,))
+    monkeypatch.setattr(vector_links, "recall", lambda *_: 0.9)
+    frame = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 0.1])], "vec_id long, embedding array<double>")
+    with pytest.raises(RuntimeError, match="90.0%"):
+        vector_links.linked_vectors(frame)
+
+
 @pytest.mark.parametrize("text, words", [("a b", 3), ("A b c", 3)])
 def test_short_texts_are_one_shingle(text, words):
     import xxhash

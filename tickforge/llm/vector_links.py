@@ -7,8 +7,9 @@
    redundant. A point's lists from all its shards are united.
 4. In each shard, a greedy search runs from the medoid to every point at home there. From the
    points it ends at, the search expands through all that are within or just beyond the link angle.
-5. A sample of points is compared with all others. If less than `MIN_RECALL` of their links
-   were found, all is run again with more overlap and a wider beam.
+5. Points of groups of every size are compared with all others. If they have less than `MIN_RECALL`
+   of their links on average, all is run again with more overlap and a wider beam; a result that
+   still has less after the last run is an error.
 
 Every link reported has been computed in double precision.
 """
@@ -33,6 +34,7 @@ SLACK = 1.2
 BEAM = 16
 AUDITED_POINTS = 512
 MIN_RECALL = 0.95
+WIDENINGS = (1, 2, 4, 8)  # of overlap and beam, tried in turn
 OVERLAP = 4  # shards that a point joins at most
 BEYOND = 1.3  # the search expands through points up to this many link angles away
 CELLS_AT_ONCE = 1 << 24
@@ -221,21 +223,33 @@ def _joined(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def recall(distinct: DataFrame, found: DataFrame, cosine: float) -> float:
-    """Share of the links of up to `AUDITED_POINTS` points, chosen by hash, that `found` (point, links) has."""
-    sample = (distinct.join(found, "point").orderBy(F.xxhash64("point")).limit(AUDITED_POINTS)
-              .select("unit", "links").toPandas())
-    by_size = {dims: _matrix(rows.unit) for dims, rows in sample.groupby(sample.unit.map(len))}
+    """Average share of its links that a point has in `found` (point, links), over about `AUDITED_POINTS` points.
+
+    They are chosen by hash, as many with few links as with many, so that one large group does not decide the
+    figure. Points that have no links do not count.
+    """
+    points = distinct.join(found, "point").withColumn("size", F.floor(F.log2(F.col("links") + 1)))
+    sizes = {size: n for size, n in points.groupBy("size").count().collect()}
+    if not sizes:
+        return 1.0
+    share = F.create_map(*[F.lit(x) for size, n in sizes.items() for x in (size, AUDITED_POINTS / len(sizes) / n)])
+    sample = (points.where(F.pmod(F.xxhash64("point"), F.lit(1 << 30)) < share[F.col("size")] * (1 << 30))
+              .select("unit", "copies", "links").toPandas())
+    by_size = {dims: (rows.index.to_numpy(), _matrix(rows.unit)) for dims, rows in sample.groupby(sample.unit.map(len))}
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        true = np.zeros(len(sample), np.int64)
         for batch in batches:
-            total = sum(((_matrix(rows.unit) @ by_size[dims].T >= cosine).sum(axis=1) @ rows.copies.to_numpy())
-                        for dims, rows in batch.groupby(batch.unit.map(len)) if dims in by_size)
-            yield pd.DataFrame({"links": [int(total)]})
+            for dims, rows in batch.groupby(batch.unit.map(len)):
+                if dims in by_size:
+                    at, units = by_size[dims]
+                    true[at] += rows.copies.to_numpy() @ (_matrix(rows.unit) @ units.T >= cosine)
+        yield pd.DataFrame({"at": np.flatnonzero(true), "links": true[true > 0]})
 
-    own = distinct.join(F.broadcast(distinct.sparkSession.createDataFrame(sample[["unit"]], "unit binary")), "unit")
-    true = distinct.mapInPandas(run, "links long").agg(F.sum("links")).first()[0] or 0
-    true -= own.agg(F.sum("copies")).first()[0] or 0
-    return min(1.0, sample.links.sum() / true) if true else 1.0
+    true = distinct.mapInPandas(run, "at long, links long").groupBy("at").agg(F.sum("links").alias("links")).toPandas()
+    true = true.set_index("at").links.reindex(sample.index, fill_value=0) - sample.copies
+    linked = true > 0
+    return float((sample.links[linked] / true[linked]).clip(upper=1).mean()) if linked.any() else 1.0
 
 
 def linked_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
@@ -243,19 +257,23 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
 
     Vectors without a direction link with nothing and are their own component. Rows that share a vec_id count
     as copies of their own vectors; null vec_ids are never the smallest; an empty table gives an empty one.
+    Raises an error if too many links are missing after the widest search.
     """
     found = points(vectors).checkpoint()
     distinct = (found.where("unit is not null").groupBy("unit").agg(F.min("vec_id").alias("least"), F.count(F.lit(1)).alias("copies"))
                 .select("unit", "least", "copies", F.xxhash64("unit").alias("point")).checkpoint())
-    for wider in (1, 2, 4):
+    for wider in WIDENINGS:
         members = _members(distinct, math.acos(cosine), OVERLAP * wider).checkpoint()
         near = (members.groupBy("dims", "shard").applyInPandas(_prune, "point long, near array<long>")
                 .groupBy("point").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")))
         hits = (members.join(near, "point").groupBy("dims", "shard")
                 .applyInPandas(_searcher(cosine, BEAM * wider), "point long, links long, root long").checkpoint())
         links = hits.groupBy("point").agg(F.sum("links").alias("links"))
-        if recall(distinct, links, cosine) >= MIN_RECALL:
+        share = recall(distinct, links, cosine)
+        if share >= MIN_RECALL:
             break
+    else:
+        raise RuntimeError(f"only {share:.1%} of the links were found, less than {MIN_RECALL:.0%}")
     whole = components(hits.select(F.col("point").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "point")
     grouped = distinct.join(links, "point").join(whole, "point")
     smallest = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
