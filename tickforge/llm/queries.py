@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.llm import bpe, line_dedup, mixing, quality, simhash, sketches, token_counts, token_files, url_filter, vector_links
+from tickforge.llm import bpe, lexical_search, line_dedup, mixing, quality, simhash, sketches, token_counts, token_files, url_filter, vector_links
 from tickforge.sources.workdir import fresh_dir
 
 CONTEXT_TOKENS = 2048
@@ -87,3 +87,8 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's url is allowed, by the site rules or else by the words in it."""
     return url_filter.judge(table(spark, data_dir, "pages").select("page_id", "url"),
                             table(spark, data_dir, "documents").select("text"), SITE_RULES)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find where a benchmark leaked into the corpus."""
+    return lexical_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), k=10)
