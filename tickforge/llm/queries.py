@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.llm import bpe, lexical_search, line_dedup, mixing, quality, simhash, sketches, token_counts, token_files, url_filter, vector_links
+from tickforge.llm import (bpe, collocations, lexical_search, line_dedup, mixing, quality, simhash, sketches, token_counts,
+                           token_files, url_filter, vector_links)
 from tickforge.sources.workdir import fresh_dir
 
 CONTEXT_TOKENS = 2048
@@ -92,3 +93,8 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best, to find where a benchmark leaked into the corpus."""
     return lexical_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), k=10)
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most, for phrase lists and boilerplate reviews."""
+    return collocations.collocations(table(spark, data_dir, "documents"))
