@@ -37,31 +37,32 @@ def filter_trading_day(ticks: DataFrame, day: dt.date | str | None = None) -> Da
     return ticks.where((F.col("trade_timestamp") >= start) & (F.col("trade_timestamp") < end))
 
 
-def ohlcv_candles(ticks: DataFrame, width: str | int = "1 minute", order: str = "event") -> DataFrame:
+def ohlcv_candles(ticks: DataFrame, width: str | int = "1 minute", order: str = "event", **measures: Column) -> DataFrame:
     """One row per code and window [start, end) holding at least one tick.
 
     open/close are the trade_price of the first/last tick by trade time then
     arrival (`order="arrival"`: arrival only), even when that price is null;
     high/low ignore nulls; volume sums non-null volumes (NaN propagates).
+    `measures` are further aggregates of the ticks, by name.
     Grouping is on the long bucket so the aggregation keys stay primitive; the
     partial aggregation collapses a hot symbol's ticks before the shuffle.
     """
     w = tc.width_ms(width)
     key = event_key() if order == "event" else arrival_key()
     t = ticks.where(F.col("trade_timestamp").isNotNull()).select(
-        "code", "trade_price", "trade_volume",
-        tc.floor_to(F.col("trade_timestamp"), w).alias("_ws"), key.alias("_k"))
+        "*", tc.floor_to(F.col("trade_timestamp"), w).alias("_ws"), key.alias("_k"))
     agg = t.groupBy("code", "_ws").agg(
         F.min_by("trade_price", "_k").alias("open"),
         F.max("trade_price").alias("high"),
         F.min("trade_price").alias("low"),
         F.max_by("trade_price", "_k").alias("close"),
         F.sum("trade_volume").alias("volume"),
+        *[measure.alias(name) for name, measure in measures.items()],
     )
     return agg.select(
         "code", tc.ms_to_ts(F.col("_ws")).alias("window_start"),
         tc.ms_to_ts(F.col("_ws") + F.lit(w)).alias("window_end"),
-        "open", "high", "low", "close", "volume")
+        "open", "high", "low", "close", "volume", *measures)
 
 
 def candle_differences(ticks: DataFrame) -> DataFrame:

@@ -130,6 +130,14 @@ def progress_rollup(metrics: DataFrame) -> DataFrame:
         F.max("batch_latency_ms").alias("max_latency_ms"))
 
 
+def run_times(events: DataFrame) -> DataFrame:
+    """(run_id, query_id, started_at, ended_at) of every run, by its first and last report."""
+    fields = "id string, runId string, timestamp string"
+    reports = events.select(F.inline(F.array(F.from_json("event", fields)))).withColumn("at", F.try_to_timestamp("timestamp"))
+    return reports.where(F.col("runId").isNotNull() & F.col("at").isNotNull()).groupBy(F.col("runId").alias("run_id")).agg(
+        F.first("id", ignorenulls=True).alias("query_id"), F.min("at").alias("started_at"), F.max("at").alias("ended_at"))
+
+
 def stream_restarts(events: DataFrame) -> DataFrame:
     p = parse_progress(events)
     runs = p.groupBy("runId").agg(

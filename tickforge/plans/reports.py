@@ -17,6 +17,8 @@ from tickforge.operators import frames as FR
 from tickforge.operators import markets as M
 from tickforge.operators import progress as P
 from tickforge.operators import quality as Q
+from tickforge.operators.downtime import downtime_losses
+from tickforge.operators.fields import message_fields
 from tickforge.operators.ticks import checked_records, clean_ticks_frame, rejected_records, valid_ticks
 from tickforge.plans.archive import candles_frame
 from tickforge.sources import tables as TB
@@ -213,6 +215,16 @@ def unlisted_symbol_ticks(spark, data_dir):
     return Q.unlisted_symbol_ticks(_ticks(spark, data_dir, ["code", "trade_price", "trade_timestamp"]), listed)
 
 
+def message_field_profile(spark, data_dir):
+    """Fields and JSON types of all messages, to notice when the exchange changes its format."""
+    return message_fields(_log(spark, data_dir))
+
+
+def live_downtime_losses(spark, data_dir):
+    """Records that arrived while the live job was down, which its outputs may lack."""
+    return downtime_losses(_log(spark, data_dir), TB.read_table(spark, data_dir, TB.PROGRESS_EVENTS))
+
+
 # ------------------------------------------------------------------ market lists
 
 def krw_markets(spark, data_dir):
