@@ -6,7 +6,7 @@ import os
 import pytest
 
 from tickforge.functions.schemas import FIELD_TYPES, FULL_FIELDS
-from tickforge.operators.ticks import MSG_TS, parse_records
+from tickforge.operators.ticks import MSG_TS, parse_records, valid_ticks
 from tickforge.sources.tables import read_tick_log
 from tests.helpers import same, tick_log
 
@@ -107,3 +107,10 @@ def test_strict_rules_hold_with_and_without_reasons(spark, value, reason):
     log = log.selectExpr("*", "timestamp_millis(0) as timestamp", "0 as timestampType")
     assert [r.reason for r in rejected_records(checked_records(log)).collect()] == ([reason] if reason else [])
     assert clean_ticks_frame(checked_records(log)).count() == valid_ticks(log).count() == (0 if reason else 1)
+
+
+def test_only_the_objects_own_value_tells_the_type_of_a_code(spark):
+    rest = '"trade_price":1,"trade_timestamp":1,"trade_volume":NaN'
+    log = tick_log(spark, ['{"code":123,"x":{"code":"A"},' + rest + "}", '{"code":"123","x":{"code":4},' + rest + "}",
+                           '{"code":"A","code":123,' + rest + "}", '{"code":123,"code":"124",' + rest + "}"])
+    assert sorted(r.code for r in valid_ticks(log).collect()) == ["123", "124"]

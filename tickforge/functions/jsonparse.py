@@ -90,20 +90,22 @@ def one_json_value(text: Column) -> Column:
 
 def _is_json_string(text: Column, key: str) -> Column:
     """Whether the object's own value for `key` is a JSON string; meant for the few rows in doubt."""
-    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{key}", "variant"))
-    # A bare NaN elsewhere keeps the text from being read as a variant; then look for the key and a quote.
-    return F.coalesce(kind == "STRING", text.rlike('"' + key + r'"[ \t\r\n]*:[ \t\r\n]*"'))
+    fields = F.get(F.from_json(_wrapped(text), "array<map<string, variant>>", _STRICT), 0)
+    values = F.map_values(F.map_filter(fields, lambda name, _: name == key))  # of a repeated key, the last one counts
+    return F.schema_of_variant(F.try_element_at(values, F.lit(-1))) == "STRING"
 
 
 def strict_field(obj: Column, text: Column, name: str, dtype: T.DataType) -> Column:
-    """One field of the parsed object with exact JSON-type rules applied."""
+    """One field of the parsed object with exact JSON-type rules applied.
+
+    The costly check stands in a branch of its own. Beside another condition it would be a common part of
+    all fields, which Spark computes for every row."""
     v = obj.getField(name)
     if isinstance(dtype, T.StringType):
-        suspicious = v.rlike(_NON_STRING_TEXT)
-        return F.when(suspicious & ~_is_json_string(text, name), F.lit(None).cast("string")).otherwise(v)
+        return F.when(v.rlike(_NON_STRING_TEXT), F.when(_is_json_string(text, name), v)).otherwise(v)
     if isinstance(dtype, T.DoubleType):
         special = F.isnan(v) | (F.abs(v) == F.lit(float("inf")))
-        return F.when(special & _is_json_string(text, name), F.lit(None).cast("double")).otherwise(v)
+        return F.when(special, F.when(~_is_json_string(text, name), v)).otherwise(v)
     if isinstance(dtype, T.LongType):
         return F.when(v.between(-MAX_MS, MAX_MS), v)
     return v

@@ -122,6 +122,24 @@ def _merge_snapshot(spark: SparkSession, out_dir: str, batch_id: int, ticks: Dat
                        *[F.col(f"_l._k.{k}") for k in SNAPSHOT_KEY])
 
 
+def _current_points(series: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
+    """This batch's points, with the value of an earlier batch where that one arrived later.
+
+    Only a tick that arrived before its symbol's last one can be outdated. Those are rare, so the series
+    table is seldom read."""
+    if batch_id == 0:
+        return series
+    spark, point = series.sparkSession, ["code", "metric", "ts_ms"]
+    arrival = lambda *names: F.struct(*[F.col(n).alias(k) for n, k in zip(names, SNAPSHOT_KEY)])
+    last = runner.read_current(spark, os.path.join(out_dir, "snapshot"), batch_id - 1).select(
+        "code", arrival(*SNAPSHOT_KEY).alias("_last"))
+    behind = series.join(last, "code").where(arrival("arrival_time", "partition", "offset") < F.col("_last")).select(*point)
+    if behind.isEmpty():
+        return series
+    resolved = live_series(spark, out_dir).join(behind, point, "left_semi")
+    return series.select(*point, "value").join(behind, point, "left_anti").unionByName(resolved)
+
+
 def _live_batch(out_dir: str, store: Callable[[int], object] | None, merge_every: int):
     def write(raw: DataFrame, batch_id: int) -> None:
         spark = raw.sparkSession
@@ -148,7 +166,8 @@ def _live_batch(out_dir: str, store: Callable[[int], object] | None, merge_every
             runner.write_current(boards, os.path.join(out_dir, "boards"), batch_id)
             if store:
                 changed = snapshot.join(valid.select("code").distinct(), "code", "left_semi")
-                export_serving_records(serving_records(series, changed, boards), lambda: store(batch_id))
+                points = _current_points(series, out_dir, batch_id)
+                export_serving_records(serving_records(points, changed, boards), lambda: store(batch_id))
             snapshot.unpersist()
             valid.unpersist()
         finally:
@@ -163,8 +182,8 @@ def run_live_pipeline(raw: DataFrame, out_dir: str, checkpoint_dir: str, trigger
 
     `trigger=None` processes what is available and stops (replay/backfill).
     `store(batch_id)` runs on the executors and returns a client with `write(rows)`. The
-    store keeps what was written last, so the stream has to deliver a symbol's records in
-    arrival order, as a topic keyed by symbol does.
+    store keeps what was written last; the last tick to arrive wins even where the stream
+    delivers a symbol's records in another order.
     `merge_every` batches of series and quarantine become one folder (720: one an hour)."""
     spark = raw.sparkSession
     gauges = ProgressGauges(publish)
