@@ -23,10 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickforge.llm.pretokens import TEXTS_AT_ONCE, Encodings, Remembered, gathered, load_tokenizer
+from tickforge.llm.pretokens import Encodings, Remembered, gathered, load_tokenizer, slices
 
 WORD_END = "\n"  # stands for the vocabulary's word-end suffix; no token holds a line feed
-KNOWN_PAIRS = 500_000
+PAIR_BYTES = 20 << 20  # of known pairs in each Python worker
+BYTES_AT_ONCE = 2 << 20  # of text that is encoded together
 
 
 class WordBpe:
@@ -52,7 +53,7 @@ class WordBpe:
             if self._merged(text) == [text]:
                 self.automaton.add_word(text, (i, len(text)))
         self.automaton.make_automaton()
-        self.compatible = Remembered(self._stay_apart, KNOWN_PAIRS)
+        self.compatible = Remembered(self._stay_apart, PAIR_BYTES)
         self.known = Encodings(self._encode_stretch, list(self.special))
         names = {**spec["model"]["vocab"], **self.special}
         pieces = [b""] * (max(names.values()) + 1)
@@ -148,12 +149,10 @@ def _encoded(docs: DataFrame, tokenizer_file: str, values: Callable[[WordBpe, np
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = loaded(tokenizer_file)
-        for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(at, TEXTS_AT_ONCE)
-                ids, ends = bpe.known.encode(part.column(1))
-                made = [values(bpe, own) for own in np.split(ids, ends[:-1])]
-                yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, zip(*made)), *part.columns[2:]], names)
+        for part in slices(batches, BYTES_AT_ONCE):
+            ids, ends = bpe.known.encode(part.column(1))
+            made = [values(bpe, own) for own in np.split(ids, ends[:-1])]
+            yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, zip(*made)), *part.columns[2:]], names)
 
     schema = ", ".join([f"doc_id long, {columns}", *(f"{c} {docs.schema[c].dataType.simpleString()}" for c in kept)])
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *kept).mapInArrow(run, schema)

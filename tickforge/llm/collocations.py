@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickforge.llm.pretokens import slices
 from tickforge.sources.workdir import fresh_dir
 
 BLOCK_BYTES = 8 << 20
@@ -32,8 +33,10 @@ PIECE_END = "\n"
 MARKS = r"[.,;:!?\n-\r]"
 BLANKS = r"[ \t]+"
 
-OCCURRENCES = "block long, lang string, word string, at array<int>"
-PAIRS = "block long, a long, b long, at array<int>"
+BROADCAST_BYTES = 64 << 20
+ROW_BYTES = 64  # of a row in memory, beside its phrase
+
+OCCURRENCES = "block long, lang string, phrase string, at array<int>"
 
 
 def collocations(docs: DataFrame, max_words: int = 5, min_count: int = 100, top: int = 2000) -> DataFrame:
@@ -56,50 +59,28 @@ def collocations(docs: DataFrame, max_words: int = 5, min_count: int = 100, top:
         return spark.read.schema(frame.schema).parquet(f"{path}/{name}")
 
     listed = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")), F.col("text").cast("string"))
-    words = stored(listed.mapInArrow(_words, OCCURRENCES), "words")
-    count = F.sum(F.size("at").cast("long")).alias("a")
-    totals = words.groupBy("lang").agg(count.alias("n"))
-    frequent = stored(words.groupBy("lang", "word").agg(count).where(F.col("a") >= min_count).select(
-        F.monotonically_increasing_id().alias("id"), "lang", F.col("word").alias("phrase"),
-        F.col("word").alias("last"), "a"), "phrases-1")
-    held = words.join(frequent.withColumnRenamed("phrase", "word"), ["lang", "word"])
-    lengths = [frequent]
-    for size in range(2, max_words + 1):
-        pairs = held.select("block", "id", "at").groupBy("block").applyInArrow(_adjacent, PAIRS)
+    found = stored(listed.mapInArrow(_words, OCCURRENCES), "found-1")
+    count = F.sum(F.size("at").cast("long"))
+    totals = found.groupBy("lang").agg(count.alias("n"))
+    every = None
+    for size in range(1, max_words + 1):
+        counted = found.groupBy("lang", "phrase").agg(count.alias("a"))
+        frequent = stored(counted.where(F.col("a") >= min_count), f"frequent-{size}")
+        every = every.union(frequent) if every else frequent
         if size < max_words:
-            pairs = stored(pairs, f"pairs-{size}")
-        first = frequent.select(F.col("id").alias("a_id"), "lang", "phrase")
-        second = frequent.select(F.col("id").alias("b_id"), "last")
-        counted = pairs.groupBy(F.col("a").alias("a_id"), F.col("b").alias("b_id")).agg(count).where(F.col("a") >= min_count)
-        frequent = stored(counted.join(first, "a_id").join(second, "b_id").select(
-            F.monotonically_increasing_id().alias("id"), "lang", F.concat_ws(" ", "phrase", "last").alias("phrase"), "last",
-            "a", "a_id", "b_id"), f"phrases-{size}")
-        lengths.append(frequent.drop("a_id", "b_id"))
-        held = pairs.join(frequent.select("id", F.col("a_id").alias("a"), F.col("b_id").alias("b")), ["a", "b"])
-    every = lengths[0]
-    for more in lengths[1:]:
-        every = every.union(more)
+            held = found.join(_small(frequent.select("lang", "phrase")), ["lang", "phrase"], "left_semi")
+            found = held.groupBy("block").applyInArrow(_adjacent, OCCURRENCES)
+            if size < max_words - 1:
+                found = stored(found, f"found-{size + 1}")
     best_first = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return (_scored(_free_standing(every), every, totals).withColumn("rank", F.row_number().over(best_first).cast("long"))
             .where(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows in slices with up to `BLOCK_BYTES` of text; a longer text has its own."""
-    for batch in batches:
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(), dtype=np.int64)
-        start = 0
-        while start < batch.num_rows:
-            before = ends[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, "right")))
-            yield batch.slice(start, end - start)
-            start = end
-
-
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every word of a block in each language, with its positions."""
     block = TaskContext.get().partitionId() << 33
-    for part in _slices(batches):
+    for part in slices(batches, BLOCK_BYTES):
         marked = pc.replace_substring_regex(pc.ascii_lower(part.column(1)), MARKS, f" {PIECE_END} ")
         lists = pc.split_pattern_regex(marked, BLANKS)
         owners = np.repeat(np.arange(part.num_rows), pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
@@ -111,7 +92,7 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, at = _grouped(keys[real], (np.arange(len(codes)) + owners)[real])
         yield pa.RecordBatch.from_arrays(
             [pa.repeat(pa.scalar(block, pa.int64()), len(found)), langs.dictionary.take(pa.array(found // len(distinct))),
-             distinct.take(pa.array(found % len(distinct))), at], ["block", "lang", "word", "at"])
+             distinct.take(pa.array(found % len(distinct))), at], ["block", "lang", "phrase", "at"])
         block += 1
 
 
@@ -124,18 +105,25 @@ def _grouped(keys: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, pa.ListArray
 
 
 def _adjacent(held: pa.Table) -> pa.Table:
-    """Phrases at adjacent positions of one block, as pairs with the position of the first."""
-    lists = held["at"].combine_chunks()
-    lists = pa.concat_arrays(lists.chunks) if isinstance(lists, pa.ChunkedArray) else lists
+    """Phrases at adjacent positions of one block, joined to phrases that are a word longer."""
+    held = held.combine_chunks()
+    lists, phrases = (pa.concat_arrays(held[c].chunks) for c in ("at", "phrase"))
     at = lists.flatten().to_numpy()
     owners = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
     order = np.argsort(at)
     at, owners = at[order], owners[order]
     meets = np.flatnonzero(np.diff(at) == 1)
-    found, at = _grouped(owners[meets] * len(lists) + owners[meets + 1], at[meets])
-    ids = held["id"].to_numpy()
-    return pa.table({"block": pa.repeat(held["block"][0], len(found)), "a": ids[found // len(lists)],
-                     "b": ids[found % len(lists)], "at": at})
+    pairs, at = _grouped(owners[meets] * len(lists) + owners[meets + 1], at[meets])
+    first, second = pa.array(pairs // len(lists)), pa.array(pairs % len(lists))
+    last_words = pc.replace_substring_regex(phrases, "(?s)^.* ", "")
+    joined = pc.binary_join_element_wise(phrases.take(first), last_words.take(second), " ")
+    return pa.table({"block": pa.repeat(held["block"][0], len(pairs)), "lang": held["lang"].take(first), "phrase": joined, "at": at})
+
+
+def _small(frequent: DataFrame) -> DataFrame:
+    """`frequent`, to be sent to all tasks if it is within a fixed size; beyond it, joins shuffle."""
+    size = frequent.agg(F.sum(F.octet_length("phrase") + ROW_BYTES)).first()[0]
+    return F.broadcast(frequent) if (size or 0) <= BROADCAST_BYTES else frequent
 
 
 def _free_standing(phrases: DataFrame) -> DataFrame:

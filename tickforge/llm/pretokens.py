@@ -11,14 +11,18 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import cache
 from string import punctuation
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 TEXTS_AT_ONCE = 2048
+SLOT_BYTES = 100  # of an entry in a dictionary, beside its key and value
+KNOWN_BYTES = 40 << 20  # of encoded words in each Python worker
 SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 LATIN_END = chr(0x250)  # letters before it are Latin, and normal forms leave them as they are
 SEPARATORS = "[\x1c-\x1f]"
@@ -54,23 +58,34 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
+def slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The rows in slices with up to `size` bytes of text, which is the second column; a longer text has its own."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(), dtype=np.int64)
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
+            yield batch.slice(start, end - start)
+            start = end
+
+
 class Remembered(dict):
-    """Results by key, computed on first use, in bounded memory.
+    """Results by key, computed on first use, in about `limit` bytes at most. When they are full, all are dropped.
 
-    When `limit` are held they become the older generation, which replaces the one before; keys in use move on.
+    Spark keeps Python workers for later stages, so what one stage remembers takes memory from the next.
     """
 
-    def __init__(self, compute, limit: int = 300_000):
+    def __init__(self, compute, limit: int):
         super().__init__()
-        self.compute, self.limit, self.older = compute, limit, {}
+        self.compute, self.limit, self.held = compute, limit, 0
 
     def __missing__(self, key):
-        found = self.older.get(key)
-        if found is None:
-            found = self.compute(key)
-        if len(self) >= self.limit:
-            self.older = dict(self)
+        found = self.compute(key)
+        self.held += getsizeof(key) + getsizeof(found) + SLOT_BYTES
+        if self.held > self.limit:
             self.clear()
+            self.held = 0
         self[key] = found
         return found
 
@@ -82,7 +97,7 @@ class Encodings(Remembered):
     """
 
     def __init__(self, compute, special: list[str]):
-        super().__init__(compute)
+        super().__init__(compute, KNOWN_BYTES)
         self.special = special
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

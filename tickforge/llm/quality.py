@@ -33,7 +33,7 @@ _CLASS[[b for b in range(33, 127) if not _CLASS[b]]] = 7
 _CLASS[128:] = 8
 
 _bucket = Remembered(lambda word: zlib.crc32(word.lower().encode("utf-8", "surrogatepass")) % WORD_BUCKETS,
-                     limit=100_000)
+                     limit=8 << 20)
 
 
 def features(text: str | None) -> np.ndarray:
