@@ -113,6 +113,8 @@ def _key(row):
     ("series_range", "series", "SERIES_RANGE_SQL"),
     ("live_candles", "series", "LIVE_CANDLES_SQL"),
     ("unlisted_symbol_ticks", "quality", "UNLISTED_SYMBOL_TICKS_SQL"),
+    ("krw_trade_values", "valuation", "KRW_TRADE_VALUES_SQL"),
+    ("ma_crossover_backtest", "backtest", "MA_CROSSOVER_SQL"),
 ])
 def test_tick_queries_match_sql(spark, data_root, name, module, sql):
     _compare_with_sql(spark, data_root, name, module, sql)

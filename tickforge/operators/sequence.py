@@ -43,3 +43,13 @@ def segmented_running_max(df: DataFrame, keys: list[str], order: list[str], segm
     carry = seg_max.select(*keys, "_seg", F.max("_smax").over(ws).alias("_carry"))
     d = d.join(carry, [*keys, "_seg"], "left")
     return d.withColumn(out, F.greatest(F.col("_local"), F.col("_carry"))).drop("_seg", "_local", "_carry")
+
+
+def segmented_last(df: DataFrame, keys: list[str], order: list[str], segment: Column, value: Column, out: str) -> DataFrame:
+    """Add `out`: the last value that is not null, per key, up to and including the current row."""
+    w = Window.partitionBy(*keys, "_seg").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    d = df.withColumn("_seg", segment).withColumn("_local", F.last(value, ignorenulls=True).over(w))
+    ends = d.groupBy(*keys, "_seg").agg(F.max_by("_local", F.struct(*order)).alias("_end"))
+    before = Window.partitionBy(*keys).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+    carry = ends.select(*keys, "_seg", F.last("_end", ignorenulls=True).over(before).alias("_carry"))
+    return d.join(carry, [*keys, "_seg"], "left").withColumn(out, F.coalesce("_local", "_carry")).drop("_seg", "_local", "_carry")

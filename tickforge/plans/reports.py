@@ -17,10 +17,13 @@ from tickforge.operators import frames as FR
 from tickforge.operators import markets as M
 from tickforge.operators import progress as P
 from tickforge.operators import quality as Q
+from tickforge.operators.backtest import ma_crossover
 from tickforge.operators.downtime import downtime_losses
+from tickforge.operators.forecast import forecast_ranges
 from tickforge.operators.fields import message_fields
 from tickforge.operators.ticks import checked_records, clean_ticks_frame, rejected_records, valid_ticks
-from tickforge.plans.archive import candles_frame
+from tickforge.operators.valuation import krw_trade_values as trade_values
+from tickforge.plans.archive import candles_frame, hourly_candles
 from tickforge.sources import tables as TB
 from tickforge.sources.sinks import publish_ticks, write_partitioned
 from tickforge.sources.workdir import fresh_dir
@@ -132,8 +135,24 @@ def heavy_hitter_symbols(spark, data_dir, share: float = 0.01):
             .where(F.col("est_ticks") >= F.col("_min")).select("code", "est_ticks"))
 
 
+def krw_trade_values(spark, data_dir):
+    """Trades of BTC- and USDT-quoted markets in KRW, so that all markets compare."""
+    t = valid_ticks(_log(spark, data_dir), _SUMMARY, dedupe=False)
+    return trade_values(t)
+
+
 # ------------------------------------------------------------------ candle analytics
 
+def ma_crossover_backtest(spark, data_dir):
+    """A moving-average crossover on every symbol, compared with holding it."""
+    return ma_crossover(candles_frame(spark, data_dir))
+
+
+def hourly_range_forecast(spark, data_dir, split: str = "2025-11-14"):
+    """How widely each symbol's price moves in an hour, forecast by a model of the hours before `split` (KST)."""
+    return forecast_ranges(hourly_candles(spark, data_dir), tc.local_midnight_ms(split))
+
+
 def moving_averages(spark, data_dir):
     return A.moving_averages(candles_frame(spark, data_dir))
 
