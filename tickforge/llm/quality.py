@@ -23,6 +23,7 @@ from tickforge.llm.pretokens import Remembered
 WORD_BUCKETS = 512
 FACTORS = 8
 GOOD = 0.3  # documents with this score or more are kept
+ROWS_AT_ONCE = 512  # documents whose features are in memory together
 SAMPLE_ROWS = 20_000  # labelled documents that are gathered to fit the machine
 
 # Classes of UTF-8 bytes: other, a-z, A-Z, 0-9, space, line feed, full stop or comma, other marks, not ASCII.
@@ -125,6 +126,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
 def quality_score(model: FactorisationMachine, text: Column) -> Column:
     """Chance that a text is good, 0 to 1, from the whole text; null and empty texts are scored alike."""
     def run(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.scores(np.stack([features(t) for t in texts])) if len(texts) else [], dtype="float64")
+        parts = (texts[at:at + ROWS_AT_ONCE] for at in range(0, len(texts), ROWS_AT_ONCE))
+        return pd.Series(np.concatenate([np.zeros(0), *(model.scores(np.stack([features(t) for t in part])) for part in parts)]))
 
     return pandas_udf(run, "double")(text.cast("string"))
