@@ -130,3 +130,28 @@ def test_too_many_missing_links_are_an_error(spark, monkeypatch):
 def test_short_texts_are_one_shingle(text, words):
     import xxhash
     assert simhash.fingerprint(text, words) == xxhash.xxh64_intdigest(text.lower().encode(), 42)
+
+
+def test_next_documents_of_ids_beyond_doubles(spark):
+    ids = [2**53 + i for i in range(40)] + [5, None]
+    docs = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r.next_text for r in sketches.with_next(docs, ["text"]).collect()}
+    in_order = [None, 5, *ids[:40]]
+    assert found == {a: f"text {b}" for a, b in zip(in_order, in_order[1:] + in_order[:1])}
+
+
+def test_contained_short_texts_are_seen_and_long_ones_estimated(spark):
+    rng = np.random.default_rng(5)
+    texts = []
+    for n in [7] * 60 + [900] * 10:
+        words = [f"w{i}" for i in rng.integers(0, 10_000, n)]
+        texts += [" ".join(words), " ".join(["before", *words, *(f"v{i}" for i in rng.integers(0, 10_000, 500))])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.near_next for r in sketches.compare_with_edited(docs).collect()}
+
+    def shingles(text):
+        words = text.split()
+        return {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1))}
+    for i, (text, following) in enumerate(zip(texts, texts[1:] + texts[:1])):
+        a, b = shingles(text), shingles(following)
+        assert abs(found[i] - len(a & b) / min(len(a), len(b))) < 1e-9

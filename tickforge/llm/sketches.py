@@ -40,11 +40,31 @@ def with_sketch(docs: DataFrame, text: str, sketch: str, fraction: float = FRACT
     return hashed.withColumn(sketch, F.array_sort(F.array_distinct(kept))).drop("_words", "_hashes")
 
 
-def containment(a: str, b: str) -> Column:
-    """Estimated share of the smaller text's shingles that the other text has, 0 to 1; 1 for two texts without words."""
+def containment(a: str, b: str, texts: tuple[str, str], fraction: float = FRACTION) -> Column:
+    """Estimated share of the smaller text's shingles that the other text has, 0 to 1; 1 for two texts without words.
+
+    `a` and `b` name the sketches of the columns `texts`. A short text may have no hash below the threshold, so that
+    its sketch is no sample of the same kind; then all shingles of both texts are compared.
+    """
+    limit = int(-2**63 + fraction * 2**64)
+    no_sample = lambda sketch: F.coalesce(F.get(sketch, F.lit(0)) >= limit, F.lit(False))
+    whole = _share(*map(_shingles, texts))
+    return F.when(no_sample(a) | no_sample(b), whole).otherwise(_share(F.col(a), F.col(b)))
+
+
+def _share(a: Column, b: Column) -> Column:
     smaller = F.least(F.size(a), F.size(b))
-    shared = F.size(F.array_intersect(a, b))
-    return F.when(smaller > 0, shared / smaller).otherwise((F.size(a) == F.size(b)).cast("double"))
+    return F.when(smaller > 0, F.size(F.array_intersect(a, b)) / smaller).otherwise((F.size(a) == F.size(b)).cast("double"))
+
+
+def _shingles(text: str) -> Column:
+    """Hashes of a text's distinct shingles, as a single expression for the few rows that need them."""
+    words = F.filter(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"\s+"), lambda w: w != "")
+    starts = lambda w: F.sequence(F.lit(0), F.greatest(F.size(w) - SHINGLE_WORDS, F.lit(0)))
+    hashed = lambda w: F.transform(starts(w), lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(SHINGLE_WORDS)]))
+    # A lambda's argument is computed once, a repeated expression each time.
+    found = F.get(F.transform(F.array(words), hashed), F.lit(0))
+    return F.when(F.size(words) > 0, F.array_distinct(found)).otherwise(F.array().cast("array<long>"))
 
 
 def as_text(sketch: str) -> Column:
@@ -63,7 +83,8 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     at = docs.select(doc.alias("doc"))
     first, cuts = at.agg(F.min("doc"), F.percentile_approx("doc", [k / stretches for k in range(1, stretches)],
                                                            20 * stretches)).first()
-    # A quantile is a value of the column, so each cut is the first doc_id of its stretch.
+    # A quantile is a value of the column, so each cut is the first doc_id of its stretch. Very large ids can share a
+    # cut, as doubles are coarser; all of them are then sent on, and the order by doc_id finds the first.
     cuts = sorted({c for c in cuts or [] if c > first and not math.isinf(c)})
     dealt = docs.withColumn("_doc", doc)
     if cuts:
@@ -74,7 +95,7 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     places = (F.when(F.col("_doc") == F.lit(first), F.array(here(F.col("_stretch"), 0), here(F.lit(float(len(cuts))), 1)))
               .when(F.col("_doc").isin(cuts), F.array(here(F.col("_stretch"), 0), here(F.col("_stretch") - 1, 1)))
               .otherwise(F.array(here(F.col("_stretch"), 0))))
-    order = Window.partitionBy("_place.stretch").orderBy("_place.again", "_doc", "_tie")
+    order = Window.partitionBy("_place.stretch").orderBy("_place.again", "doc_id", "_tie")
     return (dealt.withColumn("_tie", F.xxhash64(*columns)).withColumn("_place", F.explode(places))
             .withColumn("_next", F.lead(F.struct(*columns)).over(order)).where("_place.again = 0")
             .withColumns({f"next_{c}": F.col("_next")[c] for c in columns})
@@ -95,5 +116,5 @@ def compare_with_edited(docs: DataFrame) -> DataFrame:
     pairs = with_sketch(pairs.withColumn("edited", edited), "edited", "edited_sketch")
     return pairs.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
                         as_text("sketch").alias("fingerprint"), as_text("edited_sketch").alias("edited_fingerprint"),
-                        containment("sketch", "edited_sketch").alias("near_edited"),
-                        containment("sketch", "next_sketch").alias("near_next"))
+                        containment("sketch", "edited_sketch", ("text", "edited")).alias("near_edited"),
+                        containment("sketch", "next_sketch", ("text", "next_text")).alias("near_next"))
