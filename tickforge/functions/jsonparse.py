@@ -90,9 +90,12 @@ def one_json_value(text: Column) -> Column:
 
 def _is_json_string(text: Column, key: str) -> Column:
     """Whether the object's own value for `key` is a JSON string; meant for the few rows in doubt."""
-    fields = F.get(F.from_json(_wrapped(text), "array<map<string, variant>>", _STRICT), 0)
-    values = F.map_values(F.map_filter(fields, lambda name, _: name == key))  # of a repeated key, the last one counts
-    return F.schema_of_variant(F.try_element_at(values, F.lit(-1))) == "STRING"
+    # Variants know no bare NaN or Infinity. One inside a string may be replaced as well, which changes no type.
+    known = F.regexp_replace(text, r"([:,\[][ \t\r\n]*)[-+]?(?:NaN|INF|Infinity)", "$1null")
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(known), f"$.{key}", "variant"))
+    # Nor repeated keys, of which the last one counts.
+    last = F.regexp_extract(text, rf'(?s)^.*"{key}"[ \t\r\n]*:[ \t\r\n]*(.)', 1)
+    return F.coalesce(kind == "STRING", last == '"')
 
 
 def strict_field(obj: Column, text: Column, name: str, dtype: T.DataType) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickforge.functions import timecols as tc
 from tickforge.functions.schemas import TRADE_FIELDS
 from tickforge.operators import candles as C
-from tickforge.operators.ticks import ENVELOPE, arrival_key, dedupe_records, parse_records
+from tickforge.operators.ticks import arrival_key, dedupe_records, parse_records
 from tickforge.sources import sinks
 from tickforge.sources.tables import read_tick_log
 from tickforge.sources.workdir import fresh_dir
@@ -71,9 +71,17 @@ def archive_candles(log: DataFrame, path: str, day: dt.date | str | None = None,
 def sample_ticks(log: DataFrame, n: int = 5) -> DataFrame:
     """The n earliest-arriving records with code, trade time and the trade time formatted (UTC).
 
-    The log times of the first n records bound the scan, so only these records are parsed."""
-    first = log.select(*ENVELOPE).distinct().orderBy(arrival_key()).limit(n)
-    until = first.agg(F.max(F.unix_micros("timestamp"))).first()[0]
+    The log times of the first n records bound the scan, so only these records are parsed. A few rows more are
+    read first, as some may be copies; if too few records are among them, four times as many."""
+    keys = log.select(F.unix_micros("timestamp").alias("at"), "partition", "offset", "topic")
+    size = 4 * n
+    while True:
+        rows = keys.orderBy("at", "partition", "offset").limit(size).collect()
+        first = list(dict.fromkeys(rows))[:n]
+        if len(first) == n or len(rows) < size:
+            break
+        size *= 4
+    until = first[-1].at if first else None
     early = dedupe_records(log.where(F.col("timestamp") <= F.timestamp_micros(F.lit(until).cast("long"))))
     recs = parse_records(early.orderBy(arrival_key()).limit(n), ["code", "trade_timestamp"], dedupe=False)
     return recs.orderBy(arrival_key()).select(
