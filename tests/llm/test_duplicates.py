@@ -155,3 +155,18 @@ def test_contained_short_texts_are_seen_and_long_ones_estimated(spark):
     for i, (text, following) in enumerate(zip(texts, texts[1:] + texts[:1])):
         a, b = shingles(text), shingles(following)
         assert abs(found[i] - len(a & b) / min(len(a), len(b))) < 1e-9
+
+
+@pytest.mark.parametrize("spread", [0.05, 0.16, 0.3])
+def test_dense_groups_split_over_tasks_equal_all_pairs(spark, monkeypatch, spread):
+    monkeypatch.setattr(vector_links, "BLOCK_POINTS", 300)
+    random = np.random.default_rng(7)
+    ball = random.normal(size=32) + random.normal(scale=spread, size=(1500, 32))
+    vectors = np.concatenate([ball, ball[:50], random.normal(size=(500, 32))])
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r for r in vector_links.linked_vectors(frame).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    near = unit @ unit.T >= 0.95
+    assert [found[i].n_links for i in range(len(vectors))] == (near.sum(axis=1) - 1).tolist()
+    if spread < 0.3:
+        assert {found[i].component_id for i in range(1550)} == {0}

@@ -7,11 +7,15 @@
    redundant. A point's lists from all its shards are united.
 4. In each shard, a greedy search runs from the medoid to every point at home there. From the
    points it ends at, the search expands through all that are within or just beyond the link angle.
-5. Points of groups of every size are compared with all others. If they have less than `MIN_RECALL`
+   Where these are many, the point is compared with the whole shard at once.
+5. A shard of more than `BLOCK_POINTS` is split into blocks, and the points at home in each block are
+   searched for in every other one by a task of its own. Points within half the link angle of the
+   centre are all linked with each other: they are counted as a group, and never compared among themselves.
+6. Points of groups of every size are compared with all others. If they have less than `MIN_RECALL`
    of their links on average, all is run again with more overlap and a wider beam; a result that
    still has less after the last run is an error.
 
-Every link reported has been computed in double precision.
+Every link reported has been computed in double precision, or follows from two such angles to one centre.
 """
 
 from __future__ import annotations
@@ -21,12 +25,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickforge.llm.components import components
 
 SHARD_POINTS = 3000
+BLOCK_POINTS = 8192  # of a shard that one task holds
 MAX_CENTRES = 2048  # bounds the table of centres that every task holds
 DEGREE = 24
 CANDIDATES = 96
@@ -38,9 +43,10 @@ WIDENINGS = (1, 2, 4, 8)  # of overlap and beam, tried in turn
 OVERLAP = 4  # shards that a point joins at most
 BEYOND = 1.3  # the search expands through points up to this many link angles away
 CELLS_AT_ONCE = 1 << 24
-PAIRS_AT_ONCE = 1 << 18
+DENSE = 16  # points in reach from which on a search takes in the whole block
 
-MEMBERS = "dims int, shard int, home boolean, point long, copies long, unit binary"
+MEMBERS = "dims int, shard int, home boolean, core boolean, point long, copies long, unit binary"
+BLOCK = ["dims", "shard", "of", "block"]
 
 
 def points(vectors: DataFrame) -> DataFrame:
@@ -84,7 +90,9 @@ def _members(distinct: DataFrame, angle: float, overlap: int) -> DataFrame:
         for k in range(1, len(found)):  # centres within the link angle of each other would hold the same points
             if len(apart) < wanted and (found[apart] @ found[k]).max() < math.cos(angle):
                 apart.append(k)
-        centres[dims] = found[apart]
+        # Centres move to the middle of the sample around them, so that more of a dense group is near its centre.
+        around = np.where(found[apart] @ found.T >= math.cos(angle), 1.0, 0.0) @ found
+        centres[dims] = around / np.linalg.norm(around, axis=1)[:, None]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -94,12 +102,43 @@ def _members(distinct: DataFrame, angle: float, overlap: int) -> DataFrame:
                 away = np.take_along_axis(away, nearest, axis=1)
                 row, rank = np.nonzero(away <= away[:, :1] + angle)
                 dealt = rows.iloc[row]
-                yield pd.DataFrame({"dims": dims, "shard": nearest[row, rank], "home": rank == 0, "point": dealt.point,
+                yield pd.DataFrame({"dims": dims, "shard": nearest[row, rank], "home": rank == 0,
+                                    "core": (rank == 0) & (away[row, rank] < angle / 2 - 1e-9), "point": dealt.point,
                                     "copies": dealt.copies, "unit": dealt.unit})
 
     return distinct.mapInPandas(run, MEMBERS)
 
 
+def _blocks(members: DataFrame) -> DataFrame:
+    """`members` with the `block` of its shard that each row is in, and the number of blocks, `rests` and `cores`.
+
+    Blocks of core points have negative numbers. Shards that one task can hold are one block, without a core.
+    """
+    large = F.count(F.lit(1)) > BLOCK_POINTS
+    blocks = lambda n: F.ceil(n / BLOCK_POINTS).cast("int")
+    sizes = members.groupBy("dims", "shard").agg(
+        F.when(large, blocks(F.count_if(~F.col("core")))).otherwise(1).alias("rests"),
+        F.when(large, blocks(F.count_if("core"))).otherwise(0).alias("cores"))
+    core = F.col("core") & (F.col("cores") > 0)
+    block = F.when(core, -1 - F.pmod("point", F.greatest("cores", F.lit(1)))).otherwise(F.pmod("point", F.greatest("rests", F.lit(1))))
+    # One row for each centre at most.
+    return members.join(F.broadcast(sizes), ["dims", "shard"]).withColumns({"core": core, "block": block.cast("int")})
+
+
+def _facing() -> Column:
+    """The blocks that a row's own is compared with: all of its shard, but core blocks never with each other."""
+    first = F.when(F.col("core"), 0).otherwise(-F.col("cores"))
+    return F.when(F.col("rests") > first, F.sequence(first, F.greatest(first, F.col("rests") - 1)))
+
+
+def _core_links(members: DataFrame) -> DataFrame:
+    """(point, links, root) of core points, for the links among them."""
+    core = members.where("core")
+    whole = core.groupBy("dims", "shard").agg(F.sum("copies").alias("all"), F.min("point").alias("root"))
+    return (core.join(F.broadcast(whole), ["dims", "shard"])
+            .select("point", (F.col("all") - F.col("copies")).alias("links"), "root"))
+
+
 def _prune(group: pd.DataFrame) -> pd.DataFrame:
     """Neighbours of each point in a shard: near ones, less those that a nearer kept one leads to."""
     unit, ids = _matrix(group.unit), group.point.to_numpy()
@@ -124,23 +163,27 @@ def _prune(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"point": ids, "near": lists})
 
 
-def _search(group: pd.DataFrame, cosine: float, beam: int) -> pd.DataFrame:
-    """(point, links, root): links found of points at home here, copies included, and the first point they lead to."""
-    unit, ids, copies = _matrix(group.unit), group.point.to_numpy(), group.copies.to_numpy()
-    n, home = len(group), np.flatnonzero(group.home)
-    graph = _graph(pd.Series(np.arange(n), ids), ids, group.near)
-    start = int(np.argmax(unit @ unit.sum(axis=0)))
-    links, label = np.zeros(n, np.int64), np.arange(n)
-    step = max(1, CELLS_AT_ONCE // n)
-    for at in range(0, len(home), step):
-        query, hit = _within(unit, graph, start, home[at:at + step], cosine, beam)
-        label = _joined(label, query, hit)
-        links += np.bincount(query, copies[hit], minlength=n).astype(np.int64)
+def _search(queries: pd.DataFrame, block: pd.DataFrame, cosine: float, beam: int) -> pd.DataFrame:
+    """(point, links, root): links of the queries found in a block, copies included, and a point that they lead to."""
+    ids, place = np.unique(np.concatenate([block.point, queries.point]).astype(np.int64), return_inverse=True)
+    label, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
+    if len(queries) and len(block):
+        there, here = place[:len(block)], place[len(block):]
+        unit, wanted, copies = _matrix(block.unit), _matrix(queries.unit), block.copies.to_numpy()
+        graph = _graph(pd.Series(np.arange(len(block)), block.point), block.point.to_numpy(), block.near)
+        start = int(np.argmax(unit @ unit.sum(axis=0)))
+        step = max(1, CELLS_AT_ONCE // len(block))
+        for at in range(0, len(wanted), step):
+            for query, hit in _within(unit, graph, start, wanted[at:at + step], cosine, beam):
+                a, b = here[at + query], there[hit]
+                other = a != b
+                label = _joined(label, a[other], b[other])
+                links += np.bincount(a[other], copies[hit[other]], minlength=len(ids)).astype(np.int64)
     return pd.DataFrame({"point": ids, "links": links, "root": ids[label]})
 
 
-def _searcher(cosine: float, beam: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    return lambda group: _search(group, cosine, beam)
+def _searcher(cosine: float, beam: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    return lambda queries, block: _search(queries, block, cosine, beam)
 
 
 def _graph(place: pd.Series, ids: np.ndarray, near: pd.Series) -> np.ndarray:
@@ -161,15 +204,15 @@ def _graph(place: pd.Series, ids: np.ndarray, near: pd.Series) -> np.ndarray:
     return graph
 
 
-def _within(unit: np.ndarray, graph: np.ndarray, start: int, queries: np.ndarray, cosine: float,
-            beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, point) with at least this cosine, found for all queries at once; a point is not its own pair."""
-    n, rows = len(queries), np.arange(len(queries))
+def _within(unit: np.ndarray, graph: np.ndarray, start: int, wanted: np.ndarray, cosine: float,
+            beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (query, point) with at least this cosine, in parts; `wanted` holds the queries' vectors."""
+    n, rows = len(wanted), np.arange(len(wanted))
     seen = np.zeros((n, len(unit)), bool)
     seen[:, start] = True
     best = np.full((n, beam), start)
     score = np.full((n, beam), -2.0)
-    score[:, 0] = unit[queries] @ unit[start]
+    score[:, 0] = wanted @ unit[start]
     spent = score < -1.5
     while True:
         open_score = np.where(spent, -3, score)
@@ -181,7 +224,7 @@ def _within(unit: np.ndarray, graph: np.ndarray, start: int, queries: np.ndarray
         further = graph[best[busy, pick[busy]]]
         fresh = ~seen[busy[:, None], further]
         seen[busy[:, None], further] = True
-        likeness = np.where(fresh, np.einsum("prd,pd->pr", unit[further], unit[queries[busy]]), -2)
+        likeness = np.where(fresh, np.einsum("prd,pd->pr", unit[further], wanted[busy]), -2)
         score_all = np.hstack([score[busy], likeness])
         top = np.argpartition(-score_all, beam - 1, axis=1)[:, :beam]
         score[busy] = np.take_along_axis(score_all, top, axis=1)
@@ -194,20 +237,25 @@ def _within(unit: np.ndarray, graph: np.ndarray, start: int, queries: np.ndarray
     point = best[query, rank]
     seen[query, point] = True
     likeness, pairs = score[query, rank], []
+    in_reach = np.zeros(n, np.int64)
     while len(query):
         pairs.append((query[likeness >= cosine], point[likeness >= cosine]))
-        near = likeness >= reach
+        in_reach += np.bincount(query[likeness >= reach], minlength=n)
+        near = (likeness >= reach) & (in_reach[query] < DENSE)
         cells = np.unique((query[near, None] * len(unit) + graph[point[near]]).ravel())
         query, point = cells // len(unit), cells % len(unit)
         fresh = ~seen[query, point]
         query, point = query[fresh], point[fresh]
         seen[query, point] = True
-        likeness = np.concatenate([np.zeros(0), *(
-            np.einsum("pd,pd->p", unit[queries[query[k:k + PAIRS_AT_ONCE]]], unit[point[k:k + PAIRS_AT_ONCE]])
-            for k in range(0, len(query), PAIRS_AT_ONCE))])
-    query, point = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (zip(*pairs) if pairs else ((), ())))
-    other = queries[query] != point
-    return queries[query[other]], point[other]
+        likeness = np.einsum("pd,pd->p", wanted[query], unit[point])
+    for query, point in pairs:
+        few = in_reach[query] < DENSE
+        yield query[few], point[few]
+    dense = np.flatnonzero(in_reach >= DENSE)
+    step = max(1, CELLS_AT_ONCE // (8 * len(unit)))
+    for at in range(0, len(dense), step):
+        query, point = np.nonzero(wanted[dense[at:at + step]] @ unit.T >= cosine)
+        yield dense[at + query], point
 
 
 def _joined(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -263,11 +311,15 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     distinct = (found.where("unit is not null").groupBy("unit").agg(F.min("vec_id").alias("least"), F.count(F.lit(1)).alias("copies"))
                 .select("unit", "least", "copies", F.xxhash64("unit").alias("point")).checkpoint())
     for wider in WIDENINGS:
-        members = _members(distinct, math.acos(cosine), OVERLAP * wider).checkpoint()
-        near = (members.groupBy("dims", "shard").applyInPandas(_prune, "point long, near array<long>")
+        members = _blocks(_members(distinct, math.acos(cosine), OVERLAP * wider).checkpoint())
+        near = (members.groupBy("dims", "shard", "block").applyInPandas(_prune, "point long, near array<long>")
                 .groupBy("point").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")))
-        hits = (members.join(near, "point").groupBy("dims", "shard")
-                .applyInPandas(_searcher(cosine, BEAM * wider), "point long, links long, root long").checkpoint())
+        queries = members.where("home").withColumn("of", F.col("block")).withColumn("block", F.explode(_facing()))
+        blocks = members.withColumn("of", F.explode(_facing())).join(near, "point")
+        hits = (queries.select(*BLOCK, "point", "unit").toDF(*BLOCK, "point", "unit").groupBy(*BLOCK)
+                .cogroup(blocks.select(*BLOCK, "point", "copies", "unit", "near").groupBy(*BLOCK))
+                .applyInPandas(_searcher(cosine, BEAM * wider), "point long, links long, root long")
+                .union(_core_links(members)).checkpoint())
         links = hits.groupBy("point").agg(F.sum("links").alias("links"))
         share = recall(distinct, links, cosine)
         if share >= MIN_RECALL:
