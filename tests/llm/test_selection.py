@@ -1,3 +1,4 @@
+import math
 import os
 
 import pytest
@@ -67,3 +68,23 @@ def test_joined_words_are_split_and_decide(spark):
     verdicts = {r.page_id: r.verdict for r in found.collect()}
     assert found.count() == len(pages) and (verdicts[50], verdicts[51]) == ("block", "allow")
     assert url_filter.judge(frame.limit(0), texts, RULES).count() == 0
+
+
+def test_words_are_found_whatever_their_length_and_cuts_are_the_likeliest(spark):
+    long = "incomprehensibilitiesness"
+    texts = spark.createDataFrame([(f"{long} ab abc c d cd a b " * 3 + "cd cd abc",)], "text string")
+    times = {r.word: r.times for r in url_filter.word_frequencies(texts).collect()}
+    total = sum(times.values()) + 1
+
+    def cuts(part):
+        return [[]] if not part else [[part[:n], *rest] for n in range(1, len(part) + 1) for rest in cuts(part[n:])]
+
+    def likelihood(words):
+        return math.prod(times[w] / total if w in times else 0.1 ** len(w) / total for w in words)
+    parts = ["abcd", "abcdxab", "cdcdabc", "xyz", "aabbccdd"]
+    frame = spark.createDataFrame([(p,) for p in [*parts, long + "ab"]], "part string")
+    found = {r.part: r.words for r in url_filter.segmented_parts(frame, url_filter.word_frequencies(texts)).collect()}
+    assert found.pop(long + "ab") == [long, "ab"]
+    for part, words in found.items():
+        assert "".join(words) == part
+        assert math.isclose(likelihood(words), max(map(likelihood, cuts(part))))

@@ -4,7 +4,8 @@ A file row is a segment: up to `TEXTS_AT_ONCE` whole documents with their ids pa
 `BLOCK_IDS`. A block stores its minimum, and each id less that minimum in as many
 bits as `PERCENTILE` percent of them need (patched frame of reference). The few
 ids that need more are exceptions: their places and full values follow the packed
-bits. `block_starts` holds the byte at which each block of the segment begins, so
+bits. `start` is the number of ids before the segment in its shard, the part of the
+corpus that one task wrote. `block_starts` holds the byte at which each block of the segment begins, so
 a reader can go straight to one.
 
 Files are Parquet, so that Spark's own commit protocol covers lost executors and
@@ -20,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickforge.llm.pretokens import TEXTS_AT_ONCE, library_encodings
@@ -28,7 +29,7 @@ from tickforge.llm.pretokens import TEXTS_AT_ONCE, library_encodings
 BLOCK_IDS = 4096
 PERCENTILE = 98
 
-SEGMENTS = ("shard int, segment int, n_ids long, doc_ids array<long>, sizes array<long>, "
+SEGMENTS = ("shard int, start long, n_ids long, doc_ids array<long>, sizes array<long>, "
             "block_starts array<long>, blocks binary")
 _HEAD = np.dtype([("base", "<u4"), ("ids", "<u2"), ("exceptions", "<u2"), ("width", "<u2")])
 
@@ -88,24 +89,24 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, path: s
 
 
 def _segments(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    known, number = library_encodings(tokenizer_file), 0
+    known, start = library_encodings(tokenizer_file), 0
     for batch in batches:
         for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
             part = batch.slice(at, TEXTS_AT_ONCE)
             ids, ends = known.encode(part.column(1))
             sizes = np.diff(ends, prepend=0) + 1
-            yield _segment(number, part.column(0), np.insert(ids, ends, end_id), sizes)
-            number += 1
+            yield _segment(start, part.column(0), np.insert(ids, ends, end_id), sizes)
+            start += int(sizes.sum())
 
 
-def _segment(number: int, doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+def _segment(start: int, doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
     blocks = [pack_block(ids[at:at + BLOCK_IDS]) for at in range(0, len(ids), BLOCK_IDS)]
     starts = np.cumsum([0, *map(len, blocks)])[:-1]
     one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
     return pa.RecordBatch.from_arrays(
-        [pa.array([TaskContext.get().partitionId()], pa.int32()), pa.array([number], pa.int32()), pa.array([len(ids)], pa.int64()),
+        [pa.array([TaskContext.get().partitionId()], pa.int32()), pa.array([start], pa.int64()), pa.array([len(ids)], pa.int64()),
          one(doc_ids), one(pa.array(sizes, pa.int64())), one(pa.array(starts, pa.int64())), pa.array([b"".join(blocks)])],
-        ["shard", "segment", "n_ids", "doc_ids", "sizes", "block_starts", "blocks"])
+        ["shard", "start", "n_ids", "doc_ids", "sizes", "block_starts", "blocks"])
 
 
 def segment_ids(block_starts: np.ndarray, blocks: bytes) -> np.ndarray:
@@ -121,21 +122,10 @@ def read_token_index(spark: SparkSession, path: str) -> DataFrame:
     follows from the shards' totals, one row for each task that wrote.
     """
     files = spark.read.schema(SEGMENTS).parquet(path)
-    before = _starts(files)
-    found = files.join(F.broadcast(before), ["shard", "segment"]).mapInPandas(
-        _documents, "doc_id long, start long, n_tokens long, ids_crc32 long")
-    return found
-
-
-def _starts(files: DataFrame) -> DataFrame:
-    """(shard, segment, start): ids before each segment. One row for some thousand documents, summed within shards first."""
-    from pyspark.sql import Window
-
     shards = files.groupBy("shard").agg(F.sum("n_ids").alias("ids"))
-    shards = shards.select("shard", (F.sum("ids").over(Window.orderBy("shard")) - F.col("ids")).alias("shard_start"))
-    inside = F.sum("n_ids").over(Window.partitionBy("shard").orderBy("segment")) - F.col("n_ids")
-    return (files.select("shard", "segment", "n_ids", inside.alias("inside")).join(F.broadcast(shards), "shard")
-            .select("shard", "segment", (F.col("shard_start") + F.col("inside")).alias("start")))
+    before = shards.select("shard", (F.sum("ids").over(Window.orderBy("shard")) - F.col("ids")).alias("before"))
+    return files.join(F.broadcast(before), "shard").mapInPandas(
+        _documents, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def _documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -145,5 +135,5 @@ def _documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             ends = np.cumsum(row.sizes)
             starts = ends - row.sizes
             crcs = [zlib.crc32(ids[a:b]) for a, b in zip(starts, ends)]
-            yield pd.DataFrame({"doc_id": pd.array(row.doc_ids, "Int64"), "start": row.start + starts,
+            yield pd.DataFrame({"doc_id": pd.array(row.doc_ids, "Int64"), "start": row.before + row.start + starts,
                                 "n_tokens": row.sizes, "ids_crc32": crcs})

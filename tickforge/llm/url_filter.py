@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LONGEST_WORD = 20
+LONGEST_WORD = 63  # letters in a part of a host name, by the rules of domain names; a longer word cannot occur in one
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -64,12 +64,11 @@ def segment(part: str, times: dict[str, int], total: int) -> list[str]:
 def segmented_parts(parts: DataFrame, frequencies: DataFrame) -> DataFrame:
     """(part, words) for each distinct `part` of letters."""
     total = (frequencies.agg(F.sum("times")).first()[0] or 0) + 1
-    ends = lambda i: F.transform(F.sequence(F.lit(1), F.least(F.lit(LONGEST_WORD), F.length("part") - i + 1)),
-                                 lambda n: F.substr(F.col("part"), i, n))
-    pieces = parts.select("part", F.explode(F.array_distinct(F.flatten(
-        F.transform(F.sequence(F.lit(1), F.length("part")), ends)))).alias("word"))
+    pieces = (parts.select("part", F.explode(F.sequence(F.lit(1), F.length("part"))).alias("at"))
+              .select("part", "at", F.explode(F.sequence(F.lit(1), F.least(F.lit(LONGEST_WORD), F.length("part") - F.col("at") + 1))).alias("n"))
+              .select("part", F.substr("part", "at", "n").alias("word")))
     known = (pieces.join(frequencies, "word").groupBy("part")
-             .agg(F.map_from_entries(F.collect_list(F.struct("word", "times"))).alias("times")))
+             .agg(F.map_from_entries(F.collect_set(F.struct("word", "times"))).alias("times")))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -84,7 +83,8 @@ def judge(pages: DataFrame, texts: DataFrame, rules: Sequence[tuple[str, str]])
 
     `texts` (text) gives the word frequencies. Pages that a rule fits have its verdict, the others the more likely one of
     the model; without pages decided by rules, or in a tie, it allows. Null urls have an empty host and path.
-    Repeated rows are each judged; an empty table gives none.
+    Repeated rows are each judged; an empty table gives none. Parts and tokens that most hosts share, such as `com`,
+    meet in one partition of a join; adaptive execution splits it.
     """
     host, path = url_parts(F.col("url").cast("string"))
     split = pages.select("page_id", host.alias("host"), path.alias("path"))
@@ -92,7 +92,7 @@ def judge(pages: DataFrame, texts: DataFrame, rules: Sequence[tuple[str, str]])
     places = places.select("host", "path", "found.*").checkpoint()
     # The words of each distinct host, cut once.
     marks = places.select("host").distinct().select("host", F.explode(F.split("host", "[^a-z]+")).alias("part")).where("part <> ''")
-    words = segmented_parts(marks.select("part").distinct(), word_frequencies(texts))
+    words = segmented_parts(marks.select("part").distinct(), word_frequencies(texts).checkpoint())
     of_hosts = marks.join(words, "part").select("host", F.explode("words").alias("word"))
     in_host = places.join(of_hosts, "host").select("host", "path", "verdict", F.concat(F.lit("host "), "word").alias("token"))
     in_path = (places.select("host", "path", "verdict", F.explode(F.split(F.regexp_replace(F.lower("path"), "[0-9]+", "0"),
