@@ -30,6 +30,34 @@ def test_repeated_passages_of_one_or_two_lines_go(spark):
         6: (rows[5][1], 0), 7: ("", 1)}
 
 
+@pytest.mark.parametrize("stop", [7, 10**9])
+def test_long_passages_go_whatever_stands_before_them(spark, stop):
+    random = np.random.default_rng(11)
+    words = ["".join(random.choice(list("etaoinshrdlucmf"), random.integers(2, 9))) for _ in range(1000)]
+    passage = " ".join(w + "." * (i % stop == stop - 1) for i, w in enumerate(words))
+    before = ["", "An added one. ", "one ", "two more words, then five: "]
+    docs = spark.createDataFrame([(i, f"{b}{passage} end {i}") for i, b in enumerate(before)], "doc_id long, text string")
+    found = text_by_id(dedup_lines(docs))
+    assert found[0] == f"{passage} end 0"
+    assert all(len(found[i].split()) < 80 and found[i].startswith(before[i][:3]) for i in (1, 2, 3))
+
+
+def test_line_dedup_equals_a_plain_reading(spark):
+    random = np.random.default_rng(2)
+    texts = ["\n".join(random.choice(["a", "b", "c", "d", "e f", "", " "], random.integers(0, 14))) for _ in range(150)]
+    first, covered = {}, {}
+    windows = []
+    for doc, text in enumerate(texts):
+        full = [(i, line.strip()) for i, line in enumerate(text.split("\n")) if line.strip()]
+        windows += [(tuple(x for _, x in full[k:k + 3]), doc, full[k][0], full[k + 2][0]) for k in range(len(full) - 2)]
+    for key, doc, start, end in windows:
+        origin = first.setdefault(key, (doc, start, end))
+        if origin != (doc, start, end):
+            covered.setdefault(doc, set()).update(range(max(start, origin[2] + 1) if origin[0] == doc else start, end + 1))
+    expected = {doc: "\n".join(x for i, x in enumerate(text.split("\n")) if i not in covered.get(doc, ())) for doc, text in enumerate(texts)}
+    assert text_by_id(dedup_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))) == expected
+
+
 def test_line_dedup_of_repeated_rows_null_ids_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a\nb\nc"), (1, "a\nb\nc"), (None, "a\nb\nc\nd")], "doc_id long, text string")
     assert sorted(r.text for r in dedup_lines(docs).collect()) == ["", "", "a\nb\nc\nd"]

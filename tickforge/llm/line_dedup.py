@@ -1,8 +1,9 @@
 """Removing passages that documents repeat, found by overlapping windows of three pieces.
 
-A piece is a line, or a part of one that has over 25 words: such lines are broken at
-sentence ends, and within long sentences, so that whole lines of over 50 words make three
-pieces at least. Every three consecutive pieces that are not blank form a window. A window's
+A piece is a line, or a part of one that has over 25 words. Such lines are broken after words
+with certain endings and at sentence ends, so that copies of a long passage are soon broken alike
+whatever stands before them. A part has 25 words at most, so that whole lines of over 50 words
+make three pieces at least. Every three consecutive pieces that are not blank form a window. A window's
 first occurrence, by (doc_id, text hash, piece), stays; the pieces of later ones go. As
 windows overlap, a long repeated passage is covered by its windows together, and
 their merged pieces are cut as one, blank lines between them included.
@@ -16,8 +17,12 @@ from pyspark.sql import functions as F
 WINDOW_PIECES = 3
 # Text without spaces counts as a word for every 40 characters. Possessive, so that no word is ever read in two ways.
 _WORD = r"(?:\S{1,40}+\s*+)"
-# A line of up to 25 words; or 12 to 25 words up to a sentence end; or as many as there are, up to 25; or a blank line.
-PIECE = rf"\A\s*+{_WORD}{{1,25}}+\z|\s*+{_WORD}{{12,25}}?(?<=[.!?]\s{{1,3}}|[。！？])|\s*+{_WORD}{{1,25}}+|\s++|\A\z"
+# About every eighth word in Latin letters ends in three letters of the alphabet's first half.
+_ENDING = r"(?:[a-m]{3}|[0-4]{3})\s"
+# A line of up to 25 words; or 4 to 25 words up to such an ending, or 12 to 25 up to a sentence end, whichever comes first;
+# or as many as there are, up to 25; or a blank line.
+PIECE = (rf"\A\s*+{_WORD}{{1,25}}+\z|\s*+{_WORD}{{4,11}}?(?<={_ENDING})|\s*+{_WORD}{{12,25}}?(?<={_ENDING}|[.!?]\s{{1,3}}|[。！？])"
+         rf"|\s*+{_WORD}{{1,25}}+|\s++|\A\z")
 
 
 def dedup_lines(docs: DataFrame, removed: str | None = None) -> DataFrame:
@@ -65,14 +70,15 @@ def _later_windows(rows: DataFrame) -> DataFrame:
     # Spaces around a piece do not count: they differ between the end of a line and its middle.
     piece = lambda p, i: F.struct(i.alias("at"), (F.trim(p["text"]) != "").alias("full"), F.xxhash64(F.trim(p["text"])).alias("a"),
                                   F.xxhash64(F.lit(1), F.trim(p["text"])).alias("b"))
+    # Windows are read twice, so the hashes that they are made from are stored.
     pieces = (rows.select("doc", "text_key", F.transform(_pieces(F.col("text")), piece).alias("all"))
               .select("doc", "text_key", F.filter("all", lambda x: x["full"]).alias("pieces"))
-              .where(F.size("pieces") >= WINDOW_PIECES))
-    part = lambda i, name: [F.get("pieces", i + k)[name] for k in range(WINDOW_PIECES)]
-    window = lambda i: F.struct(F.get("pieces", i)["at"].alias("first"), F.get("pieces", i + WINDOW_PIECES - 1)["at"].alias("last"),
+              .where(F.size("pieces") >= WINDOW_PIECES).select("doc", "text_key", "pieces.at", "pieces.a", "pieces.b").checkpoint())
+    part = lambda i, name: [F.get(name, i + k) for k in range(WINDOW_PIECES)]
+    window = lambda i: F.struct(F.get("at", i).alias("first"), F.get("at", i + WINDOW_PIECES - 1).alias("last"),
                                 F.xxhash64(*part(i, "a")).alias("a"), F.xxhash64(*part(i, "b")).alias("b"))
     windows = pieces.select("doc", "text_key", F.explode(
-        F.transform(F.sequence(F.lit(0), F.size("pieces") - WINDOW_PIECES), window)).alias("w")).select("doc", "text_key", "w.*")
+        F.transform(F.sequence(F.lit(0), F.size("at") - WINDOW_PIECES), window)).alias("w")).select("doc", "text_key", "w.*")
     repeated = (windows.groupBy("a", "b")
                 .agg(F.min(F.struct("doc", "text_key", "first", "last")).alias("origin"), F.count(F.lit(1)).alias("times"))
                 .where("times > 1").drop("times"))
