@@ -9,7 +9,7 @@
    points it ends at, the search expands through all that are within or just beyond the link angle.
    Where these are many, the point is compared with the whole shard at once.
 5. A shard of more than `BLOCK_POINTS` is split into blocks, and the points at home in each block are
-   searched for in every other one by a task of its own. Points within half the link angle of the
+   compared with every other one by a task of its own. Points within half the link angle of the
    centre are all linked with each other: they are counted as a group, and never compared among themselves.
 6. Points of groups of every size are compared with all others. If they have less than `MIN_RECALL`
    of their links on average, all is run again with more overlap and a wider beam; a result that
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tickforge.llm.components import components
 
 SHARD_POINTS = 3000
-BLOCK_POINTS = 8192  # of a shard that one task holds
+BLOCK_POINTS = 1 << 14  # of a shard that one task holds
 MAX_CENTRES = 2048  # bounds the table of centres that every task holds
 DEGREE = 24
 CANDIDATES = 96
@@ -172,9 +172,12 @@ def _search(queries: pd.DataFrame, block: pd.DataFrame, cosine: float, beam: int
         unit, wanted, copies = _matrix(block.unit), _matrix(queries.unit), block.copies.to_numpy()
         graph = _graph(pd.Series(np.arange(len(block)), block.point), block.point.to_numpy(), block.near)
         start = int(np.argmax(unit @ unit.sum(axis=0)))
+        # The graph of another block has no edges from the queries, so it would miss small groups.
+        search = (lambda part: _within(unit, graph, start, part, cosine, beam)) if queries.of[0] == queries.block[0] else (
+            lambda part: _compared(unit, part, np.arange(len(part)), cosine))
         step = max(1, CELLS_AT_ONCE // len(block))
         for at in range(0, len(wanted), step):
-            for query, hit in _within(unit, graph, start, wanted[at:at + step], cosine, beam):
+            for query, hit in search(wanted[at:at + step]):
                 a, b = here[at + query], there[hit]
                 other = a != b
                 label = _joined(label, a[other], b[other])
@@ -251,11 +254,15 @@ def _within(unit: np.ndarray, graph: np.ndarray, start: int, wanted: np.ndarray,
     for query, point in pairs:
         few = in_reach[query] < DENSE
         yield query[few], point[few]
-    dense = np.flatnonzero(in_reach >= DENSE)
+    yield from _compared(unit, wanted, np.flatnonzero(in_reach >= DENSE), cosine)
+
+
+def _compared(unit: np.ndarray, wanted: np.ndarray, chosen: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (query, point) with at least this cosine, of the chosen queries with all points."""
     step = max(1, CELLS_AT_ONCE // (8 * len(unit)))
-    for at in range(0, len(dense), step):
-        query, point = np.nonzero(wanted[dense[at:at + step]] @ unit.T >= cosine)
-        yield dense[at + query], point
+    for at in range(0, len(chosen), step):
+        query, point = np.nonzero(wanted[chosen[at:at + step]] @ unit.T >= cosine)
+        yield chosen[at + query], point
 
 
 def _joined(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
