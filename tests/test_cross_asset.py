@@ -66,6 +66,13 @@ def test_lead_lag_pairs(candles, min_minutes):
         assert row.best_lag == lag and row.n == n and math.isclose(row.best_corr, c, rel_tol=1e-6, abs_tol=1e-9)
 
 
+def test_lead_lag_leaves_out_symbols_whose_price_stands_still(spark):
+    flat = spark.sql("""select code, timestamp_millis(60000 * id) as window_start, case code when 'KRW-STILL' then 5D else 10D + id * id % 7 end as close
+                        from range(60) cross join values ('KRW-BTC'), ('KRW-STILL'), ('KRW-MOVES') as t(code)""")
+    got = A.lead_lag_pairs(flat).collect()
+    assert [(r.code, r.best_lag, r.n) for r in got] == [("KRW-MOVES", 0, 59)] and math.isclose(got[0].best_corr, 1)
+
+
 def test_return_correlation_default_minimum(candles):
     got = A.return_correlation(candles).toPandas()
     r = _returns(candles.toPandas())

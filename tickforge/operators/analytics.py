@@ -530,16 +530,19 @@ def return_correlation(candles: DataFrame, min_minutes: int = 30) -> DataFrame:
 
 
 def lead_lag_pairs(candles: DataFrame, leader: str = "KRW-BTC", max_lag: int = 5, min_minutes: int = 30) -> DataFrame:
-    """Per code, the minute lag whose returns correlate most with the leader's returns."""
+    """Per code, the minute lag whose returns correlate most with the leader's returns.
+
+    A side that never changes has no correlation, which `corr` reports as a division by zero."""
     r = minute_returns(candles)
     lead = r.where(F.col("code") == leader).select("_m", F.col("r").alias("_x"))
     other = r.where(F.col("code") != leader)
     lags = other.select("code", "r", F.explode(F.sequence(F.lit(-max_lag), F.lit(max_lag))).alias("lag"), "_m")
     lags = lags.withColumn("_m", F.col("_m") - F.col("lag") * tc.MINUTE_MS)
     j = lags.join(lead, "_m")
-    per = j.groupBy("code", "lag").agg(F.count(F.lit(1)).alias("n"), F.corr("_x", "r").alias("c"),
+    per = j.groupBy("code", "lag").agg(F.count(F.lit(1)).alias("n"), F.covar_pop("_x", "r").alias("_sxy"),
                                        F.stddev_pop("_x").alias("_sx"), F.stddev_pop("r").alias("_sy"))
-    per = per.where((F.col("n") >= min_minutes) & (F.col("_sx") > 0) & (F.col("_sy") > 0) & F.col("c").isNotNull())
+    per = per.withColumn("c", F.when((F.col("_sx") > 0) & (F.col("_sy") > 0), F.col("_sxy") / F.col("_sx") / F.col("_sy")))
+    per = per.where((F.col("n") >= min_minutes) & F.col("c").isNotNull())
     pick = F.struct(F.abs(F.col("c")).alias("a"), (-F.abs(F.col("lag"))).alias("b"), (-F.col("lag")).alias("l"))
     best = per.groupBy("code").agg(F.max_by(F.struct("lag", "c", "n"), pick).alias("_b"))
     return best.select("code", F.col("_b.lag").cast("int").alias("best_lag"), F.col("_b.c").alias("best_corr"),
