@@ -32,10 +32,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
-from tickforge.functions.schemas import FULL_FIELDS
 from tickforge.operators import series as S
 from tickforge.operators import snapshot as N
-from tickforge.operators.ticks import arrival_key, dedupe_records, normalize, parse_records, rejected_records
+from tickforge.operators.ticks import arrival_key, checked_records, dedupe_records, normalize, rejected_records
 from tickforge.plans.live import export_serving_records, serving_records
 from tickforge.sources.tables import spread
 from tickforge.streaming import runner
@@ -143,8 +142,7 @@ def _current_points(series: DataFrame, out_dir: str, batch_id: int) -> DataFrame
 def _live_batch(out_dir: str, store: Callable[[int], object] | None, merge_every: int):
     def write(raw: DataFrame, batch_id: int) -> None:
         spark = raw.sparkSession
-        batch = parse_records(spread(raw, ["topic", "partition", "offset"]), FULL_FIELDS, with_reason=True,
-                              keep_value=True, dedupe=False)
+        batch = checked_records(spread(raw, ["topic", "partition", "offset"]), dedupe=False)
         batch.persist()
         try:
             valid = normalize(batch.where(F.col("reason").isNull()).drop("value"))
