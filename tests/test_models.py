@@ -27,6 +27,14 @@ def test_clusters_cover_every_symbol_with_candles(spark, sf001):
     assert got.cluster.between(0, 2).all()
 
 
+def test_clusters_make_the_candles_once(spark):
+    made = spark.sparkContext.accumulator(0)
+    rows = spark.sparkContext.parallelize([(c, m, 1.0 + (m * k) % 5) for k, c in enumerate("ABCDEF") for m in range(20)], 2)
+    candles = rows.map(lambda r: made.add(1) or r).toDF("code string, m long, close double").selectExpr(
+        "code", "timestamp_millis(60000 * m) as window_start", "close")
+    assert M.symbol_clusters(candles, k=2).count() == 6 and made.value == 120
+
+
 def test_a_single_return_is_a_calm_segment(spark):
     candles = spark.sql("""select 'A' as code, timestamp_millis(60000 * id) as window_start, timestamp_millis(60000 * id + 60000) as window_end,
                            1D + id as open, 1D + id as high, 1D + id as low, 1D + id as close, 1D as volume from range(2)""")

@@ -59,7 +59,9 @@ def symbol_clusters(candles: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster symbols by their intraday profile: mean return and mean absolute
     return in each KST hour of day (48 standardized features).
 
-    Every symbol with a candle is clustered; hours without returns count as still."""
+    Every symbol with a candle is clustered; hours without returns count as still.
+    Candles and features are stored, as each is read several times."""
+    candles = candles.select("code", "window_start", "close").checkpoint()
     r = minute_returns(candles).withColumn("hour", tc.local_hour(F.col("_m")))
     per = r.groupBy("code", "hour").agg(F.avg("r").alias("m"), F.avg(F.abs("r")).alias("a"))
     hours = list(range(24))
@@ -72,6 +74,7 @@ def symbol_clusters(candles: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     for c in cols:
         if c not in wide.columns:
             wide = wide.withColumn(c, F.lit(0.0))
+    wide = wide.checkpoint()
     n = wide.count()
     if n < 2:
         return wide.select("code", F.lit(0).alias("cluster"), "returns")
