@@ -57,6 +57,12 @@ def test_field_profile_of_odd_messages(spark):
     assert message_fields(log.limit(0)).count() == 0
 
 
+def test_copies_are_dropped_from_narrow_rows(spark):
+    plan = message_fields(tick_log(spark, ['{"a":1}', "{}"]))._jdf.queryExecution().optimizedPlan().toString()
+    dropped = next(line for line in plan.splitlines() if "Aggregate [topic" in line)
+    assert "fields" not in dropped
+
+
 def at(second):
     return dt.datetime(2025, 1, 1) + dt.timedelta(seconds=second)
 
