@@ -76,12 +76,16 @@ class FactorisationMachine:
     @classmethod
     def fit(cls, x: np.ndarray, y: np.ndarray, steps: int = 2000, rows: int = 256, rate: float = 0.005,
             decay: float = 1e-3, seed: int = 1) -> FactorisationMachine:
-        """Log loss by Adam over shuffled batches. Without rows every score is one half."""
+        """Log loss by Adam over shuffled batches. Without rows every score is one half. `x` is standardised in place."""
         random = np.random.default_rng(seed)
         n, width = x.shape
-        shift, scale = (x.mean(axis=0), x.std(axis=0) + 1e-3) if n else (np.zeros(width), np.ones(width))
+        # Deviations of a few columns at a time, as each call copies what it is given.
+        spread = lambda: np.concatenate([x[:, at:at + 64].std(axis=0) for at in range(0, width, 64)])
+        shift, scale = (x.mean(axis=0), spread() + 1e-3) if n else (np.zeros(width), np.ones(width))
         scale[:WORD_BUCKETS] *= np.sqrt(WORD_BUCKETS) / 4  # all words together weigh as much as a few structure features
-        x = np.clip((x - shift) / scale, -10, 10)
+        x -= shift
+        x /= scale
+        np.clip(x, -10, 10, out=x)
         model = cls(0.0, np.zeros(width), random.normal(0, 0.01, (width, FACTORS)), shift, scale)
         means = [np.zeros(1 + width * (1 + FACTORS)) for _ in range(2)]
         order = np.zeros(0, np.int64)
@@ -119,8 +123,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
     row = pandas_udf(lambda texts: texts.map(lambda t: features(t).tobytes()), "binary")
     rows = (docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
             .select("doc_id", "quality", row("text").alias("features")).toPandas().sort_values(["doc_id", "quality"]))
-    x = np.frombuffer(b"".join(rows.features), np.float32).reshape(len(rows), -1) if len(rows) else np.zeros((0, len(features(""))))
-    return FactorisationMachine.fit(x.astype(np.float64), rows.quality.to_numpy(np.float64))
+    x = np.zeros((len(rows), len(features(""))))
+    for at, found in enumerate(rows.pop("features")):
+        x[at] = np.frombuffer(found, np.float32)
+    return FactorisationMachine.fit(x, rows.quality.to_numpy(np.float64))
 
 
 def quality_score(model: FactorisationMachine, text: Column) -> Column:
