@@ -60,8 +60,7 @@ def symbol_clusters(candles: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     return in each KST hour of day (48 standardized features).
 
     Every symbol with a candle is clustered; hours without returns count as still.
-    Candles and features are stored, as each is read several times."""
-    candles = candles.select("code", "window_start", "close").checkpoint()
+    The features are stored, as fitting reads them several times."""
     r = minute_returns(candles).withColumn("hour", tc.local_hour(F.col("_m")))
     per = r.groupBy("code", "hour").agg(F.avg("r").alias("m"), F.avg(F.abs("r")).alias("a"))
     hours = list(range(24))
