@@ -70,6 +70,12 @@ def test_long_text_with_many_repeated_lines(spark):
     assert dedup_lines(docs).first().text.split("\n")[:4998] == lines[:4998]
 
 
+def test_windows_of_lines_are_shuffled_once(spark):
+    docs = spark.createDataFrame([(i, "a\nb\nc\nd") for i in range(3)], "doc_id long, text string")
+    plan = dedup_lines(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(a#") == 1
+
+
 def brute_components(ids, links):
     least = dict(zip(ids, ids))
     for _ in ids:

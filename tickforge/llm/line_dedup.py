@@ -11,7 +11,7 @@ their merged pieces are cut as one, blank lines between them included.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW_PIECES = 3
@@ -70,7 +70,7 @@ def _later_windows(rows: DataFrame) -> DataFrame:
     # Spaces around a piece do not count: they differ between the end of a line and its middle.
     piece = lambda p, i: F.struct(i.alias("at"), (F.trim(p["text"]) != "").alias("full"), F.xxhash64(F.trim(p["text"])).alias("a"),
                                   F.xxhash64(F.lit(1), F.trim(p["text"])).alias("b"))
-    # Windows are read twice, so the hashes that they are made from are stored.
+    # Stored, so that the filter and the windows do not break the texts again.
     pieces = (rows.select("doc", "text_key", F.transform(_pieces(F.col("text")), piece).alias("all"))
               .select("doc", "text_key", F.filter("all", lambda x: x["full"]).alias("pieces"))
               .where(F.size("pieces") >= WINDOW_PIECES).select("doc", "text_key", "pieces.at", "pieces.a", "pieces.b").checkpoint())
@@ -79,11 +79,9 @@ def _later_windows(rows: DataFrame) -> DataFrame:
                                 F.xxhash64(*part(i, "a")).alias("a"), F.xxhash64(*part(i, "b")).alias("b"))
     windows = pieces.select("doc", "text_key", F.explode(
         F.transform(F.sequence(F.lit(0), F.size("at") - WINDOW_PIECES), window)).alias("w")).select("doc", "text_key", "w.*")
-    repeated = (windows.groupBy("a", "b")
-                .agg(F.min(F.struct("doc", "text_key", "first", "last")).alias("origin"), F.count(F.lit(1)).alias("times"))
-                .where("times > 1").drop("times"))
     here = F.struct("doc", "text_key", "first", "last")
+    # Windows are shuffled once: each meets its first occurrence among the equal ones.
+    found = windows.withColumn("origin", F.min(here).over(Window.partitionBy("a", "b"))).where(here != F.col("origin"))
     same = (F.col("doc") == F.col("origin.doc")) & (F.col("text_key") == F.col("origin.text_key"))
     beyond = F.when(same, F.greatest("first", F.col("origin.last") + 1)).otherwise(F.col("first"))
-    return (windows.join(repeated, ["a", "b"]).where(here != F.col("origin"))
-            .select("doc", "text_key", beyond.alias("first"), "last").where("first <= last"))
+    return found.select("doc", "text_key", beyond.alias("first"), "last").where("first <= last")
