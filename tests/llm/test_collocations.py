@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tickforge.llm import collocations as co
@@ -47,6 +48,35 @@ def test_phrases_equal_counting_all(spark, seed, monkeypatch):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_stored_tables_grow_with_phrases_and_not_with_their_occurrences(spark, tmp_path, monkeypatch):
+    def stored(copies):
+        folder = tmp_path / str(copies)
+        monkeypatch.setattr(co, "fresh_dir", lambda *_: str(folder))
+        docs = spark.range(0, copies, 1, 2).selectExpr("'the north of new york city' as text", "'en' as lang")
+        assert sorted(map(tuple, co.collocations(docs).select("phrase", "a").collect())) == [
+            ("north of new york city", copies), ("the north of new york", copies)]
+        return sum(f.stat().st_size for f in folder.rglob("*.parquet"))
+
+    assert stored(20_000) < 1.2 * stored(200)
+
+
+def test_more_frequent_words_than_can_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(co, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(co, "GROUP_WORDS", 50)
+    rng = random.Random(5)
+    docs = [(" ".join(f"w{int(rng.paretovariate(0.7)) % 300}" for _ in range(80)), rng.choice(["en", "fr"])) for _ in range(200)]
+    found = co.collocations(spark.createDataFrame(docs, "text string, lang string").repartition(3), min_count=5, top=500)
+    assert sorted(map(tuple, found.collect())) == by_definition(docs, 5, 5, 500)
+
+
+def test_numbers_of_all_sizes_are_read_back():
+    rows = np.array([[1, 127, 128, 0, 0], [16_383, 16_384, 2_097_151, 2_097_152, 2**31 - 1]])
+    data, sizes = co._packed(rows)
+    numbers, ends = co._unpacked(np.frombuffer(data, np.uint8))
+    assert numbers.reshape(-1, 5).tolist() == rows.tolist()
+    assert (ends[4::5] + 1).tolist() == np.cumsum(sizes).tolist()
+
+
 def test_no_texts_and_no_frequent_phrases(spark):
     docs = spark.createDataFrame([("a b c", "en"), (None, None)], "text string, lang string")
     assert co.collocations(docs).count() == 0
