live_store_sync: a batch computes its series and boards once

Symptom: With a key-value store, each batch grouped its ticks by symbol and millisecond twice, once for the series table and once for the store, and ranked the boards twice.
Evidence: On 0.8 million records (0.09 GB) the job shuffled 165 MB; 1094 task seconds a GB, 154 of them in garbage collection; an executor peaked at 1959 MB.
Fix: The grouped ticks and the boards are kept until the store has them, in place of a second copy of all valid ticks. The snapshot marks the symbols that had ticks, so the store's part needs no join.
Effect: at 1 GB of input CPU 1800 -> 1681 s, shuffle 1.97 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 5.64 -> 5.04 GB, longest task 37 -> 24 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 8836 -> 6986 s, shuffle 11.82 -> 8.96 GB, spill 0.00 -> 0.00 GB, read 33.86 -> 30.33 GB, longest task 79 -> 39 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1504 -> 1701 s, shuffle 1.97 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 5.64 -> 5.04 GB, longest task 33 -> 33 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -102,23 +102,23 @@ SNAPSHOT_KEY = ["_arrival_time", "_partition", "_offset"]
 
 
 def _merge_snapshot(spark: SparkSession, out_dir: str, batch_id: int, ticks: DataFrame) -> DataFrame:
-    """Previous snapshot plus this batch's ticks, last arrival per code wins."""
+    """Previous snapshot plus this batch's ticks, last arrival per code wins; `changed` tells which codes had ticks."""
     fields = [F.col(c) for c in N.SNAPSHOT_SOURCE[1:]]
     arrival = F.struct(F.col("timestamp").alias("_arrival_time"), F.col("partition").alias("_partition"),
                        F.col("offset").alias("_offset"))
-    cand = ticks.select("code", F.struct(*fields).alias("_s"), arrival.alias("_k"))
+    cand = ticks.select("code", F.struct(*fields).alias("_s"), arrival.alias("_k"), F.lit(True).alias("_new"))
     if batch_id > 0:
         prev = runner.read_current(spark, os.path.join(out_dir, "snapshot"), batch_id - 1).select(
             "code", F.struct(F.col("trade_price"), F.col("timestamp").alias("trade_timestamp"),
                              "acc_trade_volume_24h", F.col("change_rate").alias("signed_change_rate"),
                              "high_price", "low_price", "trade_volume").alias("_s"),
-            F.struct(*SNAPSHOT_KEY).alias("_k"))
+            F.struct(*SNAPSHOT_KEY).alias("_k"), F.lit(False).alias("_new"))
         cand = cand.unionByName(prev)
-    last = cand.groupBy("code").agg(F.max_by(F.struct("_s", "_k"), "_k").alias("_l"))
+    last = cand.groupBy("code").agg(F.max_by(F.struct("_s", "_k"), "_k").alias("_l"), F.max("_new").alias("changed"))
     return last.select("code", F.col("_l._s.trade_price"), F.col("_l._s.trade_timestamp").alias("timestamp"),
                        F.col("_l._s.acc_trade_volume_24h"), F.col("_l._s.signed_change_rate").alias("change_rate"),
                        F.col("_l._s.high_price"), F.col("_l._s.low_price"), F.col("_l._s.trade_volume"),
-                       *[F.col(f"_l._k.{k}") for k in SNAPSHOT_KEY])
+                       *[F.col(f"_l._k.{k}") for k in SNAPSHOT_KEY], "changed")
 
 
 def _current_points(series: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
@@ -141,35 +141,34 @@ def _current_points(series: DataFrame, out_dir: str, batch_id: int) -> DataFrame
 
 def _live_batch(out_dir: str, store: Callable[[int], object] | None, merge_every: int):
     def write(raw: DataFrame, batch_id: int) -> None:
-        spark = raw.sparkSession
         batch = checked_records(spread(raw, ["topic", "partition", "offset"]), dedupe=False)
-        batch.persist()
+        valid = normalize(batch.where(F.col("reason").isNull()).drop("value"))
+        per_ms = (valid.groupBy("code", F.col("trade_timestamp").alias("ts_ms"))
+                  .agg(F.max_by(F.struct(*[F.col(c) for c in dict.fromkeys(S.METRICS.values())],
+                                         F.col("timestamp").alias("arrival_time"), "partition", "offset"),
+                                arrival_key()).alias("_t"))
+                  .select("code", "ts_ms", "_t.*"))
+        pts = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(src).alias("value"))
+                        for m, src in S.METRICS.items()])
+        series = per_ms.select("code", "ts_ms", "arrival_time", "partition", "offset", F.inline(pts))
+        snapshot = _merge_snapshot(raw.sparkSession, out_dir, batch_id, valid)
+        boards = N.rank_boards(snapshot.select(*N.SNAPSHOT_COLUMNS))
+        # With a store, ticks and boards are needed twice: for their tables and for the store.
+        reused = [batch, snapshot, per_ms, boards] if store else [batch, snapshot]
         try:
-            valid = normalize(batch.where(F.col("reason").isNull()).drop("value"))
-            valid.persist()
-            per_ms = (valid.groupBy("code", F.col("trade_timestamp").alias("ts_ms"))
-                      .agg(F.max_by(F.struct(*[F.col(c) for c in dict.fromkeys(S.METRICS.values())],
-                                             F.col("timestamp").alias("arrival_time"), "partition", "offset"),
-                                    arrival_key()).alias("_t"))
-                      .select("code", "ts_ms", "_t.*"))
-            pts = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(src).alias("value"))
-                            for m, src in S.METRICS.items()])
-            series = per_ms.select("code", "ts_ms", "arrival_time", "partition", "offset", F.inline(pts))
+            for table in reused:
+                table.persist()
             runner.write_added(series, os.path.join(out_dir, "series"), batch_id, merge_every)
             runner.write_added(dedupe_records(rejected_records(batch)), os.path.join(out_dir, "quarantine"), batch_id,
                                merge_every)
-            snapshot = _merge_snapshot(spark, out_dir, batch_id, valid).persist()
-            runner.write_current(snapshot, os.path.join(out_dir, "snapshot"), batch_id)
-            boards = N.rank_boards(snapshot.select(*N.SNAPSHOT_COLUMNS))
+            runner.write_current(snapshot.drop("changed"), os.path.join(out_dir, "snapshot"), batch_id)
             runner.write_current(boards, os.path.join(out_dir, "boards"), batch_id)
             if store:
-                changed = snapshot.join(valid.select("code").distinct(), "code", "left_semi")
                 points = _current_points(series, out_dir, batch_id)
-                export_serving_records(serving_records(points, changed, boards), lambda: store(batch_id))
-            snapshot.unpersist()
-            valid.unpersist()
+                export_serving_records(serving_records(points, snapshot.where("changed"), boards), lambda: store(batch_id))
         finally:
-            batch.unpersist()
+            for table in reversed(reused):
+                table.unpersist()
     return write
 
 
