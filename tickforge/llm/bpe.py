@@ -23,10 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickforge.llm.pretokens import Encodings, Remembered, gathered, load_tokenizer, slices
+from tickforge.llm.pretokens import Encodings, Remembered, gathered, is_plain, latin_spelling, load_tokenizer, slices
 
 WORD_END = "\n"  # stands for the vocabulary's word-end suffix; no token holds a line feed
-PAIR_BYTES = 20 << 20  # of known pairs in each Python worker
+PAIR_BYTES = 18 << 20  # of known pairs in each Python worker
 BYTES_AT_ONCE = 2 << 20  # of text that is encoded together
 
 
@@ -46,6 +46,11 @@ class WordBpe:
         self.texts = {i: t for t, i in self.ids.items()}
         merges = (m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"])
         self.ranks = {(marked(a), marked(b)): rank for rank, (a, b) in enumerate(merges)}
+        self.made = {self.texts[self.ids[a + b]]: (a, b) for a, b in self.ranks}
+        # Training makes each token in one way, after its parts. Other tables of merges are followed step by step.
+        self.trained = len(self.made) == len(self.ranks) and all(
+            rank > max(map(self._made_at, parts)) for parts, rank in self.ranks.items())
+        self.spelling = latin_spelling(self.tokenizer)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.automaton = ahocorasick.Automaton()
@@ -64,7 +69,7 @@ class WordBpe:
         self.offsets = np.cumsum(self.sizes) - self.sizes
 
     def _merged(self, text: str) -> list[str]:
-        """BPE by its definition; used for single tokens and pairs only."""
+        """BPE by its definition; used for single tokens, and for pairs if the merges are in no order of training."""
         parts = list(text)
         if len(parts) > 1 and parts[-1] == WORD_END:
             parts[-2:] = [parts[-2] + WORD_END]
@@ -75,34 +80,57 @@ class WordBpe:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
+    def _made_at(self, token: str) -> int:
+        return self.ranks[self.made[token]] if token in self.made else -1
+
     def _stay_apart(self, pair: tuple[int, int]) -> bool:
+        """Whether two tokens are the encoding of their joined text, so that nothing merges across their border.
+
+        From the last merge back to the first, this takes apart the tokens beside the border. Two that stood there
+        together merged if their rank came before the next merge of either; of equal ranks the left one comes first."""
         a, b = self.texts[pair[0]], self.texts[pair[1]]
-        return self._merged(a + b) == [a, b]
+        if not self.trained or b == WORD_END:
+            return self._merged(a + b) == [a, b]
+        next_a = next_b = len(self.ranks)
+        while True:
+            rank = self.ranks.get((a, b), len(self.ranks))
+            if rank < next_a and rank <= next_b:
+                return False
+            made_a, made_b = self._made_at(a), self._made_at(b)
+            if made_a > made_b:
+                next_a, a = made_a, self.made[a][1]
+            elif made_b >= 0:
+                next_b, b = made_b, self.made[b][0]
+            else:
+                return True
 
     def encode_word(self, word: str) -> tuple[int, ...]:
         """Token ids of one word, given in the tokenizer's byte alphabet."""
         word += WORD_END
         options: list[list[tuple[int, int]]] = [[] for _ in word]
-        for last, (i, size) in self.automaton.iter(word):
-            options[last - size + 1].append((last + 1, i))
-        path: list[tuple[int, int]] = []
+        for last, token in self.automaton.iter(word):
+            options[last - token[1] + 1].append(token)
+        path: list[tuple[int, int]] = []  # ids and sizes
         at = 0
         while at < len(word):
-            while options[at]:
-                end, i = options[at].pop()  # the longest that is left
-                if not path or self.compatible[path[-1][1], i]:
-                    path.append((at, i))
-                    at = end
+            left = options[at]
+            while left:
+                token = left.pop()  # the longest that is left
+                if not path or self.compatible[path[-1][0], token[0]]:
+                    path.append(token)
+                    at += token[1]
                     break
             else:
-                at = path.pop()[0]
-        return tuple([i for _, i in path])
+                at -= path.pop()[1]
+        return tuple([i for i, _ in path])
 
     def _encode_stretch(self, stretch: str) -> bytes:
         ids: list[int] = []
         for part in self.special_pattern.split(stretch) if self.special_pattern else [stretch]:
             if part in self.special:
                 ids.append(self.special[part])
+            elif is_plain(part):
+                ids += self.encode_word(part.translate(self.spelling))
             elif part:
                 normal = self.tokenizer.normalizer.normalize_str(part)
                 for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal):

@@ -58,6 +58,17 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
+def latin_spelling(tokenizer) -> dict[int, str]:
+    """How the tokenizer's byte alphabet writes Latin letters, for `str.translate`."""
+    letters = [chr(c) for c in range(ord(LATIN_END)) if chr(c).isalpha()]
+    return str.maketrans({c: tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters})
+
+
+def is_plain(stretch: str) -> bool:
+    """Whether a stretch is lower-case Latin letters only, and so one pre-token that is normalised already."""
+    return stretch.isalpha() and stretch.islower() and max(stretch) < LATIN_END
+
+
 def slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The rows in slices with up to `size` bytes of text, which is the second column; a longer text has its own."""
     for batch in batches:
@@ -126,13 +137,11 @@ class Encodings(Remembered):
 def library_encodings(tokenizer_file: str) -> Encodings:
     """Encodings by the tokenizers library, kept in each Python worker for its next tasks."""
     tokenizer = load_tokenizer(tokenizer_file)
-    model = tokenizer.model
-    letters = [chr(c) for c in range(ord(LATIN_END)) if chr(c).isalpha()]
-    bytes_of = str.maketrans({c: tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters})
+    model, spelling = tokenizer.model, latin_spelling(tokenizer)
 
     def encode(stretch: str) -> bytes:
-        if stretch.isalpha() and stretch.islower() and max(stretch) < LATIN_END:
-            ids = [t.id for t in model.tokenize(stretch.translate(bytes_of))]  # one pre-token, normalised already
+        if is_plain(stretch):
+            ids = [t.id for t in model.tokenize(stretch.translate(spelling))]
         else:
             ids = tokenizer.encode(stretch, add_special_tokens=False).ids
         return array("I", ids).tobytes()
